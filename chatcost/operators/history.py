@@ -24,9 +24,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chatcost.functions.keys import version_key
-from chatcost.operators.joins import broadcast_if_small
 
 SYNC_COL = "_sync_at"
 
@@ -38,19 +38,30 @@ def scd2_dimension(history: DataFrame, cap, valid_to: str = "valid_to") -> DataF
             .withColumn(valid_to, F.coalesce(F.col(valid_to), F.lit(cap).cast("timestamp_ntz"))))
 
 
+def sync_times(staged: DataFrame, key: str = "id", sync_col: str = SYNC_COL) -> list:
+    """Sorted sync times of a batch of syncs; raises on a NULL or repeated key in any sync.
+
+    One grouped aggregate, with one row per sync coming back to the driver.
+    """
+    stats = (staged.groupBy(sync_col)
+             .agg(F.count(F.lit(1)).alias("n"), F.countDistinct(key).alias("distinct_keys"),
+                  F.count(F.when(F.col(key).isNull(), 1)).alias("null_keys"))
+             .collect())
+    for r in stats:
+        if r["null_keys"] or r["distinct_keys"] != r["n"]:
+            kind = "a NULL" if r["null_keys"] else "a repeated"
+            raise ValueError(f"sync at {r[sync_col]} has {kind} {key}; it is not applied")
+    return sorted(r[sync_col] for r in stats)
+
+
 def validate_syncs(staged: DataFrame, key: str = "id", sync_col: str = SYNC_COL) -> None:
-    """Reject syncs with a NULL or repeated key; one grouped action."""
-    bad = (staged.groupBy(sync_col, key).count()
-           .filter(F.col(key).isNull() | (F.col("count") > 1)).limit(1).collect())
-    if bad:
-        r = bad[0]
-        kind = "a NULL" if r[key] is None else f"a repeated {r[key]!r}"
-        raise ValueError(f"sync at {r[sync_col]} has {kind} {key}; it is not applied")
+    """Reject syncs with a NULL or repeated key."""
+    sync_times(staged, key, sync_col)
 
 
 def scd2_apply(history: DataFrame | None, staged: DataFrame, key: str = "id",
                updated_at: str = "updated_at", key_col: str = "model_sk",
-               sync_col: str = SYNC_COL) -> DataFrame:
+               sync_col: str = SYNC_COL, syncs: list | None = None) -> DataFrame:
     """Apply new complete syncs (rows tagged with their sync time) to a history.
 
     ``staged`` holds the staged rows of one or more syncs, all later than any
@@ -63,12 +74,14 @@ def scd2_apply(history: DataFrame | None, staged: DataFrame, key: str = "id",
     out_cols = payload + ["valid_from", "valid_to"]
     spark = staged.sparkSession
 
-    # Sequence numbers of the new syncs. There is one row per sync, so the
-    # single-partition window runs over a few hundred rows at most.
-    syncs = staged.select(sync_col).distinct()
-    syncs = broadcast_if_small(
-        syncs.withColumn("seq", F.row_number().over(Window.orderBy(sync_col))))
-    n_syncs = syncs.agg(F.max("seq")).first()[0] or 0
+    # Sequence numbers of the new syncs: one row per sync, a small literal table.
+    if syncs is None:
+        syncs = sync_times(staged, key, sync_col)
+    n_syncs = len(syncs)
+    sync_type = staged.schema[sync_col].dataType
+    syncs = F.broadcast(spark.createDataFrame(
+        [(t, i + 1) for i, t in enumerate(syncs)],
+        T.StructType([T.StructField(sync_col, sync_type), T.StructField("seq", T.IntegerType())])))
 
     rows = (staged.join(syncs, sync_col)
             .withColumn("u", F.col(updated_at))
@@ -94,17 +107,15 @@ def scd2_apply(history: DataFrame | None, staged: DataFrame, key: str = "id",
         rows = rows.withColumn("l_closed", F.lit(None).cast("timestamp_ntz"))
 
     by_key = Window.partitionBy(key).orderBy("seq")
-    rows = (rows
-            .withColumn("prev_seq", F.lag("seq").over(by_key))
-            .withColumn("next_seq", F.lead("seq").over(by_key))
-            .withColumn("run_start", F.col("prev_seq").isNull() | (F.col("prev_seq") != F.col("seq") - 1))
-            .withColumn("run_id", F.sum(F.col("run_start").cast("int")).over(
-                by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
-    in_run = Window.partitionBy(key, "run_id").orderBy("seq")
-    rows = (rows
-            .withColumn("prev_max_u", F.max("u").over(in_run.rowsBetween(Window.unboundedPreceding, -1)))
-            .withColumn("opens", ~F.col("virtual") & (F.col("run_start") | (F.col("u") > F.col("prev_max_u"))))
-            .withColumn("run_end", F.col("next_seq").isNull() | (F.col("next_seq") != F.col("seq") + 1)))
+    prev_seq, next_seq = F.lag("seq").over(by_key), F.lead("seq").over(by_key)
+    rows = rows.select("*",
+                       (prev_seq.isNull() | (prev_seq != F.col("seq") - 1)).alias("run_start"),
+                       (next_seq.isNull() | (next_seq != F.col("seq") + 1)).alias("run_end"))
+    rows = rows.select("*", F.sum(F.col("run_start").cast("int")).over(
+        by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("run_id"))
+    in_run = Window.partitionBy(key, "run_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.select("*", (~F.col("virtual") & (F.col("run_start") | (F.col("u") > F.max("u").over(in_run))))
+                       .alias("opens"))
 
     # A run that ends before the last sync closes at the next sync's time.
     close_at = syncs.select((F.col("seq") - 1).alias("close_seq"), F.col(sync_col).alias("close_t"))
@@ -125,19 +136,18 @@ def scd2_apply(history: DataFrame | None, staged: DataFrame, key: str = "id",
 
     versions = (rows.filter(F.col("opens") | F.col("virtual"))
                 .join(runs, [key, "run_id"])
-                .withColumn("vf", F.when(F.col("virtual"), F.col("vf_open"))
-                            .otherwise(F.greatest(F.col("u"), F.col("base")))))
+                .select("*", F.when(F.col("virtual"), F.col("vf_open"))
+                        .otherwise(F.greatest(F.col("u"), F.col("base"))).alias("vf")))
     in_run_versions = Window.partitionBy(key, "run_id").orderBy("seq")
-    versions = (versions
-                .withColumn("next_vf", F.lead("vf").over(in_run_versions))
-                .withColumn("first_in_run", F.row_number().over(in_run_versions) == 1)
-                .withColumn("valid_to", F.coalesce(
-                    F.col("next_vf"),
-                    F.when(F.col("run_close").isNotNull(), F.greatest(F.col("run_close"), F.col("vf")))))
-                .withColumn(key_col, F.when(F.col("first_in_run") & ~F.col("virtual"),
-                                            version_key(F.col(key), F.col("vf")))
-                            .otherwise(F.col(key_col)))
-                .withColumn("valid_from", F.col("vf")))
+    next_vf = F.lead("vf").over(in_run_versions)
+    first_in_run = F.row_number().over(in_run_versions) == 1
+    closes = F.when(F.col("run_close").isNotNull(), F.greatest(F.col("run_close"), F.col("vf")))
+    # Only a reopening (the key has closed versions, so a base time exists)
+    # hashes its start time; a first version keeps its staged key.
+    reopens = first_in_run & ~F.col("virtual") & F.col("base").isNotNull()
+    new_key = F.when(reopens, version_key(F.col(key), F.col("vf"))).otherwise(F.col(key_col))
+    versions = versions.select(*[new_key.alias(c) if c == key_col else F.col(c) for c in payload],
+                               F.col("vf").alias("valid_from"), F.coalesce(next_vf, closes).alias("valid_to"))
     result = versions.select(*out_cols)
     if closed is not None:
         result = closed.unionByName(result)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chatcost.operators.joins import broadcast_if_small
+from chatcost.operators.joins import BROADCAST_ROW_LIMIT, broadcast_if_small
 from chatcost.sources.store import TableStore
 
 
@@ -60,18 +60,37 @@ def schema_change(stored: T.StructType, new: T.StructType) -> str:
     return "rewrite"
 
 
+def batch_profile(batch: DataFrame, key: str, partition_by: str, top: str | None = None) -> dict:
+    """Row count, key problems, partition values (and the greatest ``top``) in one aggregate.
+
+    The partition values come back to the driver; there is one per day of
+    the batch, not one per row.
+    """
+    aggs = [F.count(F.lit(1)).alias("rows"), F.countDistinct(key).alias("distinct_keys"),
+            F.count(F.when(F.col(key).isNull(), 1)).alias("null_keys"),
+            F.collect_set(F.col(partition_by)).alias("parts"),
+            F.max(F.when(F.col(partition_by).isNull(), 1)).alias("null_part")]
+    if top:
+        aggs.append(F.max(top).alias("top"))
+    r = batch.agg(*aggs).first()
+    parts = list(r["parts"]) + ([None] if r["null_part"] else [])
+    return {"rows": r["rows"], "distinct_keys": r["distinct_keys"], "null_keys": r["null_keys"], "parts": parts,
+            "top": r["top"] if top else None}
+
+
 def merge_upsert(store: TableStore, name: str, batch: DataFrame, key: str, partition_by: str,
                  resolve: Callable[[DataFrame], DataFrame] | None = None,
                  properties: dict | None = None, validate: bool = True,
-                 appended: DataFrame | None = None) -> dict:
+                 appended: DataFrame | None = None, profile: dict | None = None) -> dict:
     """Merge a batch into a stored table partitioned by ``partition_by``.
 
     Matched keys are replaced (or, with ``resolve``, the winner among the old
     and new rows of a key is chosen), new keys are inserted and nothing is
     deleted. Only partitions holding batch rows, or old rows of batch keys
     (keys whose partition value changed), are rewritten. ``appended`` rows
-    (which have no key to match) are added as they are. Returns the manifest
-    committed.
+    (which have no key to match) are added as they are. ``profile`` (see
+    :func:`batch_profile`) saves the jobs that would otherwise size the batch
+    and list its partitions. Returns the manifest committed.
     """
     if validate:
         assert_unique_keys(batch, key)
@@ -84,11 +103,19 @@ def merge_upsert(store: TableStore, name: str, batch: DataFrame, key: str, parti
     change = schema_change(target.schema, batch.schema)
     if change != "same":
         target = sync_columns(target, batch.schema)
-    keys = broadcast_if_small(batch.select(key).distinct())
+    keys = batch.select(key).distinct()
+    if profile is not None and profile["rows"] <= BROADCAST_ROW_LIMIT:
+        keys = F.broadcast(keys)
+    elif profile is None:
+        keys = broadcast_if_small(keys)
     # Partitions to rewrite: those the batch writes to, and those holding old
     # copies of batch keys. Only the key and partition columns are scanned.
     moved = target.select(key, partition_by).join(keys, key, "left_semi").select(partition_by)
-    touched = [r[0] for r in incoming.select(partition_by).union(moved).distinct().collect()]
+    if profile is not None and appended is None:
+        found = [r[0] for r in moved.distinct().collect()]
+        touched = list(dict.fromkeys(list(profile["parts"]) + found))
+    else:
+        touched = [r[0] for r in incoming.select(partition_by).union(moved).distinct().collect()]
 
     if change == "rewrite":
         # Dropped or retyped columns: every stored file must be rewritten.
@@ -99,10 +126,11 @@ def merge_upsert(store: TableStore, name: str, batch: DataFrame, key: str, parti
         props = dict(m["properties"], **(properties or {}))
         return store.overwrite(name, content, partition_by=partition_by, properties=props)
 
-    in_touched = target.filter(F.col(partition_by).isin(touched)) if touched else target.limit(0)
+    values = [v for v in touched if v is not None]
+    cond = F.col(partition_by).isin(values) if values else F.lit(False)
     if any(v is None for v in touched):
-        in_touched = target.filter(F.col(partition_by).isin([v for v in touched if v is not None])
-                                   | F.col(partition_by).isNull())
+        cond = cond | F.col(partition_by).isNull()
+    in_touched = target.filter(cond)
     rest = in_touched.join(keys, key, "left_anti")
     content = _combine(in_touched, batch, keys, key, resolve, rest)
     if appended is not None:

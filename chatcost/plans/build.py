@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from chatcost import constants as C
 from chatcost import schemas as S
-from chatcost.operators.incremental import assert_unique_keys, lookback_cutoff, merge_upsert, since
+from chatcost.operators.incremental import (assert_unique_keys, batch_profile, lookback_cutoff,
+                                           merge_upsert, since)
 from chatcost.operators.quality import failing_rows, grade_checks, source_freshness
 from chatcost.plans import checks as K
 from chatcost.plans import marts, staging
@@ -88,9 +89,24 @@ def merge_fact(store: TableStore, batch: DataFrame, name: str = FACT) -> dict:
     staged_name = f"{name}__batch"
     store.overwrite(staged_name, batch)
     b = store.read(staged_name)
-    assert_unique_keys(b, "message_id", "fact batch")
-    merge_upsert(store, name, b, "message_id", FACT_PART, validate=False)
-    return store.set_properties(name, {"max_created_at": _iso(fact_high_water(store, name))})
+    profile = batch_profile(b, "message_id", FACT_PART, top="created_at")
+    if profile["null_keys"] or profile["distinct_keys"] != profile["rows"]:
+        assert_unique_keys(b, "message_id", "fact batch")
+    old_top = stored_high_water(store, name)
+    merge_upsert(store, name, b, "message_id", FACT_PART, validate=False, profile=profile)
+    batch_top = profile["top"]
+    if batch_top is not None and (old_top is None or batch_top >= old_top):
+        # Old rows outside the batch are no newer than the old high-water mark.
+        top = batch_top
+    else:
+        top = fact_high_water(store, name)
+    return store.set_properties(name, {"max_created_at": _iso(top)})
+
+
+def stored_high_water(store: TableStore, name: str = FACT) -> dt.datetime | None:
+    props = store.properties(name) if store.exists(name) else {}
+    top = props.get("max_created_at")
+    return dt.datetime.fromisoformat(top) if top else None
 
 
 def fact_high_water(store: TableStore, name: str = FACT) -> dt.datetime | None:

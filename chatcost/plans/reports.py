@@ -241,8 +241,11 @@ def price_change_impact(fact: DataFrame, dim_models: DataFrame) -> DataFrame:
               F.max(F.col("__c_model_id").isNotNull().cast("int")).alias("__has_current")))
     x = x.withColumn("current_price_cost",
                      F.when(F.col("__has_current") == 1, F.col("current_price_cost")))
+    # Subtract at decimal(36,8) so the result keeps all 8 decimals (a (38,8)
+    # operand would force Spark to drop scale).
+    diff = F.col("current_price_cost").cast("decimal(36,8)") - F.col("actual_cost").cast("decimal(36,8)")
     return x.select("model_id", "messages", "actual_cost", "current_price_cost",
-                    (F.col("current_price_cost") - F.col("actual_cost")).cast("decimal(38,8)").alias("difference"))
+                    diff.cast("decimal(38,8)").alias("difference"))
 
 
 def model_version_usage(fact: DataFrame, dim_models: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatcost import schemas as S
-from chatcost.operators.history import SYNC_COL, scd2_apply, validate_syncs
+from chatcost.operators.history import SYNC_COL, scd2_apply, sync_times
 from chatcost.plans.staging import model_sentinel_values, stage_model_rows
 from chatcost.sources.store import TableStore
 
@@ -28,8 +28,7 @@ def staged_syncs(raw_models: DataFrame) -> DataFrame:
 def model_price_history(raw_models: DataFrame) -> DataFrame:
     """History from empty after replaying every sync of raw_models in time order."""
     staged = staged_syncs(raw_models)
-    validate_syncs(staged)
-    return scd2_apply(None, staged)
+    return scd2_apply(None, staged, syncs=sync_times(staged))
 
 
 def apply_model_syncs(store: TableStore, name: str, raw_models: DataFrame) -> DataFrame:
@@ -44,15 +43,13 @@ def apply_model_syncs(store: TableStore, name: str, raw_models: DataFrame) -> Da
     new = raw_models
     if through is not None:
         new = raw_models.filter(F.col("_extracted_at") > F.lit(through).cast("timestamp_ntz"))
-    top = new.agg(F.max("_extracted_at").alias("m")).first()["m"]
-    if top is None:
-        if store.exists(name):
-            return store.read(name)
-        store.write_empty(name, S.MODEL_HISTORY, {"applied_through": None})
-        return store.read(name)
     staged = staged_syncs(new)
-    validate_syncs(staged)
+    syncs = sync_times(staged)
+    if not syncs:
+        if not store.exists(name):
+            store.write_empty(name, S.MODEL_HISTORY, {"applied_through": None})
+        return store.read(name)
     history = store.read(name) if store.exists(name) else None
-    result = scd2_apply(history, staged).select(*S.MODEL_HISTORY.fieldNames())
-    store.overwrite(name, result, properties={"applied_through": top.isoformat(sep=" ")})
+    result = scd2_apply(history, staged, syncs=syncs).select(*S.MODEL_HISTORY.fieldNames())
+    store.overwrite(name, result, properties={"applied_through": syncs[-1].isoformat(sep=" ")})
     return store.read(name)
