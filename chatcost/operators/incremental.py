@@ -89,8 +89,9 @@ def merge_upsert(store: TableStore, name: str, batch: DataFrame, key: str, parti
     deleted. Only partitions holding batch rows, or old rows of batch keys
     (keys whose partition value changed), are rewritten. ``appended`` rows
     (which have no key to match) are added as they are. ``profile`` (see
-    :func:`batch_profile`) saves the jobs that would otherwise size the batch
-    and list its partitions. Returns the manifest committed.
+    :func:`batch_profile`, taken over the batch and the appended rows) saves
+    the jobs that would otherwise size the batch and list its partitions.
+    Returns the manifest committed.
     """
     if validate:
         assert_unique_keys(batch, key)
@@ -111,7 +112,7 @@ def merge_upsert(store: TableStore, name: str, batch: DataFrame, key: str, parti
     # Partitions to rewrite: those the batch writes to, and those holding old
     # copies of batch keys. Only the key and partition columns are scanned.
     moved = target.select(key, partition_by).join(keys, key, "left_semi").select(partition_by)
-    if profile is not None and appended is None:
+    if profile is not None:
         found = [r[0] for r in moved.distinct().collect()]
         touched = list(dict.fromkeys(list(profile["parts"]) + found))
     else:

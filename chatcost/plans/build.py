@@ -79,7 +79,7 @@ def fact_batch(stg_messages: DataFrame, stg_conversations: DataFrame, dim_models
     return marts.fct_messages(msgs, stg_conversations, dim_models, staging.stg_message_reviews(reviews))
 
 
-def merge_fact(store: TableStore, batch: DataFrame, name: str = FACT) -> dict:
+def merge_fact(store: TableStore, batch: DataFrame, name: str = FACT, extra: dict | None = None) -> dict:
     """Materialize a batch, check its keys, and merge it into the stored fact.
 
     The batch is written once to the store, so validating, finding touched
@@ -100,7 +100,7 @@ def merge_fact(store: TableStore, batch: DataFrame, name: str = FACT) -> dict:
         top = batch_top
     else:
         top = fact_high_water(store, name)
-    return store.set_properties(name, {"max_created_at": _iso(top)})
+    return store.set_properties(name, dict(extra or {}, max_created_at=_iso(top)))
 
 
 def stored_high_water(store: TableStore, name: str = FACT) -> dt.datetime | None:
@@ -129,10 +129,10 @@ def stored_cutoff(store: TableStore, name: str = FACT, days: int = C.LOOKBACK_DA
     return lookback_cutoff(dt.datetime.fromisoformat(top) if top else None, days)
 
 
-def full_refresh_fact(store: TableStore, models, name: str = FACT) -> dict:
+def full_refresh_fact(store: TableStore, models, name: str = FACT, extra: dict | None = None) -> dict:
     """Discard the stored fact and rebuild it from all source rows (history untouched)."""
     store.overwrite(name, models.fact, partition_by=FACT_PART)
-    return store.set_properties(name, {"max_created_at": _iso(fact_high_water(store, name))})
+    return store.set_properties(name, dict(extra or {}, max_created_at=_iso(fact_high_water(store, name))))
 
 
 def models_over(raw: RawTables, history: DataFrame) -> SimpleNamespace:
@@ -164,7 +164,7 @@ def models_from_store(store: TableStore, history: DataFrame, messages: str, conv
     ns = SimpleNamespace()
     ns.stg_messages = staging.stg_messages(landed.drop(LAND_PART))
     ns.stg_conversations = staging.stg_conversations(store.read(conversations).drop(LAND_PART))
-    ns.raw_message_reviews = store.read(reviews).drop(REVIEW_PART)
+    ns.raw_message_reviews = store.read(reviews)
     ns.stg_message_reviews = staging.stg_message_reviews(ns.raw_message_reviews)
     ns.dim_models = marts.dim_models(history)
     ns.fact = marts.fct_messages(ns.stg_messages, ns.stg_conversations, ns.dim_models, ns.stg_message_reviews)
@@ -179,10 +179,8 @@ def models_from_store(store: TableStore, history: DataFrame, messages: str, conv
     return ns
 
 
-REVIEW_PART = "_sync_date_key"
-
-
-def incremental_fact_run(store: TableStore, models, name: str = FACT, days: int = C.LOOKBACK_DAYS) -> dict:
+def incremental_fact_run(store: TableStore, models, name: str = FACT, days: int = C.LOOKBACK_DAYS,
+                         extra: dict | None = None) -> dict:
     """One incremental run: rebuild staged messages from the late-data window and merge.
 
     cutoff = greatest created_at in the stored fact minus ``days``; an empty
@@ -191,36 +189,79 @@ def incremental_fact_run(store: TableStore, models, name: str = FACT, days: int
     cutoff = stored_cutoff(store, name, days)
     batch = fact_batch(models.messages_since(cutoff), models.stg_conversations, models.dim_models,
                        models.raw_message_reviews, cutoff)
-    return merge_fact(store, batch, name)
+    return merge_fact(store, batch, name, extra)
 
 
 def daily_fact_step(store: TableStore, models, day: dt.date, batch_id: str | None = None) -> dict:
     """The fact part of a daily run: a full load the first time, incremental afterwards."""
+    done = {"last_day": day.isoformat(), "last_batch": batch_id}
     if not store.exists(FACT):
-        full_refresh_fact(store, models)
-    else:
-        incremental_fact_run(store, models)
-    return store.set_properties(FACT, {"last_day": day.isoformat(), "last_batch": batch_id})
+        return full_refresh_fact(store, models, extra=done)
+    return incremental_fact_run(store, models, extra=done)
+
+
+# -- daily runs ----------------------------------------------------------------------
+LANDED_MESSAGES = "landed/raw_messages"
+LANDED_CONVERSATIONS = "landed/raw_conversations"
+LANDED_REVIEWS = "landed/raw_message_reviews"
 
 
-# -- daily replay -------------------------------------------------------------------
-def daily_step(spark: SparkSession, store: TableStore, folder: str, day: dt.date) -> None:
-    """The daily job after the syncs of ``day``: update the price history, then the fact.
+def sync_step(store: TableStore, rows: dict[str, DataFrame], day: dt.date, batch_id: str) -> None:
+    """The daily run after one sync: land its rows, update the price history, then the fact.
 
-    Inputs are the raw rows extracted before the next midnight.
+    ``rows`` holds the sync's rows of raw_conversations, raw_messages,
+    raw_message_reviews and raw_models. Messages and conversations are
+    appended and deduplicated into landed tables, review rows are appended,
+    model syncs extend the stored history, and the fact is loaded from the
+    landed tables: in full the first time, incrementally afterwards. Every
+    write is skipped when ``batch_id`` was already applied to that table, so
+    re-running a step after a failure resumes where it stopped.
     """
-    end = dt.datetime.combine(day + dt.timedelta(days=1), dt.time())
-    raw = RawTables(spark, folder, before=end)
-    history = apply_model_syncs(store, HISTORY, raw["raw_models"])
-    daily_fact_step(store, models_over(raw, history), day)
+    from concurrent.futures import ThreadPoolExecutor
+
+    from chatcost.sources.ingest import ingest_append, ingest_append_dedup
+    if store.exists(FACT) and (store.properties(FACT).get("last_batch") or "") >= batch_id:
+        return
+    # The four loads are independent; their Spark jobs run concurrently.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        loads = [
+            pool.submit(ingest_append_dedup, store, LANDED_CONVERSATIONS, rows["raw_conversations"], batch_id),
+            pool.submit(ingest_append_dedup, store, LANDED_MESSAGES, rows["raw_messages"], batch_id),
+            pool.submit(ingest_append, store, LANDED_REVIEWS, rows["raw_message_reviews"], batch_id),
+            pool.submit(apply_model_syncs, store, HISTORY, rows["raw_models"]),
+        ]
+        history = [f.result() for f in loads][-1]
+    models = models_from_store(store, history, LANDED_MESSAGES, LANDED_CONVERSATIONS, LANDED_REVIEWS)
+    daily_fact_step(store, models, day, batch_id)
+
+
+SYNC_TABLES = ["raw_models", "raw_conversations", "raw_messages", "raw_message_reviews"]
+
+
+def day_rows(raw: RawTables, day: dt.date, first: dt.date) -> dict[str, DataFrame]:
+    """Rows of each synced table extracted on ``day`` (everything earlier on the first day)."""
+    end = F.lit(dt.datetime.combine(day + dt.timedelta(days=1), dt.time())).cast("timestamp_ntz")
+    start = F.lit(dt.datetime.combine(day, dt.time())).cast("timestamp_ntz")
+    out = {}
+    for t in SYNC_TABLES:
+        df = raw[t].filter(F.col("_extracted_at") < end)
+        if day > first:
+            df = df.filter(F.col("_extracted_at") >= start)
+        out[t] = df
+    return out
 
 
 def replay_daily(spark: SparkSession, store: TableStore, folder: str, first: dt.date, last: dt.date) -> DataFrame:
-    """Run the daily job for each day from first to last, resuming after the last stored day."""
+    """Run the daily job for each day from first to last, resuming after the last stored day.
+
+    Each day reads only that day's synced rows; everything earlier is in the
+    stored landed tables, history and fact.
+    """
+    raw = RawTables(spark, folder)
     done = store.properties(FACT).get("last_day") if store.exists(FACT) else None
     day = first if done is None else dt.date.fromisoformat(done) + dt.timedelta(days=1)
     while day <= last:
-        daily_step(spark, store, folder, day)
+        sync_step(store, day_rows(raw, day, first), day, day.isoformat())
         day += dt.timedelta(days=1)
     return store.read(FACT)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from chatcost.functions.dates import date_key
 from chatcost.operators.dedup import latest_per_key
-from chatcost.operators.incremental import high_water_mark, merge_upsert
+from chatcost.operators.incremental import batch_profile, high_water_mark, merge_upsert
 from chatcost.sources.store import TableStore
 
 # Partition column of landed event tables: the day of the event (NULL events
@@ -81,24 +81,24 @@ def ingest_append_dedup(store: TableStore, name: str, batch: DataFrame, batch_id
     def resolve(both: DataFrame) -> DataFrame:
         return latest_per_key(both, [key], tie_break_all(both.select(*cols), newest_first(created_at)))
 
+    incoming = keyed.unionByName(nulls)
+    profile = batch_profile(incoming, key, LAND_PART)
+    if profile["rows"] == 0:
+        return store.set_properties(name, {"last_batch": batch_id}) if store.exists(name) else \
+            store.overwrite(name, incoming, partition_by=LAND_PART, properties={"last_batch": batch_id})
     return merge_upsert(store, name, keyed, key, LAND_PART, resolve=resolve,
-                        properties={"last_batch": batch_id}, validate=False, appended=nulls)
+                        properties={"last_batch": batch_id}, validate=False, appended=nulls, profile=profile)
 
 
-def ingest_append(store: TableStore, name: str, batch: DataFrame, batch_id: str, part_col: str) -> dict | None:
-    """Append one sync's rows unchanged to a stored table partitioned by ``part_col``.
+def ingest_append(store: TableStore, name: str, batch: DataFrame, batch_id: str) -> dict | None:
+    """Append one sync's rows unchanged to a stored table; old files are not touched.
 
     Skips a sync at or before the last one applied, like ingest_append_dedup.
     """
     last = store.properties(name).get("last_batch") if store.exists(name) else None
     if last is not None and batch_id <= last:
         return None
-    if not store.exists(name):
-        return store.overwrite(name, batch, partition_by=part_col, properties={"last_batch": batch_id})
-    touched = [r[0] for r in batch.select(part_col).distinct().collect()]
-    old = store.read(name).filter(F.col(part_col).isin([t for t in touched if t is not None])
-                                  | (F.col(part_col).isNull() if None in touched else F.lit(False)))
-    return store.replace_partitions(name, old.unionByName(batch), touched, {"last_batch": batch_id})
+    return store.append(name, batch, {"last_batch": batch_id})
 
 
 def read_landed(store: TableStore, name: str) -> DataFrame:

@@ -15,17 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chatcost.functions.dates import date_key
 from chatcost.plans import build as B
 from chatcost.plans import reports
-from chatcost.plans.snapshot import apply_model_syncs
 from chatcost.schemas import RAW
-from chatcost.sources.ingest import LAND_PART, ingest_append, ingest_append_dedup, read_landed
+from chatcost.sources.ingest import LAND_PART, ingest_append_dedup, read_landed
 from chatcost.sources.store import TableStore
 
-LANDED_MESSAGES = "landed/raw_messages"
-LANDED_CONVERSATIONS = "landed/raw_conversations"
-LANDED_REVIEWS = "landed/raw_message_reviews"
+LANDED_MESSAGES = B.LANDED_MESSAGES
 USAGE = "usage_daily_by_model"
 SYNC_DAY = "_sync_day"
 # Tables of a sync, in the order a daily run applies them.
@@ -103,10 +99,10 @@ def _rows_of(batch: DataFrame, table: str) -> DataFrame:
 
 def fact_step_for_batch(spark: SparkSession, store: TableStore, batch: DataFrame, epoch: int,
                         keep_usage: bool = False) -> None:
-    """The daily run for one micro-batch: land the day's rows, update history, then the fact.
+    """The daily run for one micro-batch (one sync day of the feed).
 
-    Each store write skips a batch id it has already applied, so re-running an
-    epoch after a failure continues where it stopped.
+    The step skips what it has already applied under this epoch's batch id,
+    so re-running an epoch after a failure continues where it stopped.
     """
     bid = _epoch_id(epoch)
     if store.exists(B.FACT) and (store.properties(B.FACT).get("last_batch") or "") >= bid:
@@ -114,15 +110,9 @@ def fact_step_for_batch(spark: SparkSession, store: TableStore, batch: DataFrame
     batch = batch.persist()
     try:
         days = [r[0] for r in batch.select(SYNC_DAY).distinct().collect() if r[0] is not None]
-        ingest_append_dedup(store, LANDED_CONVERSATIONS, _rows_of(batch, "raw_conversations"), bid)
-        ingest_append_dedup(store, LANDED_MESSAGES, _rows_of(batch, "raw_messages"), bid)
-        reviews = _rows_of(batch, "raw_message_reviews").withColumn(B.REVIEW_PART, date_key("_extracted_at"))
-        ingest_append(store, LANDED_REVIEWS, reviews, bid, B.REVIEW_PART)
-        history = apply_model_syncs(store, B.HISTORY, _rows_of(batch, "raw_models"))
         before = store.manifest(B.FACT)
-        models = B.models_from_store(store, history, LANDED_MESSAGES, LANDED_CONVERSATIONS, LANDED_REVIEWS)
-        day = max(days) if days else dt.date.min
-        B.daily_fact_step(store, models, day, bid)
+        rows = {t: _rows_of(batch, t) for t in SYNC_TABLES}
+        B.sync_step(store, rows, max(days) if days else dt.date.min, bid)
         if keep_usage:
             refresh_usage(store, before, store.manifest(B.FACT))
     finally:
