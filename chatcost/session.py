@@ -22,6 +22,9 @@ ENGINE_CONF = {
     "spark.sql.files.maxPartitionBytes": "128MB",
     "spark.sql.sources.partitionOverwriteMode": "static",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
+    # Stored tables are read as explicit lists of partition folders; list them
+    # on the driver up to this many paths instead of launching a listing job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
 }
 
 

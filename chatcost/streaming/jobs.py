@@ -124,7 +124,7 @@ def refresh_usage(store: TableStore, before: dict | None, after: dict) -> None:
     old = (before or {}).get("partitions", {})
     new = after.get("partitions", {})
     touched = sorted({k for k in set(old) | set(new) if old.get(k) != new.get(k)})
-    if not touched:
+    if not touched and store.exists(USAGE):
         return
     keys = [int(k) for k in touched if k.isdigit()]
     fact = store.read(B.FACT).filter(F.col(B.FACT_PART).isin(keys))
