@@ -19,10 +19,25 @@ from chatcost.sources.raw import RawTables
 
 
 class Warehouse:
-    def __init__(self, spark: SparkSession, folder: str, before=None):
+    """Models over one raw folder.
+
+    With a ``store``, each model is written to it once when first used and
+    read back from there: queries that read the same models many times (the
+    check suites) then scan stored tables instead of recomputing the joins,
+    and their lineage stays short.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, before=None, store=None):
         self.spark = spark
         self.folder = folder
         self.raw = RawTables(spark, folder, before)
+        self.store = store
+
+    def _keep(self, name: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
+        if self.store is None:
+            return df
+        self.store.overwrite(name, df, partition_by=partition_by)
+        return self.store.read(name)
 
     # landing
     @cached_property
@@ -44,31 +59,31 @@ class Warehouse:
     # staging
     @cached_property
     def stg_users(self) -> DataFrame:
-        return staging.stg_users(self.raw["raw_user_subscriptions"])
+        return self._keep("stg_users", staging.stg_users(self.raw["raw_user_subscriptions"]))
 
     @cached_property
     def stg_plans(self) -> DataFrame:
-        return staging.stg_plans(self.raw["raw_plans"])
+        return self._keep("stg_plans", staging.stg_plans(self.raw["raw_plans"]))
 
     @cached_property
     def stg_models(self) -> DataFrame:
-        return staging.stg_models(self.current_models)
+        return self._keep("stg_models", staging.stg_models(self.current_models))
 
     @cached_property
     def stg_conversations(self) -> DataFrame:
-        return staging.stg_conversations(self.landed_conversations)
+        return self._keep("stg_conversations", staging.stg_conversations(self.landed_conversations))
 
     @cached_property
     def stg_messages(self) -> DataFrame:
-        return staging.stg_messages(self.landed_messages)
+        return self._keep("stg_messages", staging.stg_messages(self.landed_messages))
 
     @cached_property
     def stg_app_reviews(self) -> DataFrame:
-        return staging.stg_app_reviews(self.raw["raw_app_reviews"])
+        return self._keep("stg_app_reviews", staging.stg_app_reviews(self.raw["raw_app_reviews"]))
 
     @cached_property
     def stg_message_reviews(self) -> DataFrame:
-        return staging.stg_message_reviews(self.raw["raw_message_reviews"])
+        return self._keep("stg_message_reviews", staging.stg_message_reviews(self.raw["raw_message_reviews"]))
 
     # history and marts
     @cached_property
@@ -77,11 +92,11 @@ class Warehouse:
 
     @cached_property
     def dim_models(self) -> DataFrame:
-        return marts.dim_models(self.model_history)
+        return self._keep("dim_models", marts.dim_models(self.model_history))
 
     @cached_property
     def dim_users(self) -> DataFrame:
-        return marts.dim_users(self.stg_users, self.stg_plans, self.stg_app_reviews)
+        return self._keep("dim_users", marts.dim_users(self.stg_users, self.stg_plans, self.stg_app_reviews))
 
     @cached_property
     def dim_date(self) -> DataFrame:
@@ -89,5 +104,6 @@ class Warehouse:
 
     @cached_property
     def fact(self) -> DataFrame:
-        return marts.fct_messages(self.stg_messages, self.stg_conversations, self.dim_models,
-                                  self.stg_message_reviews)
+        return self._keep("fct_messages", marts.fct_messages(self.stg_messages, self.stg_conversations,
+                                                             self.dim_models, self.stg_message_reviews),
+                          partition_by="date_key")

@@ -26,6 +26,11 @@ def _wh(spark: SparkSession, folder: str) -> Warehouse:
     return Warehouse(spark, folder)
 
 
+def _stored_wh(spark: SparkSession, folder: str, label: str) -> Warehouse:
+    """A warehouse whose models are written once to a work store (for queries reading them often)."""
+    return Warehouse(spark, folder, store=_store(spark, label))
+
+
 # -- staging -----------------------------------------------------------------
 def stg_users(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's newest valid subscription, plus the unknown user."""
@@ -247,26 +252,37 @@ def late_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # -- landing -------------------------------------------------------------------
+def _land(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Land every synced row of a raw event table into a stored table, as one sync."""
+    from chatcost.sources.ingest import ingest_append_dedup, read_landed
+    store = _store(spark, f"land_{table}")
+    raw = _wh(spark, folder).raw[table]
+    top = raw.agg(F.max("_extracted_at")).first()[0]
+    ingest_append_dedup(store, f"landed/{table}", raw, "" if top is None else top.isoformat(sep=" "))
+    return read_landed(store, f"landed/{table}")
+
+
 def land_messages_append_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Landed message table: newest row per message id, NULL ids kept."""
-    return _wh(spark, folder).landed_messages
+    return _land(spark, folder, "raw_messages")
 
 
 def land_conversations_append_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Landed conversation table: newest row per conversation id, NULL ids kept."""
-    return _wh(spark, folder).landed_conversations
+    return _land(spark, folder, "raw_conversations")
 
 
 def land_message_reviews_append_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Landed message-review table: newest row per review id."""
-    return _wh(spark, folder).landed_message_reviews
+    return _land(spark, folder, "raw_message_reviews")
 
 
 def land_models_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """The newest complete sync of the price list."""
-    return newest_sync(_wh(spark, folder).raw["raw_models"])
-
-
+    """The newest complete sync of the price list, replacing the stored table in one step."""
+    from chatcost.sources.ingest import ingest_full_refresh
+    store = _store(spark, "land_models_full_refresh")
+    ingest_full_refresh(store, "landed/raw_models", newest_sync(_wh(spark, folder).raw["raw_models"]))
+    return store.read("landed/raw_models")
 
 
 # -- checks and audits ---------------------------------------------------------------
@@ -284,13 +300,13 @@ def source_checks(spark: SparkSession, folder: str) -> DataFrame:
 def staging_checks(spark: SparkSession, folder: str) -> DataFrame:
     """Graded declared checks of the seven staging models."""
     from chatcost.operators.quality import grade_checks
-    return grade_checks(spark, _checks().staging_check_list(_wh(spark, folder)))
+    return grade_checks(spark, _checks().staging_check_list(_stored_wh(spark, folder, "staging_checks")))
 
 
 def mart_checks(spark: SparkSession, folder: str) -> DataFrame:
     """Graded declared checks of the marts."""
     from chatcost.operators.quality import grade_checks
-    return grade_checks(spark, _checks().mart_check_list(_mart_view(_wh(spark, folder))))
+    return grade_checks(spark, _checks().mart_check_list(_mart_view(_stored_wh(spark, folder, "mart_checks"))))
 
 
 def _mart_view(w: Warehouse):
@@ -300,7 +316,7 @@ def _mart_view(w: Warehouse):
 
 def check_report(spark: SparkSession, folder: str) -> DataFrame:
     """All 107 checks graded in one report."""
-    w = _mart_view(_wh(spark, folder))
+    w = _mart_view(_stored_wh(spark, folder, "check_report"))
     return _checks().check_report(spark, w, w.raw, AS_OF)
 
 
@@ -341,7 +357,7 @@ def duplicate_raw_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def orphan_fact_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Fact rows whose keys are NULL or point at no dimension row."""
-    w = _wh(spark, folder)
+    w = _stored_wh(spark, folder, "orphan_fact_keys")
     return _checks().orphan_fact_keys(w.fact, w.stg_conversations, w.dim_users, w.dim_models, w.dim_date)
 
 
@@ -428,11 +444,14 @@ def lookback_miss_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def extract_messages_since(spark: SparkSession, folder: str) -> DataFrame:
-    """Message rows past the cursor, stamped with the run time."""
-    from chatcost.sources.extract import extract_since
-    rows, _cursor = extract_since(_wh(spark, folder).raw["raw_messages"], "created_at",
-                                  dt.datetime(2024, 6, 27), AS_OF)
-    return rows
+    """Message rows past the cursor, stamped with the run time; the next cursor is stored."""
+    from chatcost.sources.extract import extract_since, record_cursor
+    store = _store(spark, "extract_messages_since")
+    rows, cursor = extract_since(_wh(spark, folder).raw["raw_messages"], "created_at",
+                                 dt.datetime(2024, 6, 27), AS_OF)
+    store.overwrite("extracted/raw_messages", rows)
+    record_cursor(store, "extracted/raw_messages", cursor)
+    return store.read("extracted/raw_messages")
 
 
 def review_dislike_classifier(spark: SparkSession, folder: str) -> DataFrame:

@@ -109,3 +109,25 @@ def test_nightly_build_rerun_changes_nothing_and_blocked_tables_stay(spark, sf00
         assert r.failures > 0
         assert n == (1 if name.startswith("equal_rowcount") else r.failures)
     assert set(stored) == {k for k, v in rep.items() if v.failures > 0}
+
+
+def test_cursor_extract_split_by_ranges_neither_loses_nor_repeats(spark, sf001):
+    from chatcost.sources.extract import extract_since
+    raw = source_scan(spark, sf001, "raw_messages")
+    since = D(2024, 6, 27)
+    whole, cursor = extract_since(raw, "created_at", since, D(2024, 7, 1))
+    cuts = [since, D(2024, 6, 28), D(2024, 6, 29, 12), cursor]
+    parts = None
+    for lo, hi in zip(cuts, cuts[1:]):
+        part, _ = extract_since(raw.filter(F.col("created_at") <= hi), "created_at", lo, D(2024, 7, 1))
+        parts = part if parts is None else parts.unionByName(part)
+    assert rows_equal(parts.collect(), whole.collect())[0]
+    assert whole.count() == raw.filter(F.col("created_at") > since).count()
+    assert cursor == raw.agg(F.max("created_at")).first()[0]
+    assert {r[0] for r in whole.select("_extracted_at").distinct().collect()} == {D(2024, 7, 1)}
+
+
+def test_full_refresh_keeps_one_sync(spark, sf001):
+    got = Q.land_models_full_refresh(spark, sf001)
+    assert got.select("_extracted_at").distinct().count() == 1
+    assert got.count() == got.select("id").distinct().count()
