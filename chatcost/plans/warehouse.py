@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chatcost.plans import marts, staging
 from chatcost.plans.snapshot import model_price_history
-from chatcost.sources.ingest import land_append_dedup, newest_sync
+from chatcost.sources.ingest import land_append_dedup, land_keyed, newest_sync
 from chatcost.sources.raw import RawTables
 
 
@@ -71,11 +71,11 @@ class Warehouse:
 
     @cached_property
     def stg_conversations(self) -> DataFrame:
-        return self._keep("stg_conversations", staging.stg_conversations(self.landed_conversations))
+        return self._keep("stg_conversations", staging.stg_conversations(land_keyed(self.raw["raw_conversations"])))
 
     @cached_property
     def stg_messages(self) -> DataFrame:
-        return self._keep("stg_messages", staging.stg_messages(self.landed_messages))
+        return self._keep("stg_messages", staging.stg_messages(land_keyed(self.raw["raw_messages"])))
 
     @cached_property
     def stg_app_reviews(self) -> DataFrame:

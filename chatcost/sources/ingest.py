@@ -29,12 +29,19 @@ def tie_break_all(df: DataFrame, first: Sequence[Column]) -> list[Column]:
     return list(first) + [F.col(c).desc_nulls_last() for c in df.columns]
 
 
+def land_keyed(rows: DataFrame, key: str = "id", created_at: str = "created_at") -> DataFrame:
+    """The landed rows that have a key: the newest row per key.
+
+    Staging drops rows without a key, so it reads this part alone, which
+    stays hash-partitioned by the key for the joins that follow.
+    """
+    order = tie_break_all(rows, newest_first(created_at))
+    return latest_per_key(rows.filter(F.col(key).isNotNull()), [key], order)
+
+
 def land_append_dedup(rows: DataFrame, key: str = "id", created_at: str = "created_at") -> DataFrame:
     """Newest row per non-NULL key; rows with a NULL key are all kept unchanged."""
-    keyed = rows.filter(F.col(key).isNotNull())
-    order = tie_break_all(rows, newest_first(created_at))
-    latest = latest_per_key(keyed, [key], order)
-    return latest.unionByName(rows.filter(F.col(key).isNull()))
+    return land_keyed(rows, key, created_at).unionByName(rows.filter(F.col(key).isNull()))
 
 
 def newest_sync(df: DataFrame, col: str = "_extracted_at") -> DataFrame:
