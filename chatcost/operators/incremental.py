@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -146,6 +146,3 @@ def _combine(target: DataFrame, batch: DataFrame, keys: DataFrame, key: str,
     old = target.join(keys, key, "left_semi")
     return rest.unionByName(resolve(old.unionByName(batch)))
 
-
-def select_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    return df.select(*names)

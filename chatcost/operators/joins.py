@@ -66,3 +66,14 @@ def sequence_join(child: DataFrame, parent: DataFrame, child_key: str, parent_ke
                         if c not in (parent_key, parent_ts)])
     joined = child.join(p, child[child_key] == p["__pkey"], "inner")
     return joined.filter(F.col(child_ts) < F.col("__pts"))
+
+
+def calendar_join(df: DataFrame, dim_date: DataFrame, ts: str, cols: Sequence[str]) -> DataFrame:
+    """Left join to the calendar on the date key of a timestamp column.
+
+    The calendar has one row per day over a fixed span (a few thousand rows),
+    so it is broadcast after its size check.
+    """
+    from chatcost.functions.dates import date_key
+    cal = broadcast_if_small(dim_date.select(F.col("date_key").alias("__cal_key"), *cols))
+    return df.join(cal, date_key(F.col(ts)) == F.col("__cal_key"), "left").drop("__cal_key")

@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatcost import constants as C
-from chatcost import schemas as S
 from chatcost.operators.incremental import (assert_unique_keys, batch_profile, lookback_cutoff,
                                            merge_upsert, since)
 from chatcost.operators.quality import failing_rows, grade_checks, source_freshness
@@ -158,7 +157,6 @@ def models_from_store(store: TableStore, history: DataFrame, messages: str, conv
     partitions that can hold them (event day at or after the cutoff's day,
     or no event time), so an incremental run scans only recent partitions.
     """
-    from chatcost.functions.dates import date_key
     from chatcost.sources.ingest import LAND_PART
     landed = store.read(messages)
     ns = SimpleNamespace()
@@ -362,6 +360,3 @@ def publish_if_valid(spark: SparkSession, store: TableStore, checks, report_rows
             store.publish(f"build/{table}" if table != FACT else f"build/{FACT}", f"published/{table}")
     return spark.createDataFrame(decisions, "table_name string, error_checks bigint, status string")
 
-
-def schema_of_fact() -> list[str]:
-    return S.FACT_COLUMNS

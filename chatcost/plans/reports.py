@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from chatcost import constants as C
 from chatcost.functions.costs import token_cost
-from chatcost.functions.dates import date_key, month_start, seconds_between, week_start
+from chatcost.functions.dates import date_key, month_start, seconds_between, week_start, whole_days_between
 from chatcost.operators.dedup import latest_per_key
 from chatcost.plans.marts import UNKNOWN_CONVERSATION_SK, UNKNOWN_MODEL_SK, UNKNOWN_USER_SK
-from chatcost.plans.staging import subscription_start, valid_subscriptions
 from chatcost.functions.keys import surrogate_key
+from chatcost.plans.staging import subscription_start, valid_subscriptions
 
 SUM_COST = "decimal(30,8)"
 
@@ -372,7 +372,6 @@ def review_latency_profile(latest_reviews: DataFrame, stg_messages: DataFrame,
     """Days from a message to its latest valid review, and which fall outside the lookback."""
     msgs = stg_messages.select(F.col("id").alias("__m_id"), F.col("created_at").alias("__m_created"))
     x = latest_reviews.join(msgs, F.col("message_id") == F.col("__m_id"), "inner")
-    from chatcost.functions.dates import whole_days_between
     x = x.withColumn("latency_days", whole_days_between("__m_created", "review_time"))
     return (x.groupBy("latency_days").agg(F.count(F.lit(1)).alias("reviews"))
             .withColumn("beyond_lookback", F.col("latency_days") >= lookback_days))
@@ -380,7 +379,6 @@ def review_latency_profile(latest_reviews: DataFrame, stg_messages: DataFrame,
 
 def late_arrival_profile(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     """Sync delay in whole days per event table; ``tables`` maps name to (rows, event column)."""
-    from chatcost.functions.dates import whole_days_between
     parts = []
     for name, (df, event_col) in tables.items():
         parts.append(df.filter(F.col(event_col).isNotNull())
@@ -393,3 +391,35 @@ def late_arrival_profile(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     w = Window.partitionBy("table_name")
     return x.withColumn("rows_over_3_days",
                         F.sum(F.when(F.col("lag_days") >= 3, F.col("rows")).otherwise(0)).over(w).cast("bigint"))
+
+
+# Calendar column that starts each reporting grain.
+GRAINS = {"day": "date_day", "week": "week_start_date", "month": "month_start_date",
+          "quarter": "quarter_start_date"}
+
+
+def usage_rollup(fact: DataFrame, dim_date: DataFrame, grain: str, by: str,
+                 dim_users: DataFrame | None = None, dim_models: DataFrame | None = None) -> DataFrame:
+    """Messages, users, tokens and exact cost per calendar grain and one breakdown.
+
+    ``grain`` is day, week, month or quarter, read from the calendar through
+    the date key; ``by`` is model_id, provider (of the billed version) or
+    plan_type (the user's newest plan).
+    """
+    from chatcost.operators.joins import calendar_join
+    cal = dim_date.withColumn("quarter_start_date", F.trunc("date_day", "quarter"))
+    x = calendar_join(fact, cal, "created_at", [GRAINS[grain]]).withColumnRenamed(GRAINS[grain], "period_start")
+    if by == "provider":
+        prov = F.broadcast(dim_models.select(F.col("model_sk").alias("__m_sk"), "provider"))
+        x = x.join(prov, F.col("model_sk") == F.col("__m_sk"), "left").withColumn(
+            "provider", F.when(F.col("model_sk") == F.lit(UNKNOWN_MODEL_SK), F.lit(C.UNKNOWN_PROVIDER))
+            .otherwise(F.col("provider")))
+    elif by == "plan_type":
+        x = _with_plan_type(x, dim_users)
+    elif by != "model_id":
+        raise ValueError(f"unknown breakdown {by}")
+    return (x.groupBy("period_start", by)
+            .agg(F.count(F.lit(1)).alias("messages"),
+                 F.countDistinct("user_sk").alias("users"),
+                 F.sum("total_tokens").cast("bigint").alias("total_tokens"),
+                 F.sum("total_cost").cast(SUM_COST).alias("total_cost")))

@@ -430,10 +430,22 @@ def fct_messages_incremental(spark: SparkSession, folder: str) -> DataFrame:
     return run_incremental(spark, store, folder)
 
 
+def _replay_store(spark: SparkSession, folder: str):
+    """The replay's store: shared by every run over the same raw tables, so a run resumes."""
+    from chatcost.session import raw_path, shared_work_dir
+    from chatcost.sources.store import TableStore
+    inputs = [raw_path(folder, t) for t in ("raw_models", "raw_conversations", "raw_messages",
+                                            "raw_message_reviews")]
+    return TableStore(spark, shared_work_dir(spark, "daily_replay", inputs))
+
+
 def fct_messages_daily_replay(spark: SparkSession, folder: str) -> DataFrame:
-    """The fact after replaying the daily schedule over the whole span."""
-    store = _store(spark, "fct_messages_daily_replay")
-    return _build().replay_daily(spark, store, folder, SPAN_FIRST, SPAN_LAST)
+    """The fact after replaying the daily schedule over the whole span.
+
+    The replay resumes after the last day it stored, so running it again over
+    the same tables only reads the stored fact.
+    """
+    return _build().replay_daily(spark, _replay_store(spark, folder), folder, SPAN_FIRST, SPAN_LAST)
 
 
 def lookback_miss_audit(spark: SparkSession, folder: str) -> DataFrame:

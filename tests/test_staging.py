@@ -142,3 +142,23 @@ def test_calendar(spark):
     b = d[20210101]
     assert (b.week_of_year, b.week_start_date, b.year_number) == (53, dt.date(2020, 12, 28), 2021)
     assert marts.dim_date(spark).count() == 4018
+
+
+def test_rollup_agrees_with_the_fixed_reports(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from chatcost import queries as Q
+    from chatcost.plans import reports
+    from chatcost.plans.warehouse import Warehouse
+    w = Warehouse(spark, sf001)
+    daily = reports.usage_rollup(w.fact, w.dim_date, "day", "model_id")
+    fixed = Q.usage_daily_by_model(spark, sf001)
+    a = {(r.period_start.strftime("%Y%m%d"), r.model_id): (r.messages, r.total_cost) for r in daily.collect()}
+    b = {(str(r.date_key), r.model_id): (r.messages, r.total_cost) for r in fixed.collect()}
+    assert a == b
+    weekly = reports.usage_rollup(w.fact, w.dim_date, "week", "provider", dim_models=w.dim_models)
+    ref = reports.usage_weekly_by_provider(w.fact, w.dim_models)
+    assert sorted((r.period_start, r.provider, r.messages, r.total_cost) for r in weekly.collect()) == \
+        sorted((r.week_start_date, r.provider, r.messages, r.total_cost) for r in ref.collect())
+    quarterly = reports.usage_rollup(w.fact, w.dim_date, "quarter", "plan_type", dim_users=w.dim_users)
+    assert quarterly.agg(F.sum("messages")).first()[0] == w.fact.count()
