@@ -87,3 +87,21 @@ def test_landing_stream_restart_keeps_every_row(spark, week, tmp_path):
     again = jobs.land_messages_stream(spark, src, store, ck, files_per_batch=2).collect()
     assert len(again) > 20
     assert rows_equal(again, land_append_dedup(raw).collect())[0]
+
+
+def test_replay_equals_a_naive_day_by_day_merge(spark, week, tmp_path):
+    """Each day: full refresh over the rows synced so far, keep what is inside the window, merge."""
+    from chatcost.plans.warehouse import Warehouse
+    replay = {r.message_id: r for r in
+              B.replay_daily(spark, TableStore(spark, str(tmp_path / "replay")), week, FIRST, LAST).collect()}
+    state = {}
+    day = FIRST
+    while day <= LAST:
+        end = dt.datetime.combine(day + dt.timedelta(days=1), dt.time())
+        full = Warehouse(spark, week, before=end).fact.collect()
+        top = max((r.created_at for r in state.values()), default=None)
+        cutoff = None if top is None else top - dt.timedelta(days=3)
+        state.update({r.message_id: r for r in full if cutoff is None or r.created_at >= cutoff})
+        day += dt.timedelta(days=1)
+    assert len(state) > 20
+    assert state == replay
