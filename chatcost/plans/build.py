@@ -26,7 +26,7 @@ from chatcost.operators.quality import failing_rows, grade_checks, source_freshn
 from chatcost.plans import checks as K
 from chatcost.plans import marts, staging
 from chatcost.plans.snapshot import apply_model_syncs
-from chatcost.sources.ingest import land_keyed
+from chatcost.sources.ingest import land_keyed, land_keyed_for_staging
 from chatcost.sources.raw import RawTables
 from chatcost.sources.store import TableStore
 
@@ -136,7 +136,7 @@ def full_refresh_fact(store: TableStore, models, name: str = FACT, extra: dict |
 
 def models_over(raw: RawTables, history: DataFrame) -> SimpleNamespace:
     """The fact's inputs computed from raw tables: landing, staging and the price dimension."""
-    landed_msgs = land_keyed(raw["raw_messages"])
+    landed_msgs = land_keyed_for_staging(raw["raw_messages"])
     landed_conv = land_keyed(raw["raw_conversations"])
     ns = SimpleNamespace()
     ns.stg_messages = staging.stg_messages(landed_msgs)
@@ -281,7 +281,7 @@ def full_build(spark: SparkSession, store: TableStore, folder: str, as_of: dt.da
         "stg_plans": staging.stg_plans(raw["raw_plans"]),
         "stg_models": staging.stg_models(_newest(raw["raw_models"])),
         "stg_conversations": staging.stg_conversations(land_keyed(raw["raw_conversations"])),
-        "stg_messages": staging.stg_messages(land_keyed(raw["raw_messages"])),
+        "stg_messages": staging.stg_messages(land_keyed_for_staging(raw["raw_messages"])),
         "stg_app_reviews": staging.stg_app_reviews(raw["raw_app_reviews"]),
         "stg_message_reviews": staging.stg_message_reviews(raw["raw_message_reviews"]),
     }

@@ -1,11 +1,12 @@
 -- Landing, staging, the type-2 price history, the marts and the message fact,
 -- restated in DuckDB SQL over the raw tables. Landing breaks ties between
--- rows of one id that share both times by every column, descending.
+-- rows of one id that share both times by every column, descending; a
+-- message's prompt and answer texts are compared by their MD5.
 WITH
 landed_messages AS (
     SELECT * EXCLUDE (rn) FROM (
         SELECT *, row_number() OVER (PARTITION BY id ORDER BY created_at DESC NULLS LAST, _extracted_at DESC,
-                                     id DESC NULLS LAST, conversation_id DESC NULLS LAST, model_id DESC NULLS LAST, prompt_tokens DESC NULLS LAST, completion_tokens DESC NULLS LAST, is_error DESC NULLS LAST, user_prompt DESC NULLS LAST, user_file_url DESC NULLS LAST, model_answer_text DESC NULLS LAST, model_answer_file_url DESC NULLS LAST, created_at DESC NULLS LAST, _extracted_at DESC NULLS LAST) AS rn
+                                     id DESC NULLS LAST, conversation_id DESC NULLS LAST, model_id DESC NULLS LAST, prompt_tokens DESC NULLS LAST, completion_tokens DESC NULLS LAST, is_error DESC NULLS LAST, md5(user_prompt) DESC NULLS LAST, user_file_url DESC NULLS LAST, md5(model_answer_text) DESC NULLS LAST, model_answer_file_url DESC NULLS LAST, created_at DESC NULLS LAST, _extracted_at DESC NULLS LAST) AS rn
         FROM raw_messages WHERE id IS NOT NULL) WHERE rn = 1
     UNION ALL
     SELECT * FROM raw_messages WHERE id IS NULL

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chatcost.plans import marts, staging
 from chatcost.plans.snapshot import model_price_history
-from chatcost.sources.ingest import land_append_dedup, land_keyed, newest_sync
+from chatcost.sources.ingest import land_append_dedup, land_keyed, land_keyed_for_staging, newest_sync
 from chatcost.sources.raw import RawTables
 
 
@@ -75,7 +75,7 @@ class Warehouse:
 
     @cached_property
     def stg_messages(self) -> DataFrame:
-        return self._keep("stg_messages", staging.stg_messages(land_keyed(self.raw["raw_messages"])))
+        return self._keep("stg_messages", staging.stg_messages(land_keyed_for_staging(self.raw["raw_messages"])))
 
     @cached_property
     def stg_app_reviews(self) -> DataFrame:

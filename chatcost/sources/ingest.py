@@ -24,21 +24,47 @@ def newest_first(created_at: str = "created_at", extracted_at: str = "_extracted
     return [F.col(created_at).desc_nulls_last(), F.col(extracted_at).desc()]
 
 
-def tie_break_all(df: DataFrame, first: Sequence[Column]) -> list[Column]:
-    """Make an ordering total by appending every column; rows still tied are exact copies."""
-    return list(first) + [F.col(c).desc_nulls_last() for c in df.columns]
+# Long free texts of a message. Rows of one id that tie on both times compare
+# these by their MD5 digest, not by value, so staging can swap the texts for
+# their digests before the shuffle and still keep the same row.
+DIGESTED_TEXTS = ("user_prompt", "model_answer_text")
 
 
-def land_keyed(rows: DataFrame, key: str = "id", created_at: str = "created_at") -> DataFrame:
+def tie_break_all(df: DataFrame, first: Sequence[Column], digested: bool = False) -> list[Column]:
+    """Make an ordering total by appending every column; rows still tied are exact copies.
+
+    Long texts are compared by their MD5; with ``digested`` they already hold it.
+    """
+    def key(c: str) -> Column:
+        return F.md5(F.col(c)) if c in DIGESTED_TEXTS and not digested else F.col(c)
+    return list(first) + [key(c).desc_nulls_last() for c in df.columns]
+
+
+def digest_texts(rows: DataFrame) -> DataFrame:
+    """Swap the long texts for their MD5 digests.
+
+    NULL stays NULL and an empty text stays present, which is all staging reads
+    from them, so a shuffle of the result carries 32 characters per text.
+    """
+    return rows.withColumns({c: F.md5(F.col(c)) for c in DIGESTED_TEXTS if c in rows.columns})
+
+
+def land_keyed(rows: DataFrame, key: str = "id", created_at: str = "created_at",
+               digested: bool = False) -> DataFrame:
     """The landed rows that have a key: the newest row per key.
 
     Staging drops rows without a key, so it reads this part alone, which
     stays hash-partitioned by the key for the joins that follow.
     """
-    order = tie_break_all(rows, newest_first(created_at))
+    order = tie_break_all(rows, newest_first(created_at), digested)
     return latest_per_key(rows.filter(F.col(key).isNotNull()), [key], order)
 
 
+def land_keyed_for_staging(rows: DataFrame, key: str = "id", created_at: str = "created_at") -> DataFrame:
+    """The keyed landing as staging reads it: same rows, long texts as digests."""
+    return land_keyed(digest_texts(rows), key, created_at, digested=True)
+
+
 def land_append_dedup(rows: DataFrame, key: str = "id", created_at: str = "created_at") -> DataFrame:
     """Newest row per non-NULL key; rows with a NULL key are all kept unchanged."""
     return land_keyed(rows, key, created_at).unionByName(rows.filter(F.col(key).isNull()))

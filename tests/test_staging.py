@@ -162,3 +162,33 @@ def test_rollup_agrees_with_the_fixed_reports(spark, sf001):
         sorted((r.week_start_date, r.provider, r.messages, r.total_cost) for r in ref.collect())
     quarterly = reports.usage_rollup(w.fact, w.dim_date, "quarter", "plan_type", dim_users=w.dim_users)
     assert quarterly.agg(F.sum("messages")).first()[0] == w.fact.count()
+
+
+def test_texts_as_digests_keep_the_same_row_and_flags(spark):
+    """Copies of one id tied on both times, differing only in their texts."""
+    import hashlib
+
+    from chatcost.sources.ingest import land_append_dedup, land_keyed_for_staging
+
+    t = D(2024, 1, 10, 9)
+
+    def msg(id_, prompt, answer, answer_file):
+        return (id_, "c1", "gpt-4o", 10, 5, False, prompt, None, answer, answer_file, t, EXT)
+
+    prompts = ["a", "b", "c", "zz", "", None]
+    rows = [msg("m1", p, "answer" if i % 2 else None, None if i % 2 else "f.png") for i, p in enumerate(prompts)]
+    rows += [msg("m2", None, "x", None), msg("m2", "", "x", None), msg("m3", "same", "y", None)] * 2
+    raw = _df(spark, "raw_messages", rows)
+
+    def digest(p):
+        return None if p is None else hashlib.md5(p.encode("utf-8")).hexdigest()
+
+    landed = {r.id: r for r in land_append_dedup(raw).collect()}
+    top = max((p for p in prompts if p is not None), key=digest)
+    assert landed["m1"].user_prompt == top
+    assert landed["m2"].user_prompt == ""
+    full = {r.id: r for r in staging.stg_messages(land_append_dedup(raw)).collect()}
+    slim = {r.id: r for r in staging.stg_messages(land_keyed_for_staging(raw)).collect()}
+    assert slim == full
+    assert full["m2"].is_user_prompt and full["m1"].is_user_prompt
+    assert set(full) == {"m1", "m2", "m3"}
