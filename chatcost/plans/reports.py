@@ -6,6 +6,8 @@ group is combined map-side) or small windows over per-model daily series.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from chatcost.operators.dedup import latest_per_key
 from chatcost.plans.marts import UNKNOWN_CONVERSATION_SK, UNKNOWN_MODEL_SK, UNKNOWN_USER_SK
 from chatcost.functions.keys import surrogate_key
 from chatcost.plans.staging import subscription_start, valid_subscriptions
+from chatcost.sources.ingest import land_append_dedup
 
 SUM_COST = "decimal(30,8)"
 
@@ -423,3 +426,36 @@ def usage_rollup(fact: DataFrame, dim_date: DataFrame, grain: str, by: str,
                  F.countDistinct("user_sk").alias("users"),
                  F.sum("total_tokens").cast("bigint").alias("total_tokens"),
                  F.sum("total_cost").cast(SUM_COST).alias("total_cost")))
+
+
+def landed_partition_audit(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per event table and event day: synced copies against what landing keeps.
+
+    ``synced_rows`` counts every synced copy dated on the day, ``landed_rows``
+    the rows landing keeps there, split into ``landed_ids`` and
+    ``landed_without_id``, and ``newest_sync`` is the latest extraction among
+    them. A day whose synced copies far outnumber its landed rows is being
+    re-synced heavily; a recent ``newest_sync`` on an old day is a late sync.
+
+    Which tied copy landing keeps does not move it to another day, so landing
+    runs on the id and the two times only. Both sides are unioned and counted
+    in one partial aggregation, without a join.
+    """
+    parts = []
+    for name, df in tables.items():
+        slim = df.select(F.col("id").cast("string").alias("id"), "created_at", "_extracted_at")
+        landed = land_append_dedup(slim)
+        parts.append(slim.select(F.lit(name).alias("table_name"), date_key(F.col("created_at")).alias("day"),
+                                 F.lit(1).alias("synced"), F.lit(0).alias("kept"), F.lit(None).cast("string").alias("id"),
+                                 F.lit(None).cast("timestamp_ntz").alias("ext")))
+        parts.append(landed.select(F.lit(name).alias("table_name"), date_key(F.col("created_at")).alias("day"),
+                                   F.lit(0).alias("synced"), F.lit(1).alias("kept"), F.col("id"),
+                                   F.col("_extracted_at").alias("ext")))
+    rows = reduce(DataFrame.unionByName, parts)
+    return rows.groupBy("table_name", F.col("day").alias("event_date_key")).agg(
+        F.sum("synced").cast("long").alias("synced_rows"),
+        F.sum("kept").cast("long").alias("landed_rows"),
+        F.count("id").alias("landed_ids"),
+        F.sum(F.when((F.col("kept") == 1) & F.col("id").isNull(), 1).otherwise(0)).cast("long")
+        .alias("landed_without_id"),
+        F.max("ext").alias("newest_sync"))

@@ -251,6 +251,13 @@ def late_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
     })
 
 
+
+def landed_partition_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landed event table and event day: synced copies, landed rows and ids, newest sync."""
+    raw = _wh(spark, folder).raw
+    return reports.landed_partition_audit({t: raw[t] for t in ("raw_messages", "raw_conversations",
+                                                              "raw_message_reviews")})
+
 # -- landing -------------------------------------------------------------------
 def _land(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Land every synced row of a raw event table into a stored table, as one sync."""

@@ -192,3 +192,22 @@ def test_texts_as_digests_keep_the_same_row_and_flags(spark):
     assert slim == full
     assert full["m2"].is_user_prompt and full["m1"].is_user_prompt
     assert set(full) == {"m1", "m2", "m3"}
+
+
+def test_landed_partition_audit_counts_copies_against_landed_rows(spark):
+    from chatcost.plans.reports import landed_partition_audit
+
+    def msg(id_, created, ext):
+        return (id_, "c1", "gpt-4o", 10, 5, False, "p", None, "a", None, created, ext)
+
+    d1, d2 = D(2024, 1, 1, 8), D(2024, 1, 2, 8)
+    rows = [msg("m1", d1, D(2024, 1, 1, 18)), msg("m1", d1, D(2024, 1, 2, 18)),  # re-synced copy
+            msg("m1", d2, D(2024, 1, 3, 18)),                                     # moved to a later day
+            msg(None, d1, D(2024, 1, 1, 18)), msg(None, d1, D(2024, 1, 1, 18)),   # no id: all kept
+            msg("m2", None, D(2024, 1, 4, 18))]                                   # no event time
+    got = {r.event_date_key: r for r in landed_partition_audit({"raw_messages": _df(spark, "raw_messages", rows)})
+           .collect()}
+    assert set(got) == {20240101, 20240102, None}
+    assert got[20240101][2:] == (4, 2, 0, 2, D(2024, 1, 1, 18))
+    assert got[20240102][2:] == (1, 1, 1, 0, D(2024, 1, 3, 18))
+    assert got[None][2:] == (1, 1, 1, 0, D(2024, 1, 4, 18))
