@@ -90,18 +90,22 @@ def fit_toxicity_chain(texts: list[str], toxic: list[int], categories: dict[str,
     if not len(toxic) or toxic.min() == toxic.max():
         return ToxicityChain()
     array = pa.array(texts, pa.string())
-    _, words, _ = split_words(array)
-    vocabulary = pc.unique(pa.concat_arrays(features_of(words)))
-    row, word = feature_presence(array, vocabulary)
-    have, have_toxic = np.bincount(word, minlength=len(vocabulary)), np.bincount(word, toxic[row], len(vocabulary))
+    pieces = [(i, array.slice(i, 500)) for i in range(0, len(array), 500)]  # few pairs in memory at a time
+    vocabulary = pc.unique(pa.concat_arrays([pc.unique(f) for _, part in pieces for f in features_of(split_words(part)[1])]))
+    have, have_toxic = np.zeros(len(vocabulary)), np.zeros(len(vocabulary))
+    for i, part in pieces:
+        row, feature = feature_presence(part, vocabulary)
+        have += np.bincount(feature, minlength=len(vocabulary))
+        have_toxic += np.bincount(feature, toxic[i + row], len(vocabulary))
     share = toxic.mean()
     lift = (have_toxic - have * share) / np.sqrt(have * share * (1 - share) + 1)
     best = np.argsort(-np.abs(np.where(have >= 5, lift, 0)), kind="stable")[:max_words]
-    place = np.full(len(vocabulary), -1)
-    place[best] = np.arange(len(best))
+    kept_words = vocabulary.take(pa.array(best))
     x = np.zeros((len(texts), len(best)), np.float32)
-    x[row[place[word] >= 0], place[word[place[word] >= 0]]] = 1
-    chain = ToxicityChain([vocabulary[int(i)].as_py() for i in best])
+    for i, part in pieces:
+        row, feature = feature_presence(part, kept_words)
+        x[i + row, feature] = 1
+    chain = ToxicityChain(kept_words.to_pylist())
     part = np.arange(len(texts)) % folds
     for name, marks in [*categories.items(), ("toxic", None)]:
         target = toxic
@@ -129,7 +133,7 @@ def chain_probabilities(chain: ToxicityChain, texts: pa.Array) -> np.ndarray:
     return out
 
 
-def train_toxicity_chain(docs: DataFrame, labels: DataFrame, sample: int = 12_000, max_chars: int = 20_000) -> ToxicityChain:
+def train_toxicity_chain(docs: DataFrame, labels: DataFrame, sample: int = 8_000, max_chars: int = 20_000) -> ToxicityChain:
     """Fit the chain on about ``sample`` labelled documents of at most ``max_chars``, chosen by a hash of the id."""
     labels = labels.select("doc_id", "toxic").where("doc_id is not null and toxic is not null")
     share = min(1.0, sample / max(labels.count(), 1))
