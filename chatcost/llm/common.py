@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from chatcost.session import new_work_dir
 
+# Rows in an Arrow batch: whole texts are long, so fewer than Spark's default keep batches to a few megabytes.
+BATCH_ROWS = 1000
+
 # Texts are worked on in pieces of about this many bytes, which bounds a task's memory.
 PIECE_BYTES = 4 << 20
 
@@ -49,6 +52,7 @@ def text_pieces(batches: Iterator[pa.RecordBatch], column: str = "text",
 def with_text_columns(df: DataFrame, fields: str, make: Callable[[pa.Array], list[pa.Array]],
                       column: str = "text") -> DataFrame:
     """Append columns computed from whole texts. ``fields`` is their DDL; null texts reach ``make`` as empty."""
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
     added = df.sparkSession.createDataFrame([], fields).schema
     schema = type(df.schema)(df.schema.fields + added.fields)
     at = df.columns.index(column)
@@ -58,6 +62,7 @@ def with_text_columns(df: DataFrame, fields: str, make: Callable[[pa.Array], lis
         for batch in text_pieces(renamed(batches), column=f"c{at}"):
             made = make(pc.fill_null(batch.column(at), ""))
             yield pa.RecordBatch.from_arrays(batch.columns + made, names=names)
+        pa.default_memory_pool().release_unused()  # the worker process goes on to other tasks
 
     def renamed(batches):
         for batch in batches:

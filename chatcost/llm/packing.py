@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 from chatcost.llm.common import materialize, split_words, with_text_columns
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 250_000
 
 
 class WordTokenizer:
