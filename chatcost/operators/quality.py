@@ -157,7 +157,7 @@ def grade_checks(spark: SparkSession, checks: list[Check], with_layer: bool = Fa
     meta_rows = [(c.name, c.layer, c.warn_if, c.error_if) for c in checks]
     meta = spark.createDataFrame(meta_rows, "check_name string, layer string, warn_if bigint, error_if bigint")
     counts = count_failures(spark, checks)
-    x = F.broadcast(meta).join(counts, "check_name", "left")
+    x = meta.join(counts, "check_name", "left")
     x = x.withColumn("failures", F.coalesce(F.col("failures"), F.lit(0)).cast("bigint"))
     x = x.withColumn("status", grade(F.col("failures"), F.col("warn_if"), F.col("error_if")))
     cols = ["check_name"] + (["layer"] if with_layer else []) + ["failures", "warn_if", "error_if", "status"]

@@ -192,7 +192,8 @@ def incremental_fact_run(store: TableStore, models, name: str = FACT, days: int
 
 def daily_fact_step(store: TableStore, models, day: dt.date, batch_id: str | None = None) -> dict:
     """The fact part of a daily run: a full load the first time, incremental afterwards."""
-    done = {"last_day": day.isoformat(), "last_batch": batch_id}
+    from chatcost.sources.ingest import batch_property
+    done = {"last_day": day.isoformat()} | (batch_property(batch_id) if batch_id else {})
     if not store.exists(FACT):
         return full_refresh_fact(store, models, extra=done)
     return incremental_fact_run(store, models, extra=done)
@@ -217,8 +218,8 @@ def sync_step(store: TableStore, rows: dict[str, DataFrame], day: dt.date, batch
     """
     from concurrent.futures import ThreadPoolExecutor
 
-    from chatcost.sources.ingest import ingest_append, ingest_append_dedup
-    if store.exists(FACT) and (store.properties(FACT).get("last_batch") or "") >= batch_id:
+    from chatcost.sources.ingest import already_applied, ingest_append, ingest_append_dedup
+    if already_applied(store, FACT, batch_id):
         return
     # The four loads are independent; their Spark jobs run concurrently.
     with ThreadPoolExecutor(max_workers=4) as pool:

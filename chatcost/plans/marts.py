@@ -64,6 +64,15 @@ def fct_messages(stg_messages: DataFrame, stg_conversations: DataFrame, dim_mode
     x = stg_messages.join(reviews, F.col("id") == F.col("__review_message_id"), "left")
     conv = stg_conversations.select(F.col("conversation_sk").alias("__conv_sk"), "user_sk")
     x = x.join(conv, F.col("conversation_sk") == F.col("__conv_sk"), "left")
+    return priced_messages(x, dim_models_df).select(*S.FCT_MESSAGES.fieldNames())
+
+
+def priced_messages(x: DataFrame, dim_models_df: DataFrame) -> DataFrame:
+    """Staged messages with the price version in force and exact costs; other columns of the fact pass through if there.
+
+    Reports that read neither users nor reviews start here and save the fact's two large joins.
+    """
+    also = [c for c in ("user_sk", "message_rating", "message_review_category") if c in x.columns]
     versions = dim_models_df.select(
         F.col("model_id").alias("__v_model_id"), F.col("model_sk").alias("__v_model_sk"),
         F.col("prompt_price_per_1k").alias("__v_prompt_price"),
@@ -79,7 +88,6 @@ def fct_messages(stg_messages: DataFrame, stg_conversations: DataFrame, dim_mode
         F.col("id").alias("message_id"),
         date_key("created_at").alias("date_key"),
         "conversation_sk",
-        "user_sk",
         resolve_unmatched(matched, F.col("__v_model_id"), C.UNKNOWN_MODEL).alias("model_id"),
         resolve_unmatched(matched, F.col("__v_model_sk"), UNKNOWN_MODEL_SK).alias("model_sk"),
         "is_error", "is_user_prompt", "is_user_uploaded_file", "is_model_answer_file", "is_model_answer_text",
@@ -89,4 +97,4 @@ def fct_messages(stg_messages: DataFrame, stg_conversations: DataFrame, dim_mode
         completion_cost.alias("completion_cost"),
         total_tokens.alias("total_tokens"),
         total_cost.alias("total_cost"),
-        "message_rating", "message_review_category", "created_at")
+        *also, "created_at")

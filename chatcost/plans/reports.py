@@ -428,6 +428,39 @@ def usage_rollup(fact: DataFrame, dim_date: DataFrame, grain: str, by: str,
                  F.sum("total_cost").cast(SUM_COST).alias("total_cost")))
 
 
+def usage_calendar_rollup(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Messages, users, tokens and cost per calendar period of each grain: a total row and a row per model.
+
+    Total rows (model_id NULL) cover every period from the first to the last fact day, quiet ones with zeros.
+    Usage is summed per day, model and user first, so periods are counted over few rows.
+    """
+    calendar = dim_date.select("date_key", "date_day")
+    user = F.when(_real_user(), F.col("user_sk")).alias("user_sk")
+    days = (fact.join(F.broadcast(calendar), "date_key").groupBy("date_day", "model_id", user)
+            .agg(F.count(F.lit(1)).alias("messages"), F.sum("total_tokens").alias("total_tokens"),
+                 F.sum("total_cost").alias("total_cost")))
+    periods = F.explode(F.array(*[F.struct(F.lit(g).alias("grain"), (F.col("date_day") if g == "day" else F.trunc("date_day", g)).alias("period_start_date"))
+                                  for g in GRAINS])).alias("p")
+    both = F.explode(F.array(F.struct(F.lit(True).alias("is_total"), F.lit(None).cast("string").alias("model_id")),
+                             F.struct(F.lit(False).alias("is_total"), F.col("model_id")))).alias("m")
+    sums = (days.select("date_day", both, "user_sk", "messages", "total_tokens", "total_cost")
+            .select(periods, "m", "user_sk", "messages", "total_tokens", "total_cost")
+            .groupBy("p", "m", "user_sk").agg(*[F.sum(c).alias(c) for c in ("messages", "total_tokens", "total_cost")])
+            .groupBy("p", "m").agg(F.sum("messages").alias("messages"), F.count("user_sk").alias("active_users"),
+                                   F.sum("total_tokens").alias("total_tokens"), F.sum("total_cost").alias("total_cost"))
+            .select("p.*", "m.*", "messages", "active_users", "total_tokens", "total_cost"))
+    span = fact.join(F.broadcast(calendar), "date_key").agg(F.min("date_day").alias("first"), F.max("date_day").alias("last"))
+    spine = calendar.join(F.broadcast(span), F.col("date_day").between(F.col("first"), F.col("last"))).select(periods).distinct().select("p.*")
+    keys = ["grain", "period_start_date"]
+    totals = spine.join(sums.where("is_total").drop("is_total"), keys, "left")
+    rows = totals.unionByName(sums.where("not is_total").drop("is_total"))
+    zero = F.lit(0)
+    return rows.select(*keys, "model_id", F.coalesce("messages", zero).cast("bigint").alias("messages"),
+                       F.coalesce("active_users", zero).cast("bigint").alias("active_users"),
+                       F.coalesce("total_tokens", zero).cast("bigint").alias("total_tokens"),
+                       F.coalesce(F.col("total_cost").cast(SUM_COST), zero.cast(SUM_COST)).alias("total_cost"))
+
+
 def landed_partition_audit(tables: dict[str, DataFrame]) -> DataFrame:
     """Per event table and event day: synced copies against what landing keeps.
 

@@ -31,6 +31,13 @@ def model_price_history(raw_models: DataFrame) -> DataFrame:
     return scd2_apply(None, staged, syncs=sync_times(staged))
 
 
+def _changes(history: DataFrame, staged: DataFrame) -> bool:
+    """Whether one sync opens or closes any version: a new, missing or newer key against the open versions."""
+    now = staged.select("id", F.col("updated_at").alias("new"), F.lit(True).alias("synced"))
+    open_ = history.where("valid_to is null").select("id", F.col("updated_at").alias("old"), F.lit(True).alias("open"))
+    return not now.join(open_, "id", "full_outer").where("synced is null or open is null or new > old").isEmpty()
+
+
 def apply_model_syncs(store: TableStore, name: str, raw_models: DataFrame) -> DataFrame:
     """Apply the syncs newer than the stored history and store the result.
 
@@ -50,6 +57,10 @@ def apply_model_syncs(store: TableStore, name: str, raw_models: DataFrame) -> Da
             store.write_empty(name, S.MODEL_HISTORY, {"applied_through": None})
         return store.read(name)
     history = store.read(name) if store.exists(name) else None
+    applied = {"applied_through": syncs[-1].isoformat(sep=" ")}
+    if history is not None and len(syncs) == 1 and not _changes(history, staged):
+        store.set_properties(name, applied)
+        return history
     result = scd2_apply(history, staged, syncs=syncs).select(*S.MODEL_HISTORY.fieldNames())
-    store.overwrite(name, result, properties={"applied_through": syncs[-1].isoformat(sep=" ")})
+    store.overwrite(name, result, properties=applied)
     return store.read(name)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chatcost.plans import marts, staging
 from chatcost.plans.snapshot import model_price_history
 from chatcost.sources.ingest import land_append_dedup, land_keyed, land_keyed_for_staging, newest_sync
+from chatcost.session import configure
 from chatcost.sources.raw import RawTables
 
 
@@ -28,6 +29,7 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, folder: str, before=None, store=None):
+        configure(spark)
         self.spark = spark
         self.folder = folder
         self.raw = RawTables(spark, folder, before)
@@ -102,6 +104,11 @@ class Warehouse:
     def dim_date(self) -> DataFrame:
         return marts.dim_date(self.spark)
 
+    @cached_property
+    def priced_messages(self) -> DataFrame:
+        """The fact without users and reviews."""
+        return marts.priced_messages(self.stg_messages, self.dim_models)
+
     @cached_property
     def fact(self) -> DataFrame:
         return self._keep("fct_messages", marts.fct_messages(self.stg_messages, self.stg_conversations,

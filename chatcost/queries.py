@@ -94,14 +94,22 @@ def dim_date(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fct_messages_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """The message fact rebuilt from every source row."""
-    return _wh(spark, folder).fact
+    """The message fact rebuilt from every source row, in place of the stored one."""
+    b, store = _build(), _store(spark, "fct_messages_full_refresh")
+    b.full_refresh_fact(store, _wh(spark, folder))
+    return store.read(b.FACT)
 
 
 # -- reports -------------------------------------------------------------------
 def usage_daily_by_model(spark: SparkSession, folder: str) -> DataFrame:
     """What each model cost per day, at the price in force when each message was sent."""
-    return reports.usage_daily_by_model(_wh(spark, folder).fact)
+    return reports.usage_daily_by_model(_wh(spark, folder).priced_messages)
+
+
+def usage_calendar_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Usage per calendar day, week, month and quarter, in total and per model, quiet periods included."""
+    w = _wh(spark, folder)
+    return reports.usage_calendar_rollup(w.fact, w.dim_date)
 
 
 def usage_by_plan_tier(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,7 +126,7 @@ def usage_weekly_by_provider(spark: SparkSession, folder: str) -> DataFrame:
 
 def usage_quarterly_by_model(spark: SparkSession, folder: str) -> DataFrame:
     """Quarterly usage per billed model id."""
-    return reports.usage_quarterly_by_model(_wh(spark, folder).fact)
+    return reports.usage_quarterly_by_model(_wh(spark, folder).priced_messages)
 
 
 def usage_by_plan_in_force(spark: SparkSession, folder: str) -> DataFrame:
@@ -150,7 +158,7 @@ def model_error_rate_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 def modality_mix_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Daily counts of messages by input and output modality."""
-    return reports.modality_mix_daily(_wh(spark, folder).fact)
+    return reports.modality_mix_daily(_wh(spark, folder).priced_messages)
 
 
 def daily_active_users(spark: SparkSession, folder: str) -> DataFrame:
@@ -209,12 +217,12 @@ def sentinel_usage_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def cost_anomaly_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Days where a model's cost is over three standard deviations off its previous 28 days."""
-    return reports.cost_anomaly_daily(_wh(spark, folder).fact)
+    return reports.cost_anomaly_daily(_wh(spark, folder).priced_messages)
 
 
 def daily_cost_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Seven-day straight-line cost forecast per model."""
-    return reports.daily_cost_forecast(_wh(spark, folder).fact)
+    return reports.daily_cost_forecast(_wh(spark, folder).priced_messages)
 
 
 def approx_daily_active_users(spark: SparkSession, folder: str) -> DataFrame:
@@ -224,7 +232,7 @@ def approx_daily_active_users(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_token_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated token quantiles per model id."""
-    return reports.approx_token_quantiles(_wh(spark, folder).fact)
+    return reports.approx_token_quantiles(_wh(spark, folder).priced_messages)
 
 
 def approx_users_by_model_month(spark: SparkSession, folder: str) -> DataFrame:

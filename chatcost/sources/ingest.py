@@ -93,19 +93,36 @@ def ingest_full_refresh(store: TableStore, name: str, batch: DataFrame,
     return store.overwrite(name, batch, properties={"kind": "full_refresh"})
 
 
+def batch_property(batch_id: str) -> dict:
+    """The table property that records a batch as the last one applied.
+
+    An id may name its source before a ``#`` (a stream's own id): numbers of different sources aren't
+    compared, so a stream that starts anew never takes its first batches for old ones.
+    """
+    source, _, number = batch_id.rpartition("#")
+    return {f"last_batch#{source}" if source else "last_batch": number}
+
+
+def already_applied(store: TableStore, name: str, batch_id: str) -> bool:
+    """Whether the table holds this batch, or a later one of the same source."""
+    (key, number), = batch_property(batch_id).items()
+    last = store.properties(name).get(key) if store.exists(name) else None
+    return last is not None and number <= last
+
+
 def ingest_append_dedup(store: TableStore, name: str, batch: DataFrame, batch_id: str,
                         key: str = "id", created_at: str = "created_at") -> dict | None:
     """Merge one sync into a stored event table, keeping the newest row per key.
 
     ``batch_id`` names the sync and must sort after the ids of earlier syncs
-    (a sync time, or a zero-padded stream epoch). A sync at or before the last
+    of the same source (see :func:`batch_property`). A sync at or before the last
     one applied is skipped, so a rerun changes nothing -- rows with a NULL key,
     which cannot be matched, are not appended twice. Returns the committed
     manifest, or None when skipped.
     """
-    last = store.properties(name).get("last_batch") if store.exists(name) else None
-    if last is not None and batch_id <= last:
+    if already_applied(store, name, batch_id):
         return None
+    done = batch_property(batch_id)
     cols = batch.columns
     tagged = batch.withColumn(LAND_PART, date_key(F.col(created_at)))
     keyed = land_append_dedup(tagged.filter(F.col(key).isNotNull()), key, created_at)
@@ -114,13 +131,17 @@ def ingest_append_dedup(store: TableStore, name: str, batch: DataFrame, batch_id
     def resolve(both: DataFrame) -> DataFrame:
         return latest_per_key(both, [key], tie_break_all(both.select(*cols), newest_first(created_at)))
 
-    incoming = keyed.unionByName(nulls)
-    profile = batch_profile(incoming, key, LAND_PART)
-    if profile["rows"] == 0:
-        return store.set_properties(name, {"last_batch": batch_id}) if store.exists(name) else \
-            store.overwrite(name, incoming, partition_by=LAND_PART, properties={"last_batch": batch_id})
-    return merge_upsert(store, name, keyed, key, LAND_PART, resolve=resolve,
-                        properties={"last_batch": batch_id}, validate=False, appended=nulls, profile=profile)
+    if not store.exists(name):
+        return store.overwrite(name, keyed.unionByName(nulls), partition_by=LAND_PART, properties=done)
+    keyed = keyed.persist()  # one sync's rows, read to profile, to find old copies and to merge
+    try:
+        profile = batch_profile(keyed.unionByName(nulls), key, LAND_PART)
+        if profile["rows"] == 0:
+            return store.set_properties(name, done)
+        return merge_upsert(store, name, keyed, key, LAND_PART, resolve=resolve,
+                            properties=done, validate=False, appended=nulls, profile=profile)
+    finally:
+        keyed.unpersist()
 
 
 def ingest_append(store: TableStore, name: str, batch: DataFrame, batch_id: str) -> dict | None:
@@ -128,10 +149,9 @@ def ingest_append(store: TableStore, name: str, batch: DataFrame, batch_id: str)
 
     Skips a sync at or before the last one applied, like ingest_append_dedup.
     """
-    last = store.properties(name).get("last_batch") if store.exists(name) else None
-    if last is not None and batch_id <= last:
+    if already_applied(store, name, batch_id):
         return None
-    return store.append(name, batch, {"last_batch": batch_id})
+    return store.append(name, batch, batch_property(batch_id))
 
 
 def read_landed(store: TableStore, name: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Sources are folders of Parquet files, one or more per sync, read in file
 order (oldest first). Every micro-batch is merged into the table store with
-its epoch id as batch id: the store skips a batch it has already applied, so
+the stream's id and its epoch as batch id: the store skips a batch it has already applied, so
 a restart after a failure neither loses nor repeats work, and the stream's
 checkpoint records which files have been read.
 """
@@ -10,6 +10,7 @@ checkpoint records which files have been read.
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from pyspark.sql import types as T
 from chatcost.plans import build as B
 from chatcost.plans import reports
 from chatcost.schemas import RAW
-from chatcost.sources.ingest import ingest_append_dedup, read_landed
+from chatcost.sources.ingest import already_applied, ingest_append_dedup, read_landed
 from chatcost.sources.store import TableStore
 
 LANDED_MESSAGES = B.LANDED_MESSAGES
@@ -28,8 +29,10 @@ SYNC_DAY = "_sync_day"
 SYNC_TABLES = ["raw_models", "raw_conversations", "raw_messages", "raw_message_reviews"]
 
 
-def _epoch_id(epoch: int) -> str:
-    return f"{epoch:012d}"
+def _batch_id(store: TableStore, checkpoint: str, epoch: int) -> str:
+    """Id of a micro-batch: the stream's own id, which its checkpoint keeps, and the epoch."""
+    stream = json.loads(store.read_text(f"{checkpoint}/metadata"))["id"]
+    return f"{stream}#{epoch:012d}"
 
 
 def read_stream(spark: SparkSession, source: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -49,7 +52,7 @@ def land_messages_stream(spark: SparkSession, source: str, store: TableStore, ch
     returns the landed table.
     """
     def each(batch: DataFrame, epoch: int) -> None:
-        ingest_append_dedup(store, LANDED_MESSAGES, batch.drop(SYNC_DAY), _epoch_id(epoch))
+        ingest_append_dedup(store, LANDED_MESSAGES, batch.drop(SYNC_DAY), _batch_id(store, checkpoint, epoch))
 
     q = (read_stream(spark, source, "raw_messages", files_per_batch).writeStream
          .foreachBatch(each).option("checkpointLocation", checkpoint)
@@ -97,32 +100,38 @@ def _rows_of(batch: DataFrame, table: str) -> DataFrame:
         *[F.col(f"{table}__{f.name}").alias(f.name) for f in RAW[table].fields])
 
 
-def fact_step_for_batch(spark: SparkSession, store: TableStore, batch: DataFrame, epoch: int,
+def fact_step_for_batch(spark: SparkSession, store: TableStore, batch: DataFrame, bid: str,
                         keep_usage: bool = False) -> None:
     """The daily run for one micro-batch (one sync day of the feed).
 
-    The step skips what it has already applied under this epoch's batch id,
-    so re-running an epoch after a failure continues where it stopped.
+    The step skips what it has already applied under the batch id ``bid``,
+    so re-running a batch after a failure continues where it stopped.
     """
-    bid = _epoch_id(epoch)
-    if store.exists(B.FACT) and (store.properties(B.FACT).get("last_batch") or "") >= bid:
+    if already_applied(store, B.FACT, bid):
+        if keep_usage:
+            refresh_usage(store)
         return
     batch = batch.persist()
     try:
         days = [r[0] for r in batch.select(SYNC_DAY).distinct().collect() if r[0] is not None]
-        before = store.manifest(B.FACT)
         rows = {t: _rows_of(batch, t) for t in SYNC_TABLES}
         B.sync_step(store, rows, max(days) if days else dt.date.min, bid)
         if keep_usage:
-            refresh_usage(store, before, store.manifest(B.FACT))
+            refresh_usage(store)
     finally:
         batch.unpersist()
 
 
-def refresh_usage(store: TableStore, before: dict | None, after: dict) -> None:
-    """Recompute the daily usage rows of the date partitions the fact merge changed."""
-    old = (before or {}).get("partitions", {})
-    new = after.get("partitions", {})
+def refresh_usage(store: TableStore) -> None:
+    """Recompute the daily usage rows of the date partitions that changed since the usage table was last stored.
+
+    The usage table records the fact version that it reflects, so a job that stopped between
+    the two writes catches up when it starts again.
+    """
+    after = store.manifest(B.FACT)
+    seen = store.properties(USAGE).get("fact_version") if store.exists(USAGE) else None
+    old = store.manifest(B.FACT, seen)["partitions"] if seen else {}
+    new, reflects = after["partitions"], {"fact_version": after["version"]}
     touched = sorted({k for k in set(old) | set(new) if old.get(k) != new.get(k)})
     if not touched and store.exists(USAGE):
         return
@@ -130,9 +139,9 @@ def refresh_usage(store: TableStore, before: dict | None, after: dict) -> None:
     fact = store.read(B.FACT).filter(F.col(B.FACT_PART).isin(keys))
     usage = reports.usage_daily_by_model(fact)
     if not store.exists(USAGE):
-        store.overwrite(USAGE, usage, partition_by=B.FACT_PART)
+        store.overwrite(USAGE, usage, partition_by=B.FACT_PART, properties=reflects)
     else:
-        store.replace_partitions(USAGE, usage.select(*store.read(USAGE).columns), keys)
+        store.replace_partitions(USAGE, usage.select(*store.read(USAGE).columns), keys, reflects)
 
 
 def fact_upsert_stream(spark: SparkSession, feed: str, store: TableStore, checkpoint: str,
@@ -145,7 +154,7 @@ def fact_upsert_stream(spark: SparkSession, feed: str, store: TableStore, checkp
     after each batch, recomputing only the days the merge touched.
     """
     def each(batch: DataFrame, epoch: int) -> None:
-        fact_step_for_batch(spark, store, batch, epoch, keep_usage)
+        fact_step_for_batch(spark, store, batch, _batch_id(store, checkpoint, epoch), keep_usage)
 
     q = (sync_stream(spark, feed).writeStream.foreachBatch(each)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

@@ -105,3 +105,50 @@ def test_replay_equals_a_naive_day_by_day_merge(spark, week, tmp_path):
         day += dt.timedelta(days=1)
     assert len(state) > 20
     assert state == replay
+
+
+def test_a_new_checkpoint_over_new_files_loses_no_row(spark, week, tmp_path):
+    raw = source_scan(spark, week, "raw_messages").withColumn("half", F.crc32(F.coalesce("id", F.lit("")).cast("binary")) % 2)
+    store = TableStore(spark, str(tmp_path / "land"))
+    for half in (0, 1):
+        part = raw.where(F.col("half") == half).drop("half")
+        src = _write_day_files(part.withColumn(jobs.SYNC_DAY, _sync_day(part)), str(tmp_path / f"src{half}"))
+        landed = jobs.land_messages_stream(spark, src, store, str(tmp_path / f"ck{half}"), files_per_batch=32).collect()
+    assert rows_equal(landed, land_append_dedup(raw.drop("half")).collect())[0]
+
+
+def test_usage_catches_up_after_a_stop_between_its_two_writes(spark, week, tmp_path, monkeypatch):
+    feed = jobs.to_sync_feed({t: source_scan(spark, week, t) for t in TABLES}, _sync_day)
+    feed_dir = _write_day_files(feed.where(F.col(jobs.SYNC_DAY) < F.lit(dt.date(2024, 1, 5))), str(tmp_path / "feed"))
+    store, real, calls = TableStore(spark, str(tmp_path / "stream")), jobs.refresh_usage, []
+
+    def stops(store_):
+        calls.append(1)
+        if len(calls) == 4:
+            raise RuntimeError("stopped after the fact was stored")
+        real(store_)
+
+    monkeypatch.setattr(jobs, "refresh_usage", stops)
+    with pytest.raises(Exception):
+        jobs.fact_upsert_stream(spark, feed_dir, store, str(tmp_path / "ck"), keep_usage=True)
+    monkeypatch.setattr(jobs, "refresh_usage", real)
+    jobs.fact_upsert_stream(spark, feed_dir, store, str(tmp_path / "ck"), keep_usage=True)
+    assert rows_equal(store.read(jobs.USAGE).collect(), reports.usage_daily_by_model(store.read(B.FACT)).collect())[0]
+
+
+def test_daily_usage_joins_messages_to_prices_alone(spark, week):
+    from chatcost import queries
+    read = {os.path.basename(os.path.dirname(f)) for f in queries.usage_daily_by_model(spark, week).inputFiles()}
+    assert read == {"raw_messages.parquet", "raw_models.parquet"}
+
+
+def test_calendar_rollup_by_hand(spark):
+    from chatcost.plans.marts import dim_date
+    rows = [(20240101, "a", "u", 1, 2), (20240103, "a", "u", 3, 1), (20240103, "b", None, 5, 1), (19990101, "a", "u", 9, 9)]
+    fact = spark.createDataFrame(rows, "date_key int, model_id string, user_sk string, total_tokens long, cost int").withColumn(
+        "total_cost", F.col("cost").cast("decimal(20,8)"))
+    got = {(r[0], str(r[1]), r[2]): tuple(map(int, r[3:])) for r in reports.usage_calendar_rollup(fact, dim_date(spark)).collect()}
+    assert got[("day", "2024-01-02", None)] == (0, 0, 0, 0)
+    assert got[("week", "2024-01-01", None)] == (3, 1, 9, 4) and got[("week", "2024-01-01", "a")] == (2, 1, 4, 3)
+    assert got[("day", "2024-01-03", "b")] == (1, 0, 5, 1) and got[("quarter", "2024-01-01", "b")] == (1, 0, 5, 1)
+    assert len(got) == 3 + 3 + 3 * 3
