@@ -59,31 +59,30 @@ class WordTokenizer:
 def sum_of_squares_bins(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """Bin number and offset for each size, largest first.
 
-    Each item goes where the sum, over gaps, of the squared number of open bins
-    with that gap becomes smallest: an open bin that it fits, or a new one. Full bins don't count; of equal
-    choices the smallest gap left wins.
+    Each item goes into the open bin that makes the sum, over gaps, of the squared number of open bins
+    with that gap smallest. Full bins don't count; of equal choices the smallest gap left wins. A new
+    bin is opened only for an item that fits no open one, which leaves fewer bins part-filled.
     """
-    squares = np.zeros(capacity + 1, np.int64)  # open bins for each gap; gap 0 stays 0
+    count = np.zeros(capacity + 1, np.int64)  # open bins for each gap; gap 0 stays 0
     open_bins: list[list[int]] = [[] for _ in range(capacity + 1)]
     bins, offsets, used = np.zeros(len(sizes), np.int64), np.zeros(len(sizes), np.int64), 0
     for i in np.argsort(-sizes, kind="stable").tolist():
         size = int(sizes[i])
-        # Change of the sum if the gap before is h and after is h - size, up to a common constant.
-        change = squares[:capacity + 1 - size] - squares[size:]
-        change[0] = -squares[size] - 1 if size <= capacity else 0  # the bin becomes full and leaves the sum
-        change = np.where(squares[size:] > 0, change, np.iinfo(np.int64).max)
-        fit = int(change.argmin())
-        opened = int(squares[capacity - size]) + 1 if size < capacity else 0
-        if squares[fit + size] == 0 or (size < capacity and opened < change[fit]) or size == capacity:
-            b, gap, used = used, capacity, used + 1
-        else:
-            gap = fit + size
+        # Change of the sum if a bin's gap goes from left + size to left, for every gap left.
+        change = 2 * (count[:capacity + 1 - size] - count[size:]) + 2
+        change[0] -= 1  # a full bin leaves the sum
+        change[count[size:] == 0] = np.iinfo(np.int64).max
+        left = int(change.argmin())
+        if count[left + size]:
+            gap = left + size
             b = open_bins[gap].pop()
-            squares[gap] -= 1
+            count[gap] -= 1
+        else:
+            b, gap, used = used, capacity, used + 1
         bins[i], offsets[i] = b, capacity - gap
         if gap > size:
             open_bins[gap - size].append(b)
-            squares[gap - size] += 1
+            count[gap - size] += 1
     return bins, offsets
 
 

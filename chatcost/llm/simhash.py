@@ -122,7 +122,7 @@ def fingerprint_links(fingerprints: DataFrame, radius: int = 4, shared: int = 2,
     large = materialize(keyed.groupBy("shard").count().where(F.col("count") > max_tree).select("shard"), "large-shards")
     has_large = not large.isEmpty()
     in_trees = keyed.join(large, "shard", "left_anti") if has_large else keyed
-    dealt = in_trees.repartition("shard").sortWithinPartitions("shard", "fingerprint")
+    dealt = in_trees.select("fingerprint", "shard").repartition("shard").sortWithinPartitions("shard", "fingerprint")
 
     def link(batches):
         shard, value = np.zeros(0, np.int64), np.zeros(0, np.int64)
