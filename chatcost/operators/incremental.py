@@ -60,22 +60,28 @@ def schema_change(stored: T.StructType, new: T.StructType) -> str:
     return "rewrite"
 
 
-def batch_profile(batch: DataFrame, key: str, partition_by: str, top: str | None = None) -> dict:
+def batch_profile(batch: DataFrame, key: str, partition_by: str, top: str | None = None,
+                  target: DataFrame | None = None) -> dict:
     """Row count, key problems, partition values (and the greatest ``top``) in one aggregate.
 
-    The partition values come back to the driver; there is one per day of
-    the batch, not one per row.
+    With a ``target`` (unique by key), ``parts`` also holds the partitions of stored rows with a key of the
+    batch; only the target's key and partition columns are read. The partition values come back to the driver;
+    there is one per day, not one per row.
     """
-    aggs = [F.count(F.lit(1)).alias("rows"), F.countDistinct(key).alias("distinct_keys"),
-            F.count(F.when(F.col(key).isNull(), 1)).alias("null_keys"),
-            F.collect_set(F.col(partition_by)).alias("parts"),
-            F.max(F.when(F.col(partition_by).isNull(), 1)).alias("null_part")]
-    if top:
-        aggs.append(F.max(top).alias("top"))
-    r = batch.agg(*aggs).first()
-    parts = list(r["parts"]) + ([None] if r["null_part"] else [])
-    return {"rows": r["rows"], "distinct_keys": r["distinct_keys"], "null_keys": r["null_keys"], "parts": parts,
-            "top": r["top"] if top else None}
+    latest = F.max(top if top else F.lit(None)).alias("top")
+    keys = batch.groupBy(key, partition_by).agg(F.count(F.lit(1)).alias("n"), latest)
+    parts = F.array(F.struct(F.col(partition_by).alias("part")))
+    if target is not None:
+        stored = target.select(F.col(key).alias("__stored_key"), F.col(partition_by).alias("__stored_part"))
+        keys = keys.join(stored, F.col(key) == F.col("__stored_key"), "left")
+        old = F.when(F.col("__stored_key").isNotNull(), F.array(F.struct(F.col("__stored_part").alias("part"))))
+        parts = F.concat(parts, F.coalesce(old, F.array()))
+    r = keys.agg(F.sum("n").alias("rows"), F.countDistinct(key).alias("distinct_keys"),
+                 F.sum(F.when(F.col(key).isNull(), F.col("n"))).alias("null_keys"),
+                 F.collect_set(parts).alias("parts"), F.max("top").alias("top")).first()
+    return {"rows": r["rows"] or 0, "distinct_keys": r["distinct_keys"], "null_keys": r["null_keys"] or 0,
+            "parts": list(dict.fromkeys(p["part"] for ps in r["parts"] for p in ps)), "top": r["top"],
+            "matched": target is not None}
 
 
 def merge_upsert(store: TableStore, name: str, batch: DataFrame, key: str, partition_by: str,
@@ -112,7 +118,9 @@ def merge_upsert(store: TableStore, name: str, batch: DataFrame, key: str, parti
     # Partitions to rewrite: those the batch writes to, and those holding old
     # copies of batch keys. Only the key and partition columns are scanned.
     moved = target.select(key, partition_by).join(keys, key, "left_semi").select(partition_by)
-    if profile is not None:
+    if profile is not None and profile["matched"]:
+        touched = profile["parts"]
+    elif profile is not None:
         found = [r[0] for r in moved.distinct().collect()]
         touched = list(dict.fromkeys(list(profile["parts"]) + found))
     else:

@@ -14,19 +14,21 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import re
+from functools import cached_property
 from types import SimpleNamespace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatcost import constants as C
-from chatcost.operators.incremental import (assert_unique_keys, batch_profile, lookback_cutoff,
-                                           merge_upsert, since)
+from chatcost.operators.incremental import (assert_unique_keys, batch_profile, high_water_mark,
+                                           lookback_cutoff, merge_upsert)
 from chatcost.operators.quality import failing_rows, grade_checks, source_freshness
 from chatcost.plans import checks as K
 from chatcost.plans import marts, staging
 from chatcost.plans.snapshot import apply_model_syncs
-from chatcost.sources.ingest import land_keyed, land_keyed_for_staging
+from chatcost.sources.ingest import (already_applied, batch_property, digest_texts, land_keyed,
+                                     land_keyed_for_staging, land_keyed_since, newest_sync)
 from chatcost.sources.raw import RawTables
 from chatcost.sources.store import TableStore
 
@@ -63,42 +65,66 @@ def audit_table_name(check_name: str) -> str:
 
 
 # -- fact batches -----------------------------------------------------------------
-def fact_batch(stg_messages: DataFrame, stg_conversations: DataFrame, dim_models: DataFrame,
-               raw_message_reviews: DataFrame, cutoff: dt.datetime | None) -> DataFrame:
-    """Fact rows of staged messages already restricted to the late-data window.
+class FactInputs:
+    """What the fact is built from, over raw tables as synced so far and a stored price history.
 
-    Reviews are first semi-joined to the batch's message ids, so only reviews
-    of rebuilt messages are ranked.
+    ``raw`` maps table names to DataFrames; the history is as ``apply_model_syncs`` returns it, with its
+    size checked. Each model is planned on first use only, so that a
+    daily run plans just its late-data window.
     """
-    msgs = stg_messages
-    reviews = raw_message_reviews
-    if cutoff is not None:
-        ids = msgs.select(F.col("id").alias("message_id"))
-        reviews = reviews.join(ids, "message_id", "left_semi")
-    return marts.fct_messages(msgs, stg_conversations, dim_models, staging.stg_message_reviews(reviews))
+
+    def __init__(self, raw, history: DataFrame):
+        self.raw = raw
+        self.history = history
+
+    @cached_property
+    def stg_messages(self) -> DataFrame:
+        return staging.stg_messages(land_keyed_for_staging(self.raw["raw_messages"]))
+
+    @cached_property
+    def stg_conversations(self) -> DataFrame:
+        return staging.stg_conversations(land_keyed(self.raw["raw_conversations"]))
+
+    @cached_property
+    def stg_message_reviews(self) -> DataFrame:
+        return staging.stg_message_reviews(self.raw["raw_message_reviews"])
+
+    @cached_property
+    def dim_models(self) -> DataFrame:
+        return marts.dim_models(self.history)
+
+    @property
+    def fact(self) -> DataFrame:
+        """The fact over every staged message."""
+        return self.fact_since(None)
+
+    def fact_since(self, cutoff: dt.datetime | None) -> DataFrame:
+        """The fact over staged messages at or after a cutoff; older messages aren't deduplicated or joined."""
+        messages = self.stg_messages if cutoff is None else staging.stg_messages(
+            land_keyed_since(digest_texts(self.raw["raw_messages"]), cutoff, digested=True))
+        return marts.fct_messages(messages, self.stg_conversations, self.dim_models, self.stg_message_reviews,
+                                  sized=True)
 
 
 def merge_fact(store: TableStore, batch: DataFrame, name: str = FACT, extra: dict | None = None) -> dict:
-    """Materialize a batch, check its keys, and merge it into the stored fact.
+    """Check a batch's keys and merge it into the stored fact.
 
-    The batch is written once to the store, so validating, finding touched
-    partitions and merging all read the materialized rows instead of
-    recomputing the joins.
+    The batch is kept while it is checked, matched with stored rows and written, so its joins run once.
     """
-    staged_name = f"{name}__batch"
-    store.overwrite(staged_name, batch)
-    b = store.read(staged_name)
-    profile = batch_profile(b, "message_id", FACT_PART, top="created_at")
-    if profile["null_keys"] or profile["distinct_keys"] != profile["rows"]:
-        assert_unique_keys(b, "message_id", "fact batch")
-    old_top = stored_high_water(store, name)
-    merge_upsert(store, name, b, "message_id", FACT_PART, validate=False, profile=profile)
-    batch_top = profile["top"]
-    if batch_top is not None and (old_top is None or batch_top >= old_top):
-        # Old rows outside the batch are no newer than the old high-water mark.
-        top = batch_top
-    else:
+    batch = batch.persist()
+    try:
+        target = store.read(name) if store.exists(name) else None
+        profile = batch_profile(batch, "message_id", FACT_PART, top="created_at", target=target)
+        if profile["null_keys"] or profile["distinct_keys"] != profile["rows"]:
+            assert_unique_keys(batch, "message_id", "fact batch")
+        old_top = stored_high_water(store, name)
+        merge_upsert(store, name, batch, "message_id", FACT_PART, validate=False, profile=profile)
+    finally:
+        batch.unpersist()
+    top = profile["top"]
+    if top is None or (old_top is not None and top < old_top):
         top = fact_high_water(store, name)
+    # Otherwise old rows outside the batch are no newer than the old high-water mark.
     return store.set_properties(name, dict(extra or {}, max_created_at=_iso(top)))
 
 
@@ -134,47 +160,10 @@ def full_refresh_fact(store: TableStore, models, name: str = FACT, extra: dict |
     return store.set_properties(name, dict(extra or {}, max_created_at=_iso(fact_high_water(store, name))))
 
 
-def models_over(raw: RawTables, history: DataFrame) -> SimpleNamespace:
-    """The fact's inputs computed from raw tables: landing, staging and the price dimension."""
-    landed_msgs = land_keyed_for_staging(raw["raw_messages"])
-    landed_conv = land_keyed(raw["raw_conversations"])
-    ns = SimpleNamespace()
-    ns.stg_messages = staging.stg_messages(landed_msgs)
-    ns.stg_conversations = staging.stg_conversations(landed_conv)
-    ns.raw_message_reviews = raw["raw_message_reviews"]
-    ns.stg_message_reviews = staging.stg_message_reviews(ns.raw_message_reviews)
-    ns.dim_models = marts.dim_models(history)
-    ns.fact = marts.fct_messages(ns.stg_messages, ns.stg_conversations, ns.dim_models, ns.stg_message_reviews)
-    ns.messages_since = lambda cutoff: ns.stg_messages.filter(since(F.col("created_at"), cutoff))
-    return ns
-
-
-def models_from_store(store: TableStore, history: DataFrame, messages: str, conversations: str,
-                      reviews: str) -> SimpleNamespace:
-    """The fact's inputs read from landed tables in a store.
-
-    Staged messages of a late-data window are read from the landed
-    partitions that can hold them (event day at or after the cutoff's day,
-    or no event time), so an incremental run scans only recent partitions.
-    """
-    from chatcost.sources.ingest import LAND_PART
-    landed = store.read(messages)
-    ns = SimpleNamespace()
-    ns.stg_messages = staging.stg_messages(landed.drop(LAND_PART))
-    ns.stg_conversations = staging.stg_conversations(store.read(conversations).drop(LAND_PART))
-    ns.raw_message_reviews = store.read(reviews)
-    ns.stg_message_reviews = staging.stg_message_reviews(ns.raw_message_reviews)
-    ns.dim_models = marts.dim_models(history)
-    ns.fact = marts.fct_messages(ns.stg_messages, ns.stg_conversations, ns.dim_models, ns.stg_message_reviews)
-
-    def messages_since(cutoff):
-        if cutoff is None:
-            return ns.stg_messages
-        key = cutoff.year * 10000 + cutoff.month * 100 + cutoff.day
-        recent = landed.filter((F.col(LAND_PART) >= F.lit(key)) | F.col(LAND_PART).isNull()).drop(LAND_PART)
-        return staging.stg_messages(recent).filter(since(F.col("created_at"), cutoff))
-    ns.messages_since = messages_since
-    return ns
+def store_fact(store: TableStore, fact: DataFrame, name: str = FACT) -> dict:
+    """Take an existing message fact as the stored one, for incremental runs to go on from."""
+    store.overwrite(name, fact, partition_by=FACT_PART)
+    return store.set_properties(name, {"max_created_at": _iso(high_water_mark(store.read(name), "created_at"))})
 
 
 def incremental_fact_run(store: TableStore, models, name: str = FACT, days: int = C.LOOKBACK_DAYS,
@@ -185,83 +174,40 @@ def incremental_fact_run(store: TableStore, models, name: str = FACT, days: int
     or missing target is a first run that loads everything.
     """
     cutoff = stored_cutoff(store, name, days)
-    batch = fact_batch(models.messages_since(cutoff), models.stg_conversations, models.dim_models,
-                       models.raw_message_reviews, cutoff)
-    return merge_fact(store, batch, name, extra)
-
-
-def daily_fact_step(store: TableStore, models, day: dt.date, batch_id: str | None = None) -> dict:
-    """The fact part of a daily run: a full load the first time, incremental afterwards."""
-    from chatcost.sources.ingest import batch_property
-    done = {"last_day": day.isoformat()} | (batch_property(batch_id) if batch_id else {})
-    if not store.exists(FACT):
-        return full_refresh_fact(store, models, extra=done)
-    return incremental_fact_run(store, models, extra=done)
+    return merge_fact(store, models.fact_since(cutoff), name, extra)
 
 
 # -- daily runs ----------------------------------------------------------------------
-LANDED_MESSAGES = "landed/raw_messages"
-LANDED_CONVERSATIONS = "landed/raw_conversations"
-LANDED_REVIEWS = "landed/raw_message_reviews"
-
-
-def sync_step(store: TableStore, rows: dict[str, DataFrame], day: dt.date, batch_id: str) -> None:
-    """The daily run after one sync: land its rows, update the price history, then the fact.
+def sync_step(store: TableStore, raw, batch_id: str) -> None:
+    """The daily run after one sync: extend the price history, then load the fact.
 
-    ``rows`` holds the sync's rows of raw_conversations, raw_messages,
-    raw_message_reviews and raw_models. Messages and conversations are
-    appended and deduplicated into landed tables, review rows are appended,
-    model syncs extend the stored history, and the fact is loaded from the
-    landed tables: in full the first time, incrementally afterwards. Every
-    write is skipped when ``batch_id`` was already applied to that table, so
-    re-running a step after a failure resumes where it stopped.
+    ``raw`` maps table names to every row synced up to and including this sync. The fact is
+    loaded in full the first time, incrementally afterwards. A step whose ``batch_id`` the fact
+    has applied is skipped, and the history skips syncs that it holds, so a step that runs
+    again after a failure changes nothing twice.
     """
-    from concurrent.futures import ThreadPoolExecutor
-
-    from chatcost.sources.ingest import already_applied, ingest_append, ingest_append_dedup
     if already_applied(store, FACT, batch_id):
         return
-    # The four loads are independent; their Spark jobs run concurrently.
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        loads = [
-            pool.submit(ingest_append_dedup, store, LANDED_CONVERSATIONS, rows["raw_conversations"], batch_id),
-            pool.submit(ingest_append_dedup, store, LANDED_MESSAGES, rows["raw_messages"], batch_id),
-            pool.submit(ingest_append, store, LANDED_REVIEWS, rows["raw_message_reviews"], batch_id),
-            pool.submit(apply_model_syncs, store, HISTORY, rows["raw_models"]),
-        ]
-        history = [f.result() for f in loads][-1]
-    models = models_from_store(store, history, LANDED_MESSAGES, LANDED_CONVERSATIONS, LANDED_REVIEWS)
-    daily_fact_step(store, models, day, batch_id)
-
-
-SYNC_TABLES = ["raw_models", "raw_conversations", "raw_messages", "raw_message_reviews"]
-
-
-def day_rows(raw: RawTables, day: dt.date, first: dt.date) -> dict[str, DataFrame]:
-    """Rows of each synced table extracted on ``day`` (everything earlier on the first day)."""
-    end = F.lit(dt.datetime.combine(day + dt.timedelta(days=1), dt.time())).cast("timestamp_ntz")
-    start = F.lit(dt.datetime.combine(day, dt.time())).cast("timestamp_ntz")
-    out = {}
-    for t in SYNC_TABLES:
-        df = raw[t].filter(F.col("_extracted_at") < end)
-        if day > first:
-            df = df.filter(F.col("_extracted_at") >= start)
-        out[t] = df
-    return out
+    history = apply_model_syncs(store, HISTORY, raw["raw_models"])
+    models, done = FactInputs(raw, history), batch_property(batch_id)
+    if store.exists(FACT):
+        incremental_fact_run(store, models, extra=done)
+    else:
+        full_refresh_fact(store, models, extra=done)
 
 
 def replay_daily(spark: SparkSession, store: TableStore, folder: str, first: dt.date, last: dt.date) -> DataFrame:
     """Run the daily job for each day from first to last, resuming after the last stored day.
 
-    Each day reads only that day's synced rows; everything earlier is in the
-    stored landed tables, history and fact.
+    Each day sees the rows synced until its end, and goes on from the stored history and fact.
     """
-    raw = RawTables(spark, folder)
-    done = store.properties(FACT).get("last_day") if store.exists(FACT) else None
+    done = store.properties(FACT).get("last_batch") if store.exists(FACT) else None
     day = first if done is None else dt.date.fromisoformat(done) + dt.timedelta(days=1)
     while day <= last:
-        sync_step(store, day_rows(raw, day, first), day, day.isoformat())
-        day += dt.timedelta(days=1)
+        following = day + dt.timedelta(days=1)
+        synced = RawTables(spark, folder, before=dt.datetime.combine(following, dt.time()))
+        sync_step(store, synced, day.isoformat())
+        day = following
     return store.read(FACT)
 
 
@@ -280,7 +226,7 @@ def full_build(spark: SparkSession, store: TableStore, folder: str, as_of: dt.da
     staged = {
         "stg_users": staging.stg_users(raw["raw_user_subscriptions"]),
         "stg_plans": staging.stg_plans(raw["raw_plans"]),
-        "stg_models": staging.stg_models(_newest(raw["raw_models"])),
+        "stg_models": staging.stg_models(newest_sync(raw["raw_models"])),
         "stg_conversations": staging.stg_conversations(land_keyed(raw["raw_conversations"])),
         "stg_messages": staging.stg_messages(land_keyed_for_staging(raw["raw_messages"])),
         "stg_app_reviews": staging.stg_app_reviews(raw["raw_app_reviews"]),
@@ -319,11 +265,6 @@ def full_build(spark: SparkSession, store: TableStore, folder: str, as_of: dt.da
     return {"fact": built.fact, "report": report, "stored": stored, "gate": gate, "freshness": fresh}
 
 
-def _newest(df: DataFrame) -> DataFrame:
-    from chatcost.sources.ingest import newest_sync
-    return newest_sync(df)
-
-
 def store_check_failures(spark: SparkSession, store: TableStore, checks, report_rows) -> DataFrame:
     """Write each failing check's rows to its own audit table; empty the tables of passing checks."""
     failures = {r["check_name"]: r["failures"] for r in report_rows}

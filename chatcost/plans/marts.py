@@ -47,7 +47,7 @@ UNKNOWN_CONVERSATION_SK = _md5(C.UNKNOWN_CONVERSATION)
 
 
 def fct_messages(stg_messages: DataFrame, stg_conversations: DataFrame, dim_models_df: DataFrame,
-                 stg_message_reviews: DataFrame) -> DataFrame:
+                 stg_message_reviews: DataFrame, sized: bool = False) -> DataFrame:
     """One row per staged message: user, price version in force, exact costs, review.
 
     Join order is chosen for the shuffles: messages arrive hash-partitioned by
@@ -55,7 +55,7 @@ def fct_messages(stg_messages: DataFrame, stg_conversations: DataFrame, dim_mode
     reuses that partitioning; the conversation join shuffles once on
     conversation_sk, where adaptive execution splits a hot conversation; the
     price history is small and broadcast after a size check, and matched by
-    model id with a residual interval filter.
+    model id with a residual interval filter. With ``sized`` the caller has checked its size.
     """
     reviews = stg_message_reviews.select(
         F.col("message_id").alias("__review_message_id"),
@@ -64,10 +64,10 @@ def fct_messages(stg_messages: DataFrame, stg_conversations: DataFrame, dim_mode
     x = stg_messages.join(reviews, F.col("id") == F.col("__review_message_id"), "left")
     conv = stg_conversations.select(F.col("conversation_sk").alias("__conv_sk"), "user_sk")
     x = x.join(conv, F.col("conversation_sk") == F.col("__conv_sk"), "left")
-    return priced_messages(x, dim_models_df).select(*S.FCT_MESSAGES.fieldNames())
+    return priced_messages(x, dim_models_df, sized).select(*S.FCT_MESSAGES.fieldNames())
 
 
-def priced_messages(x: DataFrame, dim_models_df: DataFrame) -> DataFrame:
+def priced_messages(x: DataFrame, dim_models_df: DataFrame, sized: bool = False) -> DataFrame:
     """Staged messages with the price version in force and exact costs; other columns of the fact pass through if there.
 
     Reports that read neither users nor reviews start here and save the fact's two large joins.
@@ -79,7 +79,7 @@ def priced_messages(x: DataFrame, dim_models_df: DataFrame) -> DataFrame:
         F.col("completion_price_per_1k").alias("__v_completion_price"),
         F.col("valid_from").alias("__v_from"), F.col("valid_to").alias("__v_to"))
     x = point_in_time_join(x, versions, "model_id", "__v_model_id", "created_at",
-                           valid_from="__v_from", valid_to="__v_to")
+                           valid_from="__v_from", valid_to="__v_to", broadcast=not sized)
     matched = F.col("__v_model_sk").isNotNull()
     prompt_cost = token_cost("prompt_tokens", "__v_prompt_price")
     completion_cost = token_cost("completion_tokens", "__v_completion_price")

@@ -492,3 +492,51 @@ def landed_partition_audit(tables: dict[str, DataFrame]) -> DataFrame:
         F.sum(F.when((F.col("kept") == 1) & F.col("id").isNull(), 1).otherwise(0)).cast("long")
         .alias("landed_without_id"),
         F.max("ext").alias("newest_sync"))
+
+
+# -- learners ----------------------------------------------------------------------
+def study_sessions(fact: DataFrame) -> DataFrame:
+    """Each user's sessions: messages at most 30 minutes apart, whatever their conversation.
+
+    Messages are first joined up within a user's day, so a user who holds a large share of all
+    messages is spread over as many tasks as there are days. What is left per day, one row
+    per stretch and conversation, is then joined up across midnight.
+    """
+    x, gap = fact.where(_real_user()), F.expr("interval 30 minutes")
+    in_day = Window.partitionBy("user_sk", "date_key").orderBy("created_at")
+    breaks = F.col("created_at") > F.lag("created_at").over(in_day) + gap
+    x = x.withColumn("breaks", F.coalesce(breaks.cast("int"), F.lit(0)))
+    stretches = (x.withColumn("stretch", F.sum("breaks").over(in_day))
+                 .groupBy("user_sk", "date_key", "stretch", "conversation_sk")
+                 .agg(F.min("created_at").alias("started"), F.max("created_at").alias("ended"),
+                      F.count(F.lit(1)).alias("messages"), _count_true("is_error").alias("error_messages"),
+                      F.sum("total_tokens").alias("total_tokens"), F.sum("total_cost").alias("total_cost")))
+    by_user = Window.partitionBy("user_sk").orderBy("started", "ended", "conversation_sk")
+    earlier = F.max("ended").over(by_user.rowsBetween(Window.unboundedPreceding, -1))
+    stretches = stretches.withColumn("opens", F.coalesce((F.col("started") > earlier + gap).cast("int"), F.lit(0)))
+    return (stretches.withColumn("session", F.sum("opens").over(by_user))
+            .groupBy("user_sk", "session")
+            .agg(F.min("started").alias("session_started_at"), F.max("ended").alias("session_ended_at"),
+                 F.sum("messages").cast("bigint").alias("messages"),
+                 F.countDistinct("conversation_sk").alias("conversations"),
+                 F.sum("error_messages").cast("bigint").alias("error_messages"),
+                 F.sum("total_tokens").cast("bigint").alias("total_tokens"),
+                 F.sum("total_cost").cast(SUM_COST).alias("total_cost"))
+            .drop("session"))
+
+
+def retention_cohorts(fact: DataFrame) -> DataFrame:
+    """Per month of first message and month since: how many of those users wrote again.
+
+    Each user is reduced to the set of their active months, in one shuffle.
+    """
+    users = (fact.where(_real_user()).groupBy("user_sk")
+             .agg(F.collect_set(month_start("created_at")).alias("months"))
+             .select(F.array_min("months").alias("cohort_month_start_date"), F.explode("months").alias("month")))
+    since_first = F.months_between("month", "cohort_month_start_date").cast("int")
+    active = (users.groupBy("cohort_month_start_date", since_first.alias("months_since_first"))
+              .agg(F.count(F.lit(1)).alias("active_users")))
+    # Every user of a cohort is active in its first month.
+    everyone = F.max("active_users").over(Window.partitionBy("cohort_month_start_date"))
+    return active.select("cohort_month_start_date", "months_since_first", everyone.alias("cohort_users"), "active_users",
+                         (F.col("active_users") / everyone).alias("retention_rate"))

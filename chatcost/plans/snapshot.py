@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chatcost import constants as C
 from chatcost import schemas as S
 from chatcost.operators.history import SYNC_COL, scd2_apply, sync_times
+from chatcost.operators.joins import BROADCAST_ROW_LIMIT
 from chatcost.plans.staging import model_sentinel_values, stage_model_rows
 from chatcost.sources.store import TableStore
 
@@ -31,11 +33,27 @@ def model_price_history(raw_models: DataFrame) -> DataFrame:
     return scd2_apply(None, staged, syncs=sync_times(staged))
 
 
-def _changes(history: DataFrame, staged: DataFrame) -> bool:
-    """Whether one sync opens or closes any version: a new, missing or newer key against the open versions."""
-    now = staged.select("id", F.col("updated_at").alias("new"), F.lit(True).alias("synced"))
-    open_ = history.where("valid_to is null").select("id", F.col("updated_at").alias("old"), F.lit(True).alias("open"))
-    return not now.join(open_, "id", "full_outer").where("synced is null or open is null or new > old").isEmpty()
+def _unchanged_sync(history: DataFrame, new: DataFrame):
+    """The time of the new rows' sync if they are one valid sync that opens and closes no version, else None.
+
+    One small aggregate, with one row per model before it. A missing, repeated or new id, or a
+    newer update time, leaves the case to the general rules.
+    """
+    none = F.lit(None).cast("timestamp_ntz")
+    synced = stage_model_rows(new).select("id", "_extracted_at", F.col("updated_at").alias("new"), none.alias("old"))
+    open_ = history.where(F.col("valid_to").isNull() & (F.col("id") != C.UNKNOWN_MODEL)).select(
+        "id", none.alias("_extracted_at"), none.alias("new"), F.col("updated_at").alias("old"))
+    models = synced.union(open_).groupBy("id").agg(
+        F.count("_extracted_at").alias("n"), F.min("_extracted_at").alias("first"), F.max("_extracted_at").alias("last"),
+        (F.max("new") <= F.max("old")).alias("same"))
+    r = models.agg(F.min("first"), F.max("last"), F.min(F.coalesce("same", F.lit(False)) & (F.col("n") == 1))).first()
+    return r[0] if r[2] and r[0] == r[1] else None
+
+
+def stored_history(store: TableStore, name: str) -> DataFrame:
+    """The stored history, marked for broadcast if the row count noted with it is within the limit."""
+    history, rows = store.read(name), store.properties(name).get("rows")
+    return F.broadcast(history) if rows is not None and rows <= BROADCAST_ROW_LIMIT else history
 
 
 def apply_model_syncs(store: TableStore, name: str, raw_models: DataFrame) -> DataFrame:
@@ -45,22 +63,21 @@ def apply_model_syncs(store: TableStore, name: str, raw_models: DataFrame) -> Da
     skipped, so a rerun with the same input changes nothing. A sync with a
     NULL or repeated id is rejected before anything is written.
     """
-    props = store.properties(name) if store.exists(name) else {}
-    through = props.get("applied_through")
+    stored = store.exists(name)
+    through = store.properties(name).get("applied_through") if stored else None
     new = raw_models
     if through is not None:
         new = raw_models.filter(F.col("_extracted_at") > F.lit(through).cast("timestamp_ntz"))
+        same = _unchanged_sync(store.read(name), new)
+        if same is not None:
+            store.set_properties(name, {"applied_through": same.isoformat(sep=" ")})
+            return stored_history(store, name)
     staged = staged_syncs(new)
     syncs = sync_times(staged)
-    if not syncs:
-        if not store.exists(name):
-            store.write_empty(name, S.MODEL_HISTORY, {"applied_through": None})
-        return store.read(name)
-    history = store.read(name) if store.exists(name) else None
-    applied = {"applied_through": syncs[-1].isoformat(sep=" ")}
-    if history is not None and len(syncs) == 1 and not _changes(history, staged):
-        store.set_properties(name, applied)
-        return history
-    result = scd2_apply(history, staged, syncs=syncs).select(*S.MODEL_HISTORY.fieldNames())
-    store.overwrite(name, result, properties=applied)
-    return store.read(name)
+    if syncs:
+        result = scd2_apply(store.read(name) if stored else None, staged, syncs=syncs)
+        store.overwrite(name, result.select(*S.MODEL_HISTORY.fieldNames()))
+        store.set_properties(name, {"applied_through": syncs[-1].isoformat(sep=" "), "rows": store.read(name).count()})
+    elif not stored:
+        store.write_empty(name, S.MODEL_HISTORY, {"applied_through": None, "rows": 0})
+    return stored_history(store, name)

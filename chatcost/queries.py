@@ -225,6 +225,16 @@ def daily_cost_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return reports.daily_cost_forecast(_wh(spark, folder).priced_messages)
 
 
+def study_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each learner's study sessions across conversations: when, how much and at what cost."""
+    return reports.study_sessions(_wh(spark, folder).fact)
+
+
+def retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly retention of learners by the month of their first message."""
+    return reports.retention_cohorts(_wh(spark, folder).fact)
+
+
 def approx_daily_active_users(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated daily active users."""
     return reports.approx_daily_active_users(_wh(spark, folder).fact)
@@ -425,7 +435,7 @@ def prepare_incremental_target(spark: SparkSession, store, folder: str) -> None:
     b = _build()
     raw = RawTables(spark, folder, before=INCREMENTAL_TARGET_BEFORE)
     history = b.apply_model_syncs(store, b.HISTORY, raw["raw_models"])
-    b.full_refresh_fact(store, b.models_over(raw, history))
+    b.full_refresh_fact(store, b.FactInputs(raw, history))
 
 
 def run_incremental(spark: SparkSession, store, folder: str) -> DataFrame:
@@ -434,7 +444,7 @@ def run_incremental(spark: SparkSession, store, folder: str) -> DataFrame:
     b = _build()
     raw = RawTables(spark, folder)
     history = b.apply_model_syncs(store, b.HISTORY, raw["raw_models"])
-    b.incremental_fact_run(store, b.models_over(raw, history))
+    b.incremental_fact_run(store, b.FactInputs(raw, history))
     return store.read(b.FACT)
 
 
@@ -445,22 +455,17 @@ def fct_messages_incremental(spark: SparkSession, folder: str) -> DataFrame:
     return run_incremental(spark, store, folder)
 
 
-def _replay_store(spark: SparkSession, folder: str):
-    """The replay's store: shared by every run over the same raw tables, so a run resumes."""
-    from chatcost.session import raw_path, shared_work_dir
-    from chatcost.sources.store import TableStore
-    inputs = [raw_path(folder, t) for t in ("raw_models", "raw_conversations", "raw_messages",
-                                            "raw_message_reviews")]
-    return TableStore(spark, shared_work_dir(spark, "daily_replay", inputs))
+def fct_messages_incremental_since(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact after one incremental run over the fact that an earlier nightly build stored."""
+    from chatcost.session import raw_path
+    store = _store(spark, "fct_messages_incremental_since")
+    _build().store_fact(store, spark.read.parquet(raw_path(folder, "stored_fct_messages")))
+    return run_incremental(spark, store, folder)
 
 
 def fct_messages_daily_replay(spark: SparkSession, folder: str) -> DataFrame:
-    """The fact after replaying the daily schedule over the whole span.
-
-    The replay resumes after the last day it stored, so running it again over
-    the same tables only reads the stored fact.
-    """
-    return _build().replay_daily(spark, _replay_store(spark, folder), folder, SPAN_FIRST, SPAN_LAST)
+    """The fact after replaying the daily schedule over the whole span, from an empty store."""
+    return _build().replay_daily(spark, _store(spark, "daily_replay"), folder, SPAN_FIRST, SPAN_LAST)
 
 
 def lookback_miss_audit(spark: SparkSession, folder: str) -> DataFrame:

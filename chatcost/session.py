@@ -32,6 +32,8 @@ ENGINE_CONF = {
     # Stored tables are read as explicit lists of partition folders; list them
     # on the driver up to this many paths instead of launching a listing job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
+    # Don't look up the caller's line for every column expression: it slows down the planning of small daily jobs.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -92,34 +94,6 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/chatcost/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def shared_work_dir(spark: SparkSession, label: str, inputs: list[str]) -> str:
-    """A work folder that is the same for the same job over the same input files.
-
-    Jobs that resume from their stored state (the daily replay, the fact
-    stream) use it, so a second run over unchanged input continues from the
-    first instead of starting over. The name hashes the job, the input files'
-    paths, sizes and times, and the library's own source, so a change to any
-    of them gets a folder of its own.
-    """
-    import hashlib
-
-    spark_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    h = hashlib.md5(label.encode("utf-8"))
-    for path in inputs:
-        p = spark_path(path)
-        fs = p.getFileSystem(conf)
-        for st in fs.listStatus(p):
-            h.update(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}".encode("utf-8"))
-    here = os.path.dirname(os.path.abspath(__file__))
-    for root, _, files in sorted(os.walk(here)):
-        for f in sorted(files):
-            if f.endswith((".py", ".sql")):
-                with open(os.path.join(root, f), "rb") as fh:
-                    h.update(fh.read())
-    return f"{checkpoint_root(spark)}/chatcost/{label}-{h.hexdigest()[:16]}"
-
-
 def raw_path(folder: str, table: str) -> str:
     """Path of one raw table inside a folder of Parquet tables."""
     return os.path.join(folder, f"{table}.parquet")

@@ -65,6 +65,23 @@ def land_keyed_for_staging(rows: DataFrame, key: str = "id", created_at: str = "
     return land_keyed(digest_texts(rows), key, created_at, digested=True)
 
 
+def land_keyed_since(rows: DataFrame, cutoff: dt.datetime, key: str = "id", created_at: str = "created_at",
+                     extracted_at: str = "_extracted_at", digested: bool = False) -> DataFrame:
+    """The part of :func:`land_keyed` whose event time (sync time, where it has none) is at or after a cutoff.
+
+    Only copies from the window are ranked. A copy without an event time loses to any dated
+    copy, so ids whose newest copy in the window is undated are looked up among older ones;
+    that reads just ids and times.
+    """
+    bound = F.lit(cutoff).cast("timestamp_ntz")
+    undated = F.col(created_at).isNull() & (F.col(extracted_at) >= bound)
+    newest = land_keyed(rows.filter((F.col(created_at) >= bound) | undated), key, created_at, digested)
+    doubtful = rows.filter(undated).select(key)
+    older = rows.filter(F.col(created_at) < bound).select(key).join(doubtful, key, "left_semi")
+    older = older.withColumnRenamed(key, "__older_key")
+    return newest.join(older, (newest[key] == older["__older_key"]) & newest[created_at].isNull(), "left_anti")
+
+
 def land_append_dedup(rows: DataFrame, key: str = "id", created_at: str = "created_at") -> DataFrame:
     """Newest row per non-NULL key; rows with a NULL key are all kept unchanged."""
     return land_keyed(rows, key, created_at).unionByName(rows.filter(F.col(key).isNull()))

@@ -9,7 +9,6 @@ checkpoint records which files have been read.
 
 from __future__ import annotations
 
-import datetime as dt
 import json
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,10 +18,11 @@ from pyspark.sql import types as T
 from chatcost.plans import build as B
 from chatcost.plans import reports
 from chatcost.schemas import RAW
-from chatcost.sources.ingest import already_applied, ingest_append_dedup, read_landed
+from chatcost.sources.ingest import ingest_append, ingest_append_dedup, read_landed
 from chatcost.sources.store import TableStore
 
-LANDED_MESSAGES = B.LANDED_MESSAGES
+LANDED_MESSAGES = "landed/raw_messages"
+SYNCED = "landed/syncs"
 USAGE = "usage_daily_by_model"
 SYNC_DAY = "_sync_day"
 # Tables of a sync, in the order a daily run applies them.
@@ -104,22 +104,15 @@ def fact_step_for_batch(spark: SparkSession, store: TableStore, batch: DataFrame
                         keep_usage: bool = False) -> None:
     """The daily run for one micro-batch (one sync day of the feed).
 
-    The step skips what it has already applied under the batch id ``bid``,
-    so re-running a batch after a failure continues where it stopped.
+    The batch's rows are appended to the stored syncs, from which the fact is then loaded. Both
+    writes are skipped if they hold the batch id ``bid`` already, so re-running a batch after
+    a failure continues where it stopped.
     """
-    if already_applied(store, B.FACT, bid):
-        if keep_usage:
-            refresh_usage(store)
-        return
-    batch = batch.persist()
-    try:
-        days = [r[0] for r in batch.select(SYNC_DAY).distinct().collect() if r[0] is not None]
-        rows = {t: _rows_of(batch, t) for t in SYNC_TABLES}
-        B.sync_step(store, rows, max(days) if days else dt.date.min, bid)
-        if keep_usage:
-            refresh_usage(store)
-    finally:
-        batch.unpersist()
+    ingest_append(store, SYNCED, batch, bid)
+    synced = store.read(SYNCED)
+    B.sync_step(store, {t: _rows_of(synced, t) for t in SYNC_TABLES}, bid)
+    if keep_usage:
+        refresh_usage(store)
 
 
 def refresh_usage(store: TableStore) -> None:

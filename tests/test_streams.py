@@ -55,14 +55,13 @@ def test_fact_stream_restarts_and_equals_replay(spark, week, tmp_path, monkeypat
     real = B.sync_step
     calls = {"n": 0}
 
-    def failing(store_, rows, day, batch_id):
+    def failing(store_, raw, batch_id):
         calls["n"] += 1
         if calls["n"] == 3:
-            # land this sync's rows, then fail before the fact is merged
-            from chatcost.sources.ingest import ingest_append_dedup
-            ingest_append_dedup(store_, B.LANDED_MESSAGES, rows["raw_messages"], batch_id)
+            # the sync's rows are stored; extend the price history, then fail before the fact is merged
+            B.apply_model_syncs(store_, B.HISTORY, raw["raw_models"])
             raise RuntimeError("simulated executor loss")
-        return real(store_, rows, day, batch_id)
+        return real(store_, raw, batch_id)
 
     monkeypatch.setattr(B, "sync_step", failing)
     with pytest.raises(Exception):
