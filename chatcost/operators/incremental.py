@@ -84,6 +84,26 @@ def batch_profile(batch: DataFrame, key: str, partition_by: str, top: str | None
             "matched": target is not None}
 
 
+def in_partitions(partition_by: str, values: list) -> Column:
+    """Whether a row lies in one of the partitions, NULL among them; literal values, so Spark reads no others."""
+    known = [v for v in values if v is not None]
+    cond = F.col(partition_by).isin(known) if known else F.lit(False)
+    return cond | F.col(partition_by).isNull() if len(known) < len(values) else cond
+
+
+def erase_rows(store: TableStore, name: str, keys: DataFrame, column: str, partition_by: str) -> None:
+    """Delete the rows of a stored table whose ``column`` is among the keys (one column); NULL matches none.
+
+    Only partitions that hold such rows are rewritten.
+    """
+    keys = keys.toDF("__erased_key")
+    table, matches = store.read(name), F.col(column) == F.col("__erased_key")
+    touched = [r[0] for r in table.join(keys, matches, "left_semi").select(partition_by).distinct().collect()]
+    if touched:
+        rest = table.filter(in_partitions(partition_by, touched)).join(keys, matches, "left_anti")
+        store.replace_partitions(name, rest, touched)
+
+
 def merge_upsert(store: TableStore, name: str, batch: DataFrame, key: str, partition_by: str,
                  resolve: Callable[[DataFrame], DataFrame] | None = None,
                  properties: dict | None = None, validate: bool = True,
@@ -135,11 +155,7 @@ def merge_upsert(store: TableStore, name: str, batch: DataFrame, key: str, parti
         props = dict(m["properties"], **(properties or {}))
         return store.overwrite(name, content, partition_by=partition_by, properties=props)
 
-    values = [v for v in touched if v is not None]
-    cond = F.col(partition_by).isin(values) if values else F.lit(False)
-    if any(v is None for v in touched):
-        cond = cond | F.col(partition_by).isNull()
-    in_touched = target.filter(cond)
+    in_touched = target.filter(in_partitions(partition_by, touched))
     rest = in_touched.join(keys, key, "left_anti")
     content = _combine(in_touched, batch, keys, key, resolve, rest)
     if appended is not None:

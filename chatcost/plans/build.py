@@ -212,9 +212,15 @@ def replay_daily(spark: SparkSession, store: TableStore, folder: str, first: dt.
 
 
 # -- full build ---------------------------------------------------------------------
-def full_build(spark: SparkSession, store: TableStore, folder: str, as_of: dt.datetime) -> dict:
-    """The nightly build. Returns the built tables, the report and the gate decision."""
-    raw = RawTables(spark, folder)
+def full_build(spark: SparkSession, store: TableStore, folder: str, as_of: dt.datetime,
+               synced_before: dt.datetime | None = None) -> dict:
+    """The nightly build. Returns the built tables, the report and the gate decision.
+
+    ``synced_before`` builds from the rows synced until then, as that night's build saw them. Each mart
+    notes the night before ``as_of`` as its build date.
+    """
+    raw = RawTables(spark, folder, before=synced_before)
+    built_on = {"build_date": (as_of - dt.timedelta(microseconds=1)).date().isoformat()}
 
     fresh = source_freshness({t: raw[t] for t in C.FRESHNESS_LIMITS}, C.FRESHNESS_LIMITS, as_of)
     store.overwrite("checks/source_freshness", fresh)
@@ -243,11 +249,11 @@ def full_build(spark: SparkSession, store: TableStore, folder: str, as_of: dt.da
     for name, df in {"dim_models": marts.dim_models(history),
                      "dim_users": marts.dim_users(built.stg_users, built.stg_plans, built.stg_app_reviews),
                      "dim_date": marts.dim_date(spark)}.items():
-        store.overwrite(f"build/{name}", df)
+        store.overwrite(f"build/{name}", df, properties=built_on)
         setattr(built, name, store.read(f"build/{name}"))
     fact = marts.fct_messages(built.stg_messages, built.stg_conversations, built.dim_models,
                               built.stg_message_reviews)
-    store.overwrite(f"build/{FACT}", fact, partition_by=FACT_PART)
+    store.overwrite(f"build/{FACT}", fact, partition_by=FACT_PART, properties=built_on)
     built.fact = store.read(f"build/{FACT}")
     built.fct_messages = built.fact
 
@@ -302,3 +308,14 @@ def publish_if_valid(spark: SparkSession, store: TableStore, checks, report_rows
             store.publish(f"build/{table}" if table != FACT else f"build/{FACT}", f"published/{table}")
     return spark.createDataFrame(decisions, "table_name string, error_checks bigint, status string")
 
+
+def stored_mart_versions(spark: SparkSession, store: TableStore, marts_: list[str]) -> DataFrame:
+    """One row per mart and build date in the store: the newest version built and the one that readers see."""
+    rows = []
+    for name in marts_:
+        seen = store.properties(f"published/{name}").get("build_date")
+        built = store.properties(f"build/{name}").get("build_date")
+        for table, date in {f"published/{name}": seen, f"build/{name}": built}.items():
+            if date is not None and (table.startswith("published/") or date != seen):
+                rows.append((name, dt.date.fromisoformat(date), date == seen, store.read(table).count()))
+    return spark.createDataFrame(rows, "table_name string, build_date date, is_visible boolean, n_rows bigint")

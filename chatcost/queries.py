@@ -277,10 +277,10 @@ def landed_partition_audit(spark: SparkSession, folder: str) -> DataFrame:
                                                               "raw_message_reviews")})
 
 # -- landing -------------------------------------------------------------------
-def _land(spark: SparkSession, folder: str, table: str) -> DataFrame:
+def _land(spark: SparkSession, folder: str, table: str, store=None) -> DataFrame:
     """Land every synced row of a raw event table into a stored table, as one sync."""
     from chatcost.sources.ingest import ingest_append_dedup, read_landed
-    store = _store(spark, f"land_{table}")
+    store = store or _store(spark, f"land_{table}")
     raw = _wh(spark, folder).raw[table]
     top = raw.agg(F.max("_extracted_at")).first()[0]
     ingest_append_dedup(store, f"landed/{table}", raw, "" if top is None else top.isoformat(sep=" "))
@@ -310,6 +310,17 @@ def land_models_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return store.read("landed/raw_models")
 
 
+def erase_deleted_users(spark: SparkSession, folder: str) -> DataFrame:
+    """The landed messages after everything of deleted accounts was erased from the landed tables."""
+    from chatcost.plans import erasure
+    from chatcost.sources.ingest import read_landed
+    store = _store(spark, "erase_deleted_users")
+    for table in ("raw_conversations", "raw_messages", "raw_message_reviews"):
+        _land(spark, folder, table, store)
+    erasure.erase_deleted_users(store, _wh(spark, folder).raw["raw_users"])
+    return read_landed(store, "landed/raw_messages")
+
+
 # -- checks and audits ---------------------------------------------------------------
 def _checks():
     from chatcost.plans import checks
@@ -429,6 +440,16 @@ def store_check_failures(spark: SparkSession, folder: str) -> DataFrame:
     return _build().full_build(spark, _store(spark, "store_check_failures"), folder, AS_OF)["stored"]
 
 
+def remove_old_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Mart versions left after the span's last three nightly builds and a clean-up of the store."""
+    store = _store(spark, "remove_old_versions")
+    for nights_ago in (2, 1, 0):
+        as_of = AS_OF - dt.timedelta(days=nights_ago)
+        _build().full_build(spark, store, folder, as_of, synced_before=as_of)
+    store.remove_old_versions()
+    return _build().stored_mart_versions(spark, store, ["dim_models", "dim_users", "fct_messages"])
+
+
 def prepare_incremental_target(spark: SparkSession, store, folder: str) -> None:
     """Store the fact and price history as built from the rows synced before the target cut."""
     from chatcost.sources.raw import RawTables
