@@ -2,10 +2,8 @@
 
 A :class:`Check` describes one test of one table. ``failing_rows`` returns
 the rows an auditor stores (one per offending row, or one per offending value
-with its count). ``count_failures`` evaluates many checks in one Spark job:
-not-null checks of a table share one aggregate, unique and accepted-values
-checks share one grouped aggregate per table, and relationship checks
-pre-aggregate the child keys before the anti-join, so a hot key is one row.
+with its count). ``count_failures`` evaluates many checks in one Spark job,
+with two passes over each table at most.
 """
 
 from __future__ import annotations
@@ -13,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections import defaultdict
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,57 +91,64 @@ def failing_rows(c: Check) -> DataFrame:
 
 
 # -- fused counting --------------------------------------------------------------
-def _one(spark: SparkSession, name: str, count_col: Column, src: DataFrame) -> DataFrame:
-    return src.agg(count_col.cast("bigint").alias("failures")).select(F.lit(name).alias("check_name"), "failures")
+def _named(pairs: list[tuple[str, Column]], value: str) -> Column:
+    """One row (check_name, value) for each pair."""
+    return F.explode(F.array(*[F.struct(F.lit(n).alias("check_name"), c.alias(value)) for n, c in pairs])).alias("p")
+
+
+def _row_failures(df: DataFrame, counts: list[tuple[str, Column]]) -> DataFrame:
+    """Counts over all rows of a table, in one pass."""
+    totals = df.agg(*[c.cast("bigint").alias(f"c{i}") for i, (_, c) in enumerate(counts)])
+    return totals.select(_named([(n, F.col(f"c{i}")) for i, (n, _) in enumerate(counts)], "failures")).select("p.*")
+
+
+def _value_failures(df: DataFrame, checks: list[Check]) -> DataFrame:
+    """Failures of a table's unique, accepted-values and relationship checks, in one pass.
+
+    Equal values are counted before anything else, so a hot key is one row. The parents' keys then join on the
+    columns that the counts are already shuffled by.
+    """
+    values = [(c.name, F.when(~F.col(c.column).isin(c.values), F.col(c.column)) if c.kind == "accepted_values"
+               else F.col(c.column)) for c in checks]
+    found = df.select(_named([(n, v.cast("string")) for n, v in values], "value")).select("p.*")
+    found = found.filter(F.col("value").isNotNull()).groupBy("check_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    names = {kind: [c.name for c in checks if c.kind == kind] for kind in ("unique", "relationships")}
+    failures = F.when(F.col("check_name").isin(names["unique"]), (F.col("n") > 1).cast("bigint"))
+    related = [c for c in checks if c.kind == "relationships"]
+    if related:
+        keys = [c.parent.select(F.lit(c.name).alias("check_name"), F.col(c.parent_column).cast("string").alias("value"))
+                for c in related]
+        parents = reduce(DataFrame.unionByName, keys).distinct().withColumn("is_parent", F.lit(True))
+        found = found.join(parents, ["check_name", "value"], "left")
+        failures = failures.when(F.col("check_name").isin(names["relationships"]),
+                                 F.when(F.col("is_parent").isNull(), F.col("n")).otherwise(0))
+    return found.groupBy("check_name").agg(F.sum(failures.otherwise(1)).alias("failures"))
 
 
 def count_failures(spark: SparkSession, checks: list[Check]) -> DataFrame:
-    """(check_name, failures) for every check, planned as one job."""
-    parts: list[DataFrame] = []
-    by_table: dict[tuple, list[Check]] = defaultdict(list)
+    """(check_name, failures) for every check, planned as one job.
+
+    Each table is read once for its row-level checks and once for those that compare values.
+    """
+    tables = {id(df): df for c in checks for df in (c.df, c.other) if df is not None}
+    row_level: dict[int, list[tuple[str, Column]]] = defaultdict(list)
+    by_value: dict[int, list[Check]] = defaultdict(list)
     for c in checks:
-        by_table[(id(c.df), c.kind)].append(c)
-    for (_, kind), group in by_table.items():
-        df = group[0].df
-        if kind == "not_null":
-            aggs = [F.count(F.when(F.col(c.column).isNull(), 1)).alias(f"c{i}") for i, c in enumerate(group)]
-            stack = ", ".join(f"'{c.name}', c{i}" for i, c in enumerate(group))
-            parts.append(df.agg(*aggs).selectExpr(f"stack({len(group)}, {stack}) as (check_name, failures)")
-                         .select("check_name", F.col("failures").cast("bigint")))
-        elif kind in ("unique", "accepted_values"):
-            pairs = F.explode(F.array(*[
-                F.struct(F.lit(c.name).alias("check_name"), F.col(c.column).cast("string").alias("value"),
-                         (F.lit(True) if kind == "unique" else ~F.col(c.column).isin(c.values)).alias("counts"))
-                for c in group])).alias("p")
-            x = df.select(pairs).select("p.*").filter(F.col("value").isNotNull() & F.col("counts"))
-            per_value = x.groupBy("check_name", "value").agg(F.count(F.lit(1)).alias("n"))
-            if kind == "unique":
-                per_value = per_value.filter(F.col("n") > 1)
-            got = per_value.groupBy("check_name").agg(F.count(F.lit(1)).alias("failures"))
-            names = spark.createDataFrame([(c.name,) for c in group], "check_name string")
-            parts.append(names.join(got, "check_name", "left")
-                         .select("check_name", F.coalesce("failures", F.lit(0)).cast("bigint").alias("failures")))
-        elif kind == "relationships":
-            for c in group:
-                child = (c.df.filter(F.col(c.column).isNotNull()).groupBy(c.column)
-                         .agg(F.count(F.lit(1)).alias("__n")))
-                parent = c.parent.select(F.col(c.parent_column).alias("__parent_key")).distinct()
-                orphans = child.join(parent, F.col(c.column) == F.col("__parent_key"), "left_anti")
-                parts.append(_one(spark, c.name, F.coalesce(F.sum("__n"), F.lit(0)), orphans))
-        elif kind == "equal_rowcount":
-            for c in group:
-                parts.append(check_equal_rowcount(c.df, c.other)
-                             .select(F.lit(c.name).alias("check_name"), F.col("difference").cast("bigint").alias("failures")))
-        elif kind == "expression":
-            for c in group:
-                parts.append(_one(spark, c.name, F.count(F.lit(1)), check_expression(c.df, c.expr)))
-        elif kind == "assertion":
-            for c in group:
-                parts.append(_one(spark, c.name, F.count(F.lit(1)), c.df))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        if c.kind == "not_null":
+            row_level[id(c.df)].append((c.name, F.count(F.when(F.col(c.column).isNull(), 1))))
+        elif c.kind == "expression":
+            row_level[id(c.df)].append((c.name, F.count(F.when(~c.expr, 1))))
+        elif c.kind == "assertion":
+            row_level[id(c.df)].append((c.name, F.count(F.lit(1))))
+        elif c.kind == "equal_rowcount":  # the two counts add up to their difference
+            row_level[id(c.df)].append((c.name, F.count(F.lit(1))))
+            row_level[id(c.other)].append((c.name, -F.count(F.lit(1))))
+        else:
+            by_value[id(c.df)].append(c)
+    parts = [spark.createDataFrame([(c.name, 0) for c in checks], "check_name string, failures bigint")]
+    parts += [_row_failures(tables[t], counts) for t, counts in row_level.items()]
+    parts += [_value_failures(tables[t], group) for t, group in by_value.items()]
+    return reduce(DataFrame.unionByName, parts).groupBy("check_name").agg(F.abs(F.sum("failures")).alias("failures"))
 
 
 def grade(failures: Column, warn_if: Column, error_if: Column) -> Column:
