@@ -7,6 +7,7 @@ all checks are planned as one Spark job (see ``operators.quality``).
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -258,30 +259,22 @@ def duplicate_raw_ids(raw) -> DataFrame:
 
 def orphan_fact_keys(fact: DataFrame, stg_conversations: DataFrame, dim_users: DataFrame,
                      dim_models: DataFrame, dim_date: DataFrame) -> DataFrame:
-    """Fact rows whose conversation, user, model or date key is NULL or has no dimension row."""
-    from chatcost.operators.joins import broadcast_if_small
-    targets = [
-        ("conversation_sk", stg_conversations.select("conversation_sk"), False),
-        ("user_sk", dim_users.select("user_sk"), False),
-        ("model_sk", dim_models.select("model_sk"), True),
-        ("date_key", dim_date.select("date_key"), True),
-    ]
-    parts = []
-    for key, dim, small in targets:
-        keys = dim.select(F.col(key).alias("__k")).distinct()
-        if small:
-            keys = broadcast_if_small(keys)
-        nulls = fact.filter(F.col(key).isNull()).select("message_id", F.lit("null").alias("reason"),
-                                                       F.lit(None).cast("string").alias("key_value"))
-        missing = (fact.filter(F.col(key).isNotNull()).join(keys, F.col(key) == F.col("__k"), "left_anti")
-                   .select("message_id", F.lit("missing").alias("reason"),
-                           F.col(key).cast("string").alias("key_value")))
-        parts.append(nulls.unionByName(missing).select("message_id", F.lit(key).alias("key_name"),
-                                                       "key_value", "reason"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Fact rows whose conversation, user, model or date key is NULL or has no dimension row.
+
+    Keys without a dimension row are found among the distinct keys; these are few and mark the fact's rows in a second pass.
+    """
+    dimensions = {"conversation_sk": stg_conversations, "user_sk": dim_users, "model_sk": dim_models, "date_key": dim_date}
+
+    def key(name: str):
+        return F.struct(F.lit(name).alias("key_name"), F.col(name).cast("string").alias("key_value"))
+
+    keys = fact.select("message_id", F.explode(F.array(*map(key, dimensions))).alias("k")).select("message_id", "k.*")
+    known = reduce(DataFrame.unionByName, [df.select(key(name).alias("k")).select("k.*") for name, df in dimensions.items()])
+    used = keys.filter(F.col("key_value").isNotNull()).select("key_name", "key_value").distinct()
+    missing = used.join(known, ["key_name", "key_value"], "left_anti").withColumn("reason", F.lit("missing"))
+    found = keys.join(missing, ["key_name", "key_value"], "left")
+    reason = F.when(F.col("key_value").isNull(), F.lit("null")).otherwise(F.col("reason"))
+    return found.select("message_id", "key_name", "key_value", reason.alias("reason")).filter(F.col("reason").isNotNull())
 
 
 def fact_rowcount_parity(fact: DataFrame, stg_messages: DataFrame) -> DataFrame:
