@@ -3,7 +3,8 @@
 A :class:`Check` describes one test of one table. ``failing_rows`` returns
 the rows an auditor stores (one per offending row, or one per offending value
 with its count). ``count_failures`` evaluates many checks in one Spark job,
-with two passes over each table at most.
+with two passes at most over a table for its own column checks; assertions
+and the parents of relationships are read besides.
 """
 
 from __future__ import annotations

@@ -26,7 +26,8 @@ def erase_deleted_users(store: TableStore, users: DataFrame) -> None:
 
     The landed tables are ``landed/raw_conversations``, ``landed/raw_messages`` and ``landed/raw_message_reviews``.
     Conversations go last: they tell which users and messages to erase, so a run that starts again after a
-    failure finds everything that is left. Afterwards no older version keeps erased rows.
+    failure finds everything that is left. Afterwards no older version that this store object wrote keeps erased rows;
+    versions written by other runs aren't touched and have to be removed by their owner.
     """
     conversations, messages = store.read("landed/raw_conversations"), store.read("landed/raw_messages")
 
