@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import re
 import zlib
+from collections import Counter
 from dataclasses import dataclass
 from urllib.parse import urlsplit
 
@@ -20,31 +21,96 @@ DROPPED = {"head", "script", "style", "noscript", "template", "svg", "iframe", "
 RAW_TEXT = {"script", "style", "textarea", "title", "noscript", "iframe"}
 BLOCKS = {"address", "article", "blockquote", "body", "caption", "dd", "details", "div", "dl", "dt", "fieldset", "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "head", "header", "hr", "li", "main", "nav", "ol", "p", "pre", "section", "summary", "table", "td", "th", "tr", "ul"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
-# Words in class, id or role that mark menus, notices, adverts and comments.
-BOILERPLATE_NAMES = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "gdpr", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "promoted", "related", "replies", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "widget"}
+# Whole names in class, id or role that mark menus, notices, adverts and comments.
+BOILERPLATE_NAMES = set("""
+    ad ads advert advertisement ad-container ad-slot ad-wrapper adsbygoogle banner breadcrumb breadcrumbs consent contentinfo cookie cookies cookie-banner
+    cookie-bar cookie-consent cookie-notice disqus disqus_thread footer site-footer page-footer gdpr menu main-menu nav-menu modal nav navbar navigation
+    main-navigation main-nav site-nav site-navigation post-navigation newsletter newsletter-signup notice popup promo promoted share share-buttons share-links
+    sharing sidebar side-bar signup social social-links social-share sponsor sponsored subscribe widget widget-area
+    comment comments comment-list comments-area comment-respond replies related related-articles related-posts""".split())
+# Articles in these are comments or teasers, which count only on pages without another article.
+SIDE_NAMES = {"comment", "comments", "comment-list", "comments-area", "replies", "related", "related-articles", "related-posts"}
+# The ids of these are targets of links and often made from their text.
+ANCHORS = {"a", "dt", "h1", "h2", "h3", "h4", "h5", "h6"}
 _TOKEN = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_NAMES = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 
 @dataclass
 class Block:
-    """A block of text; ``zone`` is "main" in an article, "free" outside, "dropped" in menus, adverts and the like."""
+    """A block of text; ``zone`` is "main" in an article, "free" outside, "form" in forms, "dropped" in menus, adverts and the like."""
 
     text: str
     zone: str
 
 
+def _names(tag: str, attributes: str) -> set[str]:
+    """The names in class, id and role of an element."""
+    return {w for m in _NAMES.finditer(attributes) if m[1].lower() != "id" or tag not in ANCHORS for w in (m[2] or m[3] or m[4] or "").lower().split()}
+
+
+def _article_holders(source: str, sides: bool) -> set[int]:
+    """Where the elements start that have an article inside; with ``sides``, articles in asides and comments count too."""
+    found: set[int] = set()
+    stack: list[tuple[str, int, bool]] = []  # open elements: name, start, whether in an aside
+    opened: Counter = Counter()
+    at = 0
+    while token := _TOKEN.search(source, at):
+        at = token.end()
+        name = (token[2] or "").lower()
+        if not name or name in VOID or name == "p":
+            continue
+        if name in RAW_TEXT and not token[1]:
+            end = re.compile(rf"</{name}\b[^>]*>", re.I).search(source, at)
+            at = end.end() if end else len(source)
+            continue
+        if token[1] or name == "li" and stack and stack[-1][0] == "li":
+            while opened[name]:
+                last = stack.pop()[0]
+                opened[last] -= 1
+                if last == name:
+                    break
+            if token[1]:
+                continue
+        aside = bool(stack) and stack[-1][2]
+        if name in ("article", "main") and (sides or not aside):
+            for _, start, _ in reversed(stack):
+                if start in found:
+                    break
+                found.add(start)
+        stack.append((name, token.start(), aside or name == "aside" or name not in ("html", "body", "article", "main") and bool(_names(name, token[3]) & SIDE_NAMES)))
+        opened[name] += 1
+    return found
+
+
 def page_blocks(source: str) -> list[Block]:
-    """All blocks of text in page order, with character references decoded and white space as single spaces."""
+    """All blocks of text in page order, with character references decoded and white space as single spaces.
+
+    Articles, and elements with an article inside, are never dropped. Articles in asides and comments count
+    only where no other is marked. A form with most of the text of a page without an article is its content.
+    """
+    blocks, hidden = _read_blocks(source)
+    kept: set[int] = set()
+    for sides in (False, True):
+        if hidden and not (sides and any(b.zone == "main" for b in blocks)) and (kept := _article_holders(source, sides)):
+            blocks, _ = _read_blocks(source, kept)
+    if all(b.zone != "main" for b in blocks) and sum(len(b.text) for b in blocks if b.zone == "form") > sum(len(b.text) for b in blocks if b.zone == "free"):
+        blocks, _ = _read_blocks(source, kept, forms=True)
+    return blocks
+
+
+def _read_blocks(source: str, kept: set[int] = frozenset(), forms: bool = False) -> tuple[list[Block], bool]:
+    """The blocks, and whether a dropped element has an article inside. Elements that start at ``kept``, and with ``forms`` all forms, aren't dropped."""
     blocks: list[Block] = []
     parts: list[str] = []
+    hidden = False
     dropped, depth, mains = "", 0, 0  # the outermost dropped element, how often its name is open in it, open articles
 
     def end_block():
         text = " ".join(html.unescape("".join(parts)).split()) if parts else ""
         parts.clear()
         if text:
-            blocks.append(Block(text, "dropped" if dropped else "main" if mains else "free"))
+            blocks.append(Block(text, "form" if dropped == "form" else "dropped" if dropped else "main" if mains else "free"))
 
     at = 0
     while at < len(source):
@@ -64,8 +130,8 @@ def page_blocks(source: str) -> list[Block]:
             parts.append(" ")
             continue
         is_main = name in ("article", "main")
-        named = set() if closing or not token[3] else {w for m in _NAMES.finditer(token[3]) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
-        starts_drop = not closing and name not in VOID and (name in DROPPED or (name == "header" and not mains) or bool(named & BOILERPLATE_NAMES) and name not in ("html", "body"))
+        starts_drop = not (closing or is_main or name in VOID or name in ("html", "body") or token.start() in kept) and (
+            name in DROPPED and not (forms and name == "form") or name == "header" and not mains or bool(token[3]) and not BOILERPLATE_NAMES.isdisjoint(_names(name, token[3])))
         if name in BLOCKS or starts_drop or (dropped == name and closing):
             end_block()
         if dropped:
@@ -74,8 +140,10 @@ def page_blocks(source: str) -> list[Block]:
                     depth = 1 if not closing and starts_drop else 0
                 else:
                     depth += -1 if closing else 1
-            elif is_main and not closing and not starts_drop and dropped in ("head", "nav", "header", "footer", "menu"):
+            elif is_main and not closing and dropped in ("head", "nav", "header", "footer", "menu"):
                 depth = 0  # an article starts although the menu before it was never closed
+            elif is_main and not closing:
+                hidden = True
             elif name == "body" and not closing and dropped == "head":
                 depth = 0
             if depth <= 0:
@@ -88,7 +156,7 @@ def page_blocks(source: str) -> list[Block]:
         if is_main:
             mains = max(0, mains + (-1 if closing else 1))
     end_block()
-    return blocks
+    return blocks, hidden
 
 
 def line_marks(blocks: list[Block]) -> np.ndarray:

@@ -5,6 +5,7 @@ import hashlib
 
 import numpy as np
 import pyarrow.fs
+import pytest
 
 from chatcost.llm import archives, pages, vector_search
 
@@ -41,6 +42,22 @@ def test_shared_lines_go_where_no_article_is_marked(spark):
     assert pages.extract_main_text(table.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("source, want", [
+    ("<article class='post comments-open'><h2 id='related-work'>Related</h2><p>A</p><h2 id='notice'>Notice</h2></article><p>x</p>", "Related\n\nA\n\nNotice"),
+    ("<article class='post widget'><p>A</p><div class='share'>x</div></article>", "A"),
+    ("<div class='content has-sidebar'><p>A</p></div><div class='sidebar'>x</div>", "A"),
+    ("<div class='menu'>x</div><div class='sidebar'><div id='notice'><article>A</article></div></div><div class='menu'>x</div>", "A"),
+    ("<main><section class='widget'><h1>T</h1><article>A</article></section></main>", "T\n\nA"),
+    ("<body><form id='aspnetForm'><nav>x</nav><article><p>A</p></article><div class='ad'>x</div></form></body>", "A"),
+    ("<body><p>x</p><form><nav>y</nav><div>All of the page</div></form></body>", "x\n\nAll of the page"),
+    ("<main><article>A</article><form>x</form><ol class='comment-list'><li class='comment'><article>me too</article></ol><aside><article>x</article></aside></main>", "A"),
+    ("<div class='comments'><article>A</article></div><p>x</p>", "A"),
+    ("<form>Search</form><p>Some text</p>", "Some text"),
+])
+def test_wrappers_keep_their_article(source, want):
+    assert pages.main_text(pages.page_blocks(source), set()) == want
+
+
 def test_archives_give_back_every_page(spark, tmp_path):
     rows = [(1, "http://a/é\n", "<p>é</p>"), (2, "http://a/2", "<p>é</p>"), (3, None, None), (4, "u", ""), (5, "u", "x" * 100_000), (9, "u", "<p>é</p>"), (9, "u", "<p>é</p>")]
     table = spark.createDataFrame(rows, "page_id long, url string, html string")
