@@ -5,6 +5,7 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -155,3 +156,36 @@ def test_licences_in_odd_texts(spark):
     rows = [(1, f"Foo bar.\nreleased  under the MIT licence.\nReleased under the MIT License. More"), (2, "Copyright A\n\n" + mit.replace("free of charge", "at no cost") + "\n\nrest"), (3, None), (4, ""), (5, "license license under the software")]
     got = [(r.doc_id, r.license, round(r.dice, 2)) for r in licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
     assert [g[:2] for g in got] == [(1, "MIT"), (2, "MIT")] and got[0][2] == 1
+
+
+@pytest.fixture(scope="module")
+def matcher():
+    return licenses.LicenceMatcher()
+
+
+@pytest.mark.parametrize("text, want", [
+    ("Licensed under the GNU Lesser General Public License, version 3.", "LGPL-3.0"),
+    ("This work is licensed under the GNU Affero General Public License, version 3.", "AGPL-3.0"),
+    ("This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.", "LGPL-2.1"),
+    ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.", "AGPL-3.0"),
+    ("Licensed under CC BY 3.0.", "CC-BY-3.0"), ("Licensed under CC BY-SA 3.0.", "CC-BY-SA-3.0"),
+    ("This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.", "CC-BY-ND-4.0"),
+    ("This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.", "CC-BY-NC-SA-4.0"),
+    ("Released under the BSD 2-Clause License.", "BSD-2-Clause"), ("Released under the BSD 3-Clause License.", "BSD-3-Clause"),
+    ("Licensed under the Eclipse Public License, version 2.0.", "EPL-2.0"), ("Licensed under CC0 1.0.", "CC0-1.0"),
+])
+def test_similar_notices_get_the_right_name(matcher, text, want):
+    assert [m[0] for m in matcher.match("Some words.\n" + text + "\nMore words.")] == [want]
+    assert pc.match_substring_regex(pa.array([text]), matcher.filter)[0].as_py()
+
+
+def test_whole_licences_get_the_right_name(matcher):
+    texts = licenses.full_texts()
+    # Not real licences: the titles and a heading of others are put into similar texts for the test.
+    texts["AGPL-3.0"] = texts["GPL-3.0"].replace("GNU GENERAL", "GNU AFFERO GENERAL", 1).replace("29 June", "19 November", 1).replace("Use with the GNU Affero General Public License", "Remote Network Interaction")
+    texts["CC-BY-NC-4.0"] = "Attribution-NonCommercial 4.0 International\n\n" + texts["CC-BY-SA-4.0"].replace("Attribution-ShareAlike", "Attribution-NonCommercial")
+    for name, text in texts.items():
+        assert [m[0] for m in matcher.match(text)] == [name]
+        found = matcher.match("A tool.\n\n" + text + "\n\n" + "The end of the file. " * 2000)
+        assert [m[0] for m in found] == [name] and abs(found[0][2] - found[0][1] - len(text)) < 50
+    assert all(pc.match_substring_regex(pa.array(list(texts.values())), matcher.filter).to_pylist())
