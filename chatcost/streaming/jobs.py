@@ -1,7 +1,7 @@
 """Structured Streaming jobs: continuous landing and the daily fact load.
 
-Sources are folders of Parquet files, one or more per sync, read in file
-order (oldest first). Every micro-batch is merged into the table store with
+Sources are folders of Parquet files, one or more per sync. Messages are landed in file
+order (oldest first); the fact is loaded by sync day, once a day is marked complete. Every micro-batch is merged into the table store with
 the stream's id and its epoch as batch id: the store skips a batch it has already applied, so
 a restart after a failure neither loses nor repeats work, and the stream's
 checkpoint records which files have been read.
@@ -9,6 +9,7 @@ checkpoint records which files have been read.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,14 +26,15 @@ LANDED_MESSAGES = "landed/raw_messages"
 SYNCED = "landed/syncs"
 USAGE = "usage_daily_by_model"
 SYNC_DAY = "_sync_day"
+COMPLETE = "complete"  # the folder in a feed that lists its complete days
 # Tables of a sync, in the order a daily run applies them.
 SYNC_TABLES = ["raw_models", "raw_conversations", "raw_messages", "raw_message_reviews"]
 
 
-def _batch_id(store: TableStore, checkpoint: str, epoch: int) -> str:
-    """Id of a micro-batch: the stream's own id, which its checkpoint keeps, and the epoch."""
+def _batch_id(store: TableStore, checkpoint: str, epoch: int, step: int = 0) -> str:
+    """Id of a step of a micro-batch: the stream's own id, which its checkpoint keeps, the epoch and the step."""
     stream = json.loads(store.read_text(f"{checkpoint}/metadata"))["id"]
-    return f"{stream}#{epoch:012d}"
+    return f"{stream}#{epoch:012d}" + (f".{step:06d}" if step else "")
 
 
 def read_stream(spark: SparkSession, source: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -90,9 +92,15 @@ def to_sync_feed(tables: dict[str, DataFrame], sync_day) -> DataFrame:
     return out
 
 
-def sync_stream(spark: SparkSession, feed: str) -> DataFrame:
-    """A stream over a folder of sync-feed files, one file (one sync day) per micro-batch."""
-    return spark.readStream.schema(feed_schema()).option("maxFilesPerTrigger", 1).parquet(feed)
+def mark_complete(spark: SparkSession, feed: str, days: list[dt.date]) -> None:
+    """Tell the fact stream that all files of these sync days are in the feed folder."""
+    marks = spark.createDataFrame([(d.isoformat(),) for d in days], "day string")
+    marks.coalesce(1).write.mode("append").text(f"{feed}/{COMPLETE}")
+
+
+def read_sync_day(spark: SparkSession, feed: str, day: str) -> DataFrame:
+    """The rows of one sync day, from all its files."""
+    return spark.read.schema(feed_schema()).option("basePath", feed).parquet(f"{feed}/{SYNC_DAY}={day}")
 
 
 def _rows_of(batch: DataFrame, table: str) -> DataFrame:
@@ -102,7 +110,7 @@ def _rows_of(batch: DataFrame, table: str) -> DataFrame:
 
 def fact_step_for_batch(spark: SparkSession, store: TableStore, batch: DataFrame, bid: str,
                         keep_usage: bool = False) -> None:
-    """The daily run for one micro-batch (one sync day of the feed).
+    """The daily run for one whole sync day of the feed.
 
     The batch's rows are appended to the stored syncs, from which the fact is then loaded. Both
     writes are skipped if they hold the batch id ``bid`` already, so re-running a batch after
@@ -139,17 +147,20 @@ def refresh_usage(store: TableStore) -> None:
 
 def fact_upsert_stream(spark: SparkSession, feed: str, store: TableStore, checkpoint: str,
                        keep_usage: bool = False) -> DataFrame:
-    """Daily fact load as a stream: one micro-batch per sync day, upserted into the fact.
+    """Daily fact load as a stream: each complete sync day is upserted into the fact.
 
-    Feed files are read oldest first, so syncs are applied in time order.
+    The feed has a folder of files for each sync day. A model that a sync leaves out counts as deleted,
+    so the stream waits until ``mark_complete`` names a day, and then reads all its files. Days that
+    are marked when the stream looks are applied in time order.
 
     With ``keep_usage`` the per-day, per-model usage table is kept current
     after each batch, recomputing only the days the merge touched.
     """
     def each(batch: DataFrame, epoch: int) -> None:
-        fact_step_for_batch(spark, store, batch, _batch_id(store, checkpoint, epoch), keep_usage)
+        for step, row in enumerate(batch.distinct().orderBy("day").collect(), 1):
+            fact_step_for_batch(spark, store, read_sync_day(spark, feed, row.day), _batch_id(store, checkpoint, epoch, step), keep_usage)
 
-    q = (sync_stream(spark, feed).writeStream.foreachBatch(each)
+    q = (spark.readStream.schema("day string").text(f"{feed}/{COMPLETE}").writeStream.foreachBatch(each)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
     if q.exception():

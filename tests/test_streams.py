@@ -45,11 +45,30 @@ def _write_day_files(df, out):
     return out
 
 
+def _write_feed(df, out):
+    """A feed with several files for each sync day, all days complete."""
+    df.repartition(3).write.partitionBy(jobs.SYNC_DAY).parquet(out)
+    days = sorted(dt.date.fromisoformat(n.split("=")[1]) for n in os.listdir(out) if n.startswith(jobs.SYNC_DAY + "="))
+    jobs.mark_complete(df.sparkSession, out, days)
+    return out
+
+
+def test_a_sync_day_in_several_files_is_one_sync(spark, week, tmp_path):
+    last = dt.date(2024, 1, 3)
+    replay = B.replay_daily(spark, TableStore(spark, str(tmp_path / "replay")), week, FIRST, last)
+    feed = jobs.to_sync_feed({t: source_scan(spark, week, t) for t in TABLES}, _sync_day)
+    feed_dir = _write_feed(feed.where(F.col(jobs.SYNC_DAY) <= F.lit(last)), str(tmp_path / "feed"))
+    assert len([f for f in os.listdir(f"{feed_dir}/{jobs.SYNC_DAY}={last}") if f.endswith(".parquet")]) > 1
+    store = TableStore(spark, str(tmp_path / "stream"))
+    streamed = jobs.fact_upsert_stream(spark, feed_dir, store, str(tmp_path / "ck"))
+    assert replay.count() > 5 and rows_equal(streamed.collect(), replay.collect())[0]
+
+
 def test_fact_stream_restarts_and_equals_replay(spark, week, tmp_path, monkeypatch):
     replay = B.replay_daily(spark, TableStore(spark, str(tmp_path / "replay")), week, FIRST, LAST).collect()
 
     feed = jobs.to_sync_feed({t: source_scan(spark, week, t) for t in TABLES}, _sync_day)
-    feed_dir = _write_day_files(feed, str(tmp_path / "feed"))
+    feed_dir = _write_feed(feed, str(tmp_path / "feed"))
     store = TableStore(spark, str(tmp_path / "stream"))
     ck = str(tmp_path / "ck")
     real = B.sync_step
@@ -118,7 +137,7 @@ def test_a_new_checkpoint_over_new_files_loses_no_row(spark, week, tmp_path):
 
 def test_usage_catches_up_after_a_stop_between_its_two_writes(spark, week, tmp_path, monkeypatch):
     feed = jobs.to_sync_feed({t: source_scan(spark, week, t) for t in TABLES}, _sync_day)
-    feed_dir = _write_day_files(feed.where(F.col(jobs.SYNC_DAY) < F.lit(dt.date(2024, 1, 5))), str(tmp_path / "feed"))
+    feed_dir = _write_feed(feed.where(F.col(jobs.SYNC_DAY) < F.lit(dt.date(2024, 1, 5))), str(tmp_path / "feed"))
     store, real, calls = TableStore(spark, str(tmp_path / "stream")), jobs.refresh_usage, []
 
     def stops(store_):
