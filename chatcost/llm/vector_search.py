@@ -14,7 +14,9 @@ LARGEST = 1 << 20  # components up to this size keep all sums exact
 
 
 def quantise(vectors: DataFrame, scale: int = 64) -> DataFrame:
-    """Vectors as floor(scale * x): vec_id, v. Nulls, and vectors with a null, non-finite or huge (over 2^20) component, are left out.
+    """Vectors as floor(scale * x): vec_id, v. Nulls, and vectors with a null or non-finite component, are left out.
+
+    A finite component over 2^20 after scaling raises an error, as its products wouldn't be exact.
 
     Of rows that share a vec_id the largest vector, compared component by component, stays.
     """
@@ -25,9 +27,11 @@ def quantise(vectors: DataFrame, scale: int = 64) -> DataFrame:
             flat = pc.cast(lists.flatten(), pa.float64()).to_numpy(zero_copy_only=False)
             with np.errstate(invalid="ignore", over="ignore"):
                 values = np.floor(flat * scale)
-            bad = ~(np.abs(values) <= LARGEST)
+            bad = ~np.isfinite(flat)
             row = np.repeat(np.arange(len(sizes)), sizes)
             good = (np.bincount(row, bad, len(sizes)) == 0) & lists.is_valid().to_numpy(zero_copy_only=False) & batch.column(0).is_valid().to_numpy(zero_copy_only=False)
+            if (np.abs(values[good[row]]) > LARGEST).any():
+                raise ValueError(f"an embedding has a component over {LARGEST / scale:g} in size; scale the vectors down to search them exactly")
             offsets = np.concatenate([[0], np.cumsum(sizes[good])]).astype(np.int32)
             out = pa.ListArray.from_arrays(pa.array(offsets), pa.array(values[good[row]].astype(np.int32)))
             yield pa.RecordBatch.from_arrays([batch.column(0).filter(pa.array(good)).cast(pa.int64()), out], names=["vec_id", "v"])

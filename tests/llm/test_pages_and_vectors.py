@@ -30,6 +30,12 @@ def test_top_products_equal_a_full_scan(spark):
     assert vector_search.top_inner_products(table.limit(0)).count() == 0
 
 
+def test_vectors_too_large_for_exact_products_are_refused(spark):
+    table = spark.createDataFrame([(0, [1.0, 2.0]), (1, [20_000.0, 0.0])], "vec_id long, embedding array<double>")
+    with pytest.raises(Exception, match="component over 16384"):
+        vector_search.top_inner_products(table)
+
+
 def test_shared_lines_go_where_no_article_is_marked(spark):
     page = lambda n: f"<body><div>Menu &amp; more</div><p>Text\n <b>{n}</b><br>here<p>Story {n}</p><div>All rights</div></body>"
     marked = "<nav>Menu</nav><article><h1>T</h1><p>Menu &amp; more</p></article><div class='comments'>me too</div>"
