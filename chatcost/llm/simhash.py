@@ -176,6 +176,12 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 4, radius: int = 4, max
     have fingerprint 0 and are linked like others. Repeated rows give repeated
     rows. Other columns of ``docs`` are ignored. An empty table gives an empty result.
     """
+    return _grouped(docs, shingle_words, radius, max_tree).select(
+        "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def _grouped(docs: DataFrame, shingle_words: int, radius: int, max_tree: int = 50_000) -> DataFrame:
+    """Each document's doc_id, fingerprint, root (a fingerprint that stands for its group) and component_id."""
     hashed = with_text_columns(docs.select("doc_id", "text"), "fingerprint long",
                                lambda texts: [pa.array(simhash(texts, shingle_words))]).select("doc_id", "fingerprint")
     hashed = materialize(hashed, "fingerprints")
@@ -184,21 +190,25 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 4, radius: int = 4, max
     placed = distinct.join(roots, distinct.fingerprint == roots.node, "left").select(
         "fingerprint", "first_doc", F.coalesce("root", "fingerprint").alias("root"))
     smallest = placed.groupBy("root").agg(F.min("first_doc").alias("component_id"))
-    by_print = materialize(placed.join(smallest, "root").select("fingerprint", "component_id"), "components")
-    return hashed.join(by_print, "fingerprint").select(
-        "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+    by_print = materialize(placed.join(smallest, "root").select("fingerprint", "root", "component_id"), "components")
+    return hashed.join(by_print, "fingerprint").select("doc_id", "fingerprint", "root", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int = 4) -> DataFrame:
     """Keep the document with the smallest id of each group of :func:`simhash_groups`, with all columns of ``docs``.
 
-    Of rows that share a doc_id one stays. Rows without a doc_id all stay.
+    If rows of a group share that id, one of them stays. Different texts under one doc_id are in different
+    groups, so each group keeps its own. Rows without a doc_id all stay.
     """
-    groups = materialize(simhash_groups(docs, shingle_words, radius), "groups")
+    groups = materialize(_grouped(docs, shingle_words, radius), "groups")
     gone = materialize(groups.where("doc_id != component_id").select("doc_id").distinct(), "near-duplicates")
     kept = docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
     repeated = materialize(groups.groupBy("doc_id").count().where("doc_id is not null and count > 1").select("doc_id"), "repeated-ids")
     if repeated.isEmpty():
         return kept
+    chosen = groups.where("doc_id = component_id").join(repeated, "doc_id", "left_semi").groupBy("doc_id", "root").agg(
+        F.min("fingerprint").alias("fingerprint of text")).drop("root")
+    again = with_text_columns(docs.join(repeated, "doc_id", "left_semi").select(*docs.columns), "`fingerprint of text` long",
+                              lambda texts: [pa.array(simhash(texts, shingle_words))])
     return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(
-        kept.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"]))
+        again.join(chosen, ["doc_id", "fingerprint of text"], "left_semi").dropDuplicates(["doc_id", "fingerprint of text"]).select(*docs.columns))

@@ -44,6 +44,13 @@ def test_simhash_groups_equal_all_pairs(spark, docs):
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == sorted({w[2] for w in want})
 
 
+def test_different_texts_under_one_id_keep_their_groups(spark):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(300)) for x in "abc")
+    rows = [(5, a), (5, b), (3, b), (9, a), (7, c), (7, c), (7, a), (8, None), (2, "x y"), (2, "p q r s t")]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.text or "") for r in kept) == sorted([(5, a), (3, b), (7, c), (8, ""), (2, "x y"), (2, "p q r s t")])
+
+
 @pytest.mark.parametrize("max_tree", [50_000, 5])
 def test_links_join_what_all_pairs_join(spark, max_tree):
     rng = random.Random(3)
