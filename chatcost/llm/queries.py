@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chatcost.llm import archives, decontaminate, language, language_model, licenses, packing, pages, simhash, toxicity, vector_search
+from chatcost.llm import archives, centroids, cleaning, decontaminate, language, language_model, licenses, packing, pages, simhash, toxicity, vector_search
 from chatcost.session import raw_path
 
 
@@ -60,3 +60,14 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """All web pages written to archives and read back."""
     return archives.archive_round_trip(_read(spark, folder, "pages"))
+
+
+def cleaned_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """What line-first cleaning measures in each document, and whether it keeps it."""
+    cleaned = cleaning.clean_documents(_read(spark, folder, "documents"))
+    return cleaned.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def clustered_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's cluster after five rounds around forty centroids."""
+    return centroids.cluster_vectors(_read(spark, folder, "embeddings"))
