@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -163,6 +163,40 @@ def merge_upsert(store: TableStore, name: str, batch: DataFrame, key: str, parti
     return store.replace_partitions(name, content.select(*batch.columns), touched, properties)
 
 
+def older_partitions(store: TableStore, name: str, keys: DataFrame, partition_by: str, first: int) -> list:
+    """Partitions before ``first`` that hold stored rows with one of the keys (one column); reads just keys and partitions."""
+    values = [v for v in store.partition_numbers(name) if v is not None and v < first]
+    if not values:
+        return []
+    stored = store.read(name, only=values).select(keys.columns[0], partition_by)
+    return [r[0] for r in stored.join(keys, keys.columns[0], "left_semi").select(partition_by).distinct().collect()]
+
+
+def merge_recent(store: TableStore, name: str, batch: DataFrame, key: str, partition_by: str, first: int | None,
+                 older: list, top: str, properties: Callable[[object], dict]) -> dict:
+    """Merge a batch that lies in partition ``first`` (a number) or later into a stored table, in one pass.
+
+    Stored rows of the batch's keys are replaced, new keys are inserted and nothing is deleted. Rows of the partitions from
+    ``first`` on (None: all) and of the ``older`` ones that may hold a key of the batch are dealt by key together with the batch, where a new row drops
+    the stored one. A NULL or repeated key in the batch fails the write, and the stored version stays. ``properties`` gets the
+    greatest ``top`` of the rows written and returns what to note in the table.
+    """
+    values = store.partition_numbers(name)
+    change = schema_change(store.schema(name), batch.schema)
+    touched = values if first is None or change == "rewrite" else [v for v in values if v is None or v >= first or v in older]
+    stored = store.read(name, only=touched)
+    if change != "same":
+        stored = sync_columns(stored, batch.schema)
+    both = batch.withColumn("__new", F.lit(1)).unionByName(stored.withColumn("__new", F.lit(0)))
+    both = both.withColumn("__copies", F.sum("__new").over(Window.partitionBy(key)))
+    wrong = F.raise_error(F.concat(F.lit(f"{name}: a NULL or repeated {key} in the batch: "), F.coalesce(F.col(key).cast("string"), F.lit("NULL")))).cast("boolean")
+    content = both.filter(F.when((F.col("__new") == 1) & (F.col(key).isNull() | (F.col("__copies") > 1)), wrong)
+                          .otherwise((F.col("__new") == 1) | (F.col("__copies") == 0)))
+    seen = Observation()
+    content = content.select(*batch.columns).observe(seen, F.max(top).alias("top"))
+    return store.replace_partitions(name, content, touched, lambda: properties(seen.get["top"]))
+
+
 def _combine(target: DataFrame, batch: DataFrame, keys: DataFrame, key: str,
              resolve, rest: DataFrame) -> DataFrame:
     if resolve is None:

@@ -14,21 +14,22 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import re
-from functools import cached_property
+from concurrent.futures import ThreadPoolExecutor
+from functools import cached_property, partial
 from types import SimpleNamespace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatcost import constants as C
-from chatcost.operators.incremental import (assert_unique_keys, batch_profile, high_water_mark,
-                                           lookback_cutoff, merge_upsert)
+from chatcost.operators.incremental import assert_unique_keys, high_water_mark, lookback_cutoff, merge_recent, older_partitions
+from chatcost.operators.joins import BROADCAST_ROW_LIMIT
 from chatcost.operators.quality import failing_rows, grade_checks, source_freshness
 from chatcost.plans import checks as K
 from chatcost.plans import marts, staging
 from chatcost.plans.snapshot import apply_model_syncs
 from chatcost.sources.ingest import (already_applied, batch_property, digest_texts, land_keyed,
-                                     land_keyed_for_staging, land_keyed_since, newest_sync)
+                                     land_keyed_for_staging, land_keyed_since, newest_sync, since_event)
 from chatcost.sources.raw import RawTables
 from chatcost.sources.store import TableStore
 
@@ -96,42 +97,52 @@ class FactInputs:
     @property
     def fact(self) -> DataFrame:
         """The fact over every staged message."""
-        return self.fact_since(None)
+        return marts.fct_messages(self.stg_messages, self.stg_conversations, self.dim_models, self.stg_message_reviews, sized=True)
 
-    def fact_since(self, cutoff: dt.datetime | None) -> DataFrame:
-        """The fact over staged messages at or after a cutoff; older messages aren't deduplicated or joined."""
-        messages = self.stg_messages if cutoff is None else staging.stg_messages(
-            land_keyed_since(digest_texts(self.raw["raw_messages"]), cutoff, digested=True))
-        return marts.fct_messages(messages, self.stg_conversations, self.dim_models, self.stg_message_reviews,
-                                  sized=True)
+    def fact_since(self, window: LateWindow) -> DataFrame:
+        """The fact over the staged messages of a late-data window.
 
+        Only the window's copies of messages, and the conversations and reviews that they name, are ranked and joined.
+        """
+        ids, parents = window.keys("id"), window.keys("conversation_id")
+        messages = staging.stg_messages(land_keyed_since(window.copies, self.raw["raw_messages"], window.cutoff, small=window.small))
+        conversations = self.raw["raw_conversations"]
+        conversations = staging.stg_conversations(land_keyed(conversations.join(parents, conversations["id"] == parents["conversation_id"], "left_semi")))
+        reviews = self.raw["raw_message_reviews"].withColumnRenamed("id", "review_id")
+        reviews = reviews.join(ids, reviews["message_id"] == ids["id"], "left_semi").withColumnRenamed("review_id", "id")
+        reviews = staging.stg_message_reviews(reviews)
+        if window.small:  # at most one conversation and review for each message
+            conversations, reviews = F.broadcast(conversations), F.broadcast(reviews)
+        return marts.fct_messages(messages, conversations, self.dim_models, reviews, sized=True)
 
-def merge_fact(store: TableStore, batch: DataFrame, name: str = FACT, extra: dict | None = None) -> dict:
-    """Check a batch's keys and merge it into the stored fact.
 
-    The batch is kept while it is checked, matched with stored rows and written, so its joins run once.
+class LateWindow:
+    """The synced copies of messages from a cutoff on, kept while a run reads them several times.
+
+    ``small`` tells that they were counted and may be broadcast. Use it in a ``with`` block.
     """
-    batch = batch.persist()
-    try:
-        target = store.read(name) if store.exists(name) else None
-        profile = batch_profile(batch, "message_id", FACT_PART, top="created_at", target=target)
-        if profile["null_keys"] or profile["distinct_keys"] != profile["rows"]:
-            assert_unique_keys(batch, "message_id", "fact batch")
-        old_top = stored_high_water(store, name)
-        merge_upsert(store, name, batch, "message_id", FACT_PART, validate=False, profile=profile)
-    finally:
-        batch.unpersist()
-    top = profile["top"]
-    if top is None or (old_top is not None and top < old_top):
-        top = fact_high_water(store, name)
-    # Otherwise old rows outside the batch are no newer than the old high-water mark.
-    return store.set_properties(name, dict(extra or {}, max_created_at=_iso(top)))
-
-
-def stored_high_water(store: TableStore, name: str = FACT) -> dt.datetime | None:
-    props = store.properties(name) if store.exists(name) else {}
-    top = props.get("max_created_at")
-    return dt.datetime.fromisoformat(top) if top else None
+
+    def __init__(self, raw_messages: DataFrame, cutoff: dt.datetime):
+        self.cutoff = cutoff
+        self.copies = digest_texts(raw_messages.filter(F.col("id").isNotNull() & since_event(cutoff))).persist()
+        self.small = self.copies.count() <= BROADCAST_ROW_LIMIT
+
+    def keys(self, column: str) -> DataFrame:
+        keys = self.copies.select(column)
+        return F.broadcast(keys) if self.small else keys
+
+    def __enter__(self) -> LateWindow:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.copies.unpersist()
+
+
+def store_fact(store: TableStore, fact: DataFrame, name: str = FACT, extra: dict | None = None) -> dict:
+    """Take a message fact as the stored one, for incremental runs to go on from. A NULL or repeated message id is rejected."""
+    assert_unique_keys(fact, "message_id", "fact")
+    store.overwrite(name, fact, partition_by=FACT_PART)
+    return store.set_properties(name, dict(extra or {}, max_created_at=_iso(high_water_mark(store.read(name), "created_at"))))
 
 
 def fact_high_water(store: TableStore, name: str = FACT) -> dt.datetime | None:
@@ -160,21 +171,25 @@ def full_refresh_fact(store: TableStore, models, name: str = FACT, extra: dict |
     return store.set_properties(name, dict(extra or {}, max_created_at=_iso(fact_high_water(store, name))))
 
 
-def store_fact(store: TableStore, fact: DataFrame, name: str = FACT) -> dict:
-    """Take an existing message fact as the stored one, for incremental runs to go on from."""
-    store.overwrite(name, fact, partition_by=FACT_PART)
-    return store.set_properties(name, {"max_created_at": _iso(high_water_mark(store.read(name), "created_at"))})
-
-
-def incremental_fact_run(store: TableStore, models, name: str = FACT, days: int = C.LOOKBACK_DAYS,
+def incremental_fact_run(store: TableStore, raw, history, name: str = FACT, days: int = C.LOOKBACK_DAYS,
                          extra: dict | None = None) -> dict:
-    """One incremental run: rebuild staged messages from the late-data window and merge.
+    """One incremental run: rebuild staged messages from the late-data window and merge them by message id.
 
     cutoff = greatest created_at in the stored fact minus ``days``; an empty
-    or missing target is a first run that loads everything.
+    target is a first run that loads everything. ``history`` is a function that returns the price history; it runs
+    beside the steps that don't need it.
     """
     cutoff = stored_cutoff(store, name, days)
-    return merge_fact(store, models.fact_since(cutoff), name, extra)
+    noted = lambda top: dict(extra or {}, max_created_at=_iso(top))
+    if cutoff is None:
+        return merge_recent(store, name, FactInputs(raw, history()).fact, "message_id", FACT_PART, None, [], "created_at", noted)
+    first = int(cutoff.strftime("%Y%m%d"))
+    with ThreadPoolExecutor(2) as beside:
+        prices = beside.submit(history)
+        with LateWindow(raw["raw_messages"], cutoff) as window:
+            older = beside.submit(older_partitions, store, name, window.keys("id").withColumnRenamed("id", "message_id"), FACT_PART, first)
+            batch = FactInputs(raw, prices.result()).fact_since(window)
+            return merge_recent(store, name, batch, "message_id", FACT_PART, first, older.result(), "created_at", noted)
 
 
 # -- daily runs ----------------------------------------------------------------------
@@ -188,12 +203,11 @@ def sync_step(store: TableStore, raw, batch_id: str) -> None:
     """
     if already_applied(store, FACT, batch_id):
         return
-    history = apply_model_syncs(store, HISTORY, raw["raw_models"])
-    models, done = FactInputs(raw, history), batch_property(batch_id)
+    history, done = partial(apply_model_syncs, store, HISTORY, raw["raw_models"]), batch_property(batch_id)
     if store.exists(FACT):
-        incremental_fact_run(store, models, extra=done)
+        incremental_fact_run(store, raw, history, extra=done)
     else:
-        full_refresh_fact(store, models, extra=done)
+        full_refresh_fact(store, FactInputs(raw, history()), extra=done)
 
 
 def replay_daily(spark: SparkSession, store: TableStore, folder: str, first: dt.date, last: dt.date) -> DataFrame:

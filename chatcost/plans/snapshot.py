@@ -33,21 +33,15 @@ def model_price_history(raw_models: DataFrame) -> DataFrame:
     return scd2_apply(None, staged, syncs=sync_times(staged))
 
 
-def _unchanged_sync(history: DataFrame, new: DataFrame):
-    """The time of the new rows' sync if they are one valid sync that opens and closes no version, else None.
+def sync_digest(raw_models: DataFrame) -> dict:
+    """The first and last sync time of some rows of the price list, and a digest of their ids and update times.
 
-    One small aggregate, with one row per model before it. A missing, repeated or new id, or a
-    newer update time, leaves the case to the general rules.
+    A sync with the digest of the sync before it opens and closes no version, since only ids and update times decide that.
     """
-    none = F.lit(None).cast("timestamp_ntz")
-    synced = stage_model_rows(new).select("id", "_extracted_at", F.col("updated_at").alias("new"), none.alias("old"))
-    open_ = history.where(F.col("valid_to").isNull() & (F.col("id") != C.UNKNOWN_MODEL)).select(
-        "id", none.alias("_extracted_at"), none.alias("new"), F.col("updated_at").alias("old"))
-    models = synced.union(open_).groupBy("id").agg(
-        F.count("_extracted_at").alias("n"), F.min("_extracted_at").alias("first"), F.max("_extracted_at").alias("last"),
-        (F.max("new") <= F.max("old")).alias("same"))
-    r = models.agg(F.min("first"), F.max("last"), F.min(F.coalesce("same", F.lit(False)) & (F.col("n") == 1))).first()
-    return r[0] if r[2] and r[0] == r[1] else None
+    staged = stage_model_rows(raw_models)
+    r = staged.agg(F.min("_extracted_at"), F.max("_extracted_at"), F.count(F.lit(1)),
+                   F.sum(F.xxhash64("id", "updated_at").cast("decimal(38,0)"))).first()
+    return {"first": r[0], "last": r[1], "digest": f"{r[2]} {r[3]}"}
 
 
 def stored_history(store: TableStore, name: str) -> DataFrame:
@@ -68,16 +62,20 @@ def apply_model_syncs(store: TableStore, name: str, raw_models: DataFrame) -> Da
     new = raw_models
     if through is not None:
         new = raw_models.filter(F.col("_extracted_at") > F.lit(through).cast("timestamp_ntz"))
-        same = _unchanged_sync(store.read(name), new)
-        if same is not None:
-            store.set_properties(name, {"applied_through": same.isoformat(sep=" ")})
+        sync = sync_digest(new)
+        if sync["last"] is None:
+            return stored_history(store, name)
+        if sync["first"] == sync["last"] and sync["digest"] == store.properties(name).get("last_sync"):
+            store.set_properties(name, {"applied_through": sync["last"].isoformat(sep=" ")})
             return stored_history(store, name)
     staged = staged_syncs(new)
     syncs = sync_times(staged)
     if syncs:
         result = scd2_apply(store.read(name) if stored else None, staged, syncs=syncs)
         store.overwrite(name, result.select(*S.MODEL_HISTORY.fieldNames()))
-        store.set_properties(name, {"applied_through": syncs[-1].isoformat(sep=" "), "rows": store.read(name).count()})
+        last = new.filter(F.col("_extracted_at") == F.lit(syncs[-1]).cast("timestamp_ntz"))
+        store.set_properties(name, {"applied_through": syncs[-1].isoformat(sep=" "), "rows": store.read(name).count(),
+                                    "last_sync": sync_digest(last)["digest"]})
     elif not stored:
         store.write_empty(name, S.MODEL_HISTORY, {"applied_through": None, "rows": 0})
     return stored_history(store, name)

@@ -464,8 +464,7 @@ def run_incremental(spark: SparkSession, store, folder: str) -> DataFrame:
     from chatcost.sources.raw import RawTables
     b = _build()
     raw = RawTables(spark, folder)
-    history = b.apply_model_syncs(store, b.HISTORY, raw["raw_models"])
-    b.incremental_fact_run(store, b.FactInputs(raw, history))
+    b.incremental_fact_run(store, raw, lambda: b.apply_model_syncs(store, b.HISTORY, raw["raw_models"]))
     return store.read(b.FACT)
 
 

@@ -65,21 +65,27 @@ def land_keyed_for_staging(rows: DataFrame, key: str = "id", created_at: str = "
     return land_keyed(digest_texts(rows), key, created_at, digested=True)
 
 
-def land_keyed_since(rows: DataFrame, cutoff: dt.datetime, key: str = "id", created_at: str = "created_at",
-                     extracted_at: str = "_extracted_at", digested: bool = False) -> DataFrame:
-    """The part of :func:`land_keyed` whose event time (sync time, where it has none) is at or after a cutoff.
+def since_event(cutoff: dt.datetime, created_at: str = "created_at", extracted_at: str = "_extracted_at") -> Column:
+    """Whether a synced copy's event time (sync time, where it has none) is at or after a cutoff."""
+    bound = F.lit(cutoff).cast("timestamp_ntz")
+    return (F.col(created_at) >= bound) | (F.col(created_at).isNull() & (F.col(extracted_at) >= bound))
+
+
+def land_keyed_since(recent: DataFrame, rows: DataFrame, cutoff: dt.datetime, key: str = "id", created_at: str = "created_at",
+                     small: bool = False) -> DataFrame:
+    """The part of :func:`land_keyed` whose event time is at or after a cutoff.
 
-    Only copies from the window are ranked. A copy without an event time loses to any dated
-    copy, so ids whose newest copy in the window is undated are looked up among older ones;
-    that reads just ids and times.
+    ``recent`` holds the copies from the window (see :func:`since_event`), texts as digests, and ``rows`` every copy. Only recent
+    copies are ranked. A copy without an event time loses to any dated copy, so the keys and times of older dated copies of such
+    ids are ranked with them, and leave again if they win. ``small`` tells that the recent copies may be broadcast.
     """
     bound = F.lit(cutoff).cast("timestamp_ntz")
-    undated = F.col(created_at).isNull() & (F.col(extracted_at) >= bound)
-    newest = land_keyed(rows.filter((F.col(created_at) >= bound) | undated), key, created_at, digested)
-    doubtful = rows.filter(undated).select(key)
-    older = rows.filter(F.col(created_at) < bound).select(key).join(doubtful, key, "left_semi")
-    older = older.withColumnRenamed(key, "__older_key")
-    return newest.join(older, (newest[key] == older["__older_key"]) & newest[created_at].isNull(), "left_anti")
+    undated = recent.filter(F.col(created_at).isNull()).select(key)
+    older = rows.filter(F.col(created_at) < bound).select(key, created_at)
+    older = older.join(F.broadcast(undated) if small else undated, key, "left_semi")
+    stubs = older.select(*[(F.col(f.name) if f.name in (key, created_at) else F.lit(None).cast(f.dataType)).alias(f.name) for f in recent.schema])
+    newest = land_keyed(recent.unionByName(stubs), key, created_at, digested=True)
+    return newest.filter(F.col(created_at).isNull() | (F.col(created_at) >= bound))
 
 
 def land_append_dedup(rows: DataFrame, key: str = "id", created_at: str = "created_at") -> DataFrame:
@@ -161,16 +167,6 @@ def ingest_append_dedup(store: TableStore, name: str, batch: DataFrame, batch_id
         keyed.unpersist()
 
 
-def ingest_append(store: TableStore, name: str, batch: DataFrame, batch_id: str) -> dict | None:
-    """Append one sync's rows unchanged to a stored table; old files are not touched.
-
-    Skips a sync at or before the last one applied, like ingest_append_dedup.
-    """
-    if already_applied(store, name, batch_id):
-        return None
-    return store.append(name, batch, batch_property(batch_id))
-
-
 def read_landed(store: TableStore, name: str) -> DataFrame:
     """A landed event table without its partition column."""
     return store.read(name).drop(LAND_PART)

@@ -1,7 +1,7 @@
 """Structured Streaming jobs: continuous landing and the daily fact load.
 
 Sources are folders of Parquet files, one or more per sync. Messages are landed in file
-order (oldest first); the fact is loaded by sync day, once a day is marked complete. Every micro-batch is merged into the table store with
+order (oldest first); the fact is loaded in one micro-batch for each sync day, once the day is marked complete. Every micro-batch is merged into the table store with
 the stream's id and its epoch as batch id: the store skips a batch it has already applied, so
 a restart after a failure neither loses nor repeats work, and the stream's
 checkpoint records which files have been read.
@@ -19,22 +19,20 @@ from pyspark.sql import types as T
 from chatcost.plans import build as B
 from chatcost.plans import reports
 from chatcost.schemas import RAW
-from chatcost.sources.ingest import ingest_append, ingest_append_dedup, read_landed
+from chatcost.sources.ingest import ingest_append_dedup, read_landed
 from chatcost.sources.store import TableStore
 
 LANDED_MESSAGES = "landed/raw_messages"
-SYNCED = "landed/syncs"
 USAGE = "usage_daily_by_model"
 SYNC_DAY = "_sync_day"
-COMPLETE = "complete"  # the folder in a feed that lists its complete days
+COMPLETE = "_complete"  # the folder in a feed that has a mark for each complete day
 # Tables of a sync, in the order a daily run applies them.
 SYNC_TABLES = ["raw_models", "raw_conversations", "raw_messages", "raw_message_reviews"]
 
 
-def _batch_id(store: TableStore, checkpoint: str, epoch: int, step: int = 0) -> str:
-    """Id of a step of a micro-batch: the stream's own id, which its checkpoint keeps, the epoch and the step."""
-    stream = json.loads(store.read_text(f"{checkpoint}/metadata"))["id"]
-    return f"{stream}#{epoch:012d}" + (f".{step:06d}" if step else "")
+def _batch_id(store: TableStore, checkpoint: str, epoch: int) -> str:
+    """Id of a micro-batch: the stream's own id, which its checkpoint keeps, and the epoch."""
+    return f"{json.loads(store.read_text(f'{checkpoint}/metadata'))['id']}#{epoch:012d}"
 
 
 def read_stream(spark: SparkSession, source: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -93,14 +91,19 @@ def to_sync_feed(tables: dict[str, DataFrame], sync_day) -> DataFrame:
 
 
 def mark_complete(spark: SparkSession, feed: str, days: list[dt.date]) -> None:
-    """Tell the fact stream that all files of these sync days are in the feed folder."""
-    marks = spark.createDataFrame([(d.isoformat(),) for d in days], "day string")
-    marks.coalesce(1).write.mode("append").text(f"{feed}/{COMPLETE}")
+    """Tell the fact stream that all files of these sync days are in the feed folder: one small file for each day.
+
+    The stream takes marks by their file time, so those written together get times in day order.
+    """
+    store = TableStore(spark, feed)
+    for day in sorted(days):
+        store.write_text(f"{feed}/{COMPLETE}/{day}.txt", day.isoformat())
+    store.order_files(f"{feed}/{COMPLETE}", [f"{day}.txt" for day in sorted(days)])
 
 
-def read_sync_day(spark: SparkSession, feed: str, day: str) -> DataFrame:
-    """The rows of one sync day, from all its files."""
-    return spark.read.schema(feed_schema()).option("basePath", feed).parquet(f"{feed}/{SYNC_DAY}={day}")
+def read_syncs(spark: SparkSession, feed: str, through: str) -> DataFrame:
+    """The rows of all sync days up to and including one."""
+    return spark.read.schema(feed_schema()).parquet(feed).filter(F.col(SYNC_DAY) <= F.lit(through).cast("date"))
 
 
 def _rows_of(batch: DataFrame, table: str) -> DataFrame:
@@ -108,21 +111,6 @@ def _rows_of(batch: DataFrame, table: str) -> DataFrame:
         *[F.col(f"{table}__{f.name}").alias(f.name) for f in RAW[table].fields])
 
 
-def fact_step_for_batch(spark: SparkSession, store: TableStore, batch: DataFrame, bid: str,
-                        keep_usage: bool = False) -> None:
-    """The daily run for one whole sync day of the feed.
-
-    The batch's rows are appended to the stored syncs, from which the fact is then loaded. Both
-    writes are skipped if they hold the batch id ``bid`` already, so re-running a batch after
-    a failure continues where it stopped.
-    """
-    ingest_append(store, SYNCED, batch, bid)
-    synced = store.read(SYNCED)
-    B.sync_step(store, {t: _rows_of(synced, t) for t in SYNC_TABLES}, bid)
-    if keep_usage:
-        refresh_usage(store)
-
-
 def refresh_usage(store: TableStore) -> None:
     """Recompute the daily usage rows of the date partitions that changed since the usage table was last stored.
 
@@ -137,7 +125,7 @@ def refresh_usage(store: TableStore) -> None:
     if not touched and store.exists(USAGE):
         return
     keys = [int(k) for k in touched if k.isdigit()]
-    fact = store.read(B.FACT).filter(F.col(B.FACT_PART).isin(keys))
+    fact = store.read(B.FACT, only=keys)
     usage = reports.usage_daily_by_model(fact)
     if not store.exists(USAGE):
         store.overwrite(USAGE, usage, partition_by=B.FACT_PART, properties=reflects)
@@ -147,23 +135,25 @@ def refresh_usage(store: TableStore) -> None:
 
 def fact_upsert_stream(spark: SparkSession, feed: str, store: TableStore, checkpoint: str,
                        keep_usage: bool = False) -> DataFrame:
-    """Daily fact load as a stream: each complete sync day is upserted into the fact.
+    """Daily fact load as a stream: each complete sync day is a micro-batch that is upserted into the fact.
 
     The feed has a folder of files for each sync day. A model that a sync leaves out counts as deleted,
-    so the stream waits until ``mark_complete`` names a day, and then reads all its files. Days that
-    are marked when the stream looks are applied in time order.
+    so the stream waits until ``mark_complete`` names a day. The step then reads the feed up to that day: the late-data window's messages, and
+    the conversations and reviews that they name. The feed keeps its days, as a message may name an old conversation.
 
     With ``keep_usage`` the per-day, per-model usage table is kept current
-    after each batch, recomputing only the days the merge touched.
+    after each batch, recomputing only the days the merge touched. A step that runs again after a failure changes nothing twice.
     """
     def each(batch: DataFrame, epoch: int) -> None:
-        for step, row in enumerate(batch.distinct().orderBy("day").collect(), 1):
-            fact_step_for_batch(spark, store, read_sync_day(spark, feed, row.day), _batch_id(store, checkpoint, epoch, step), keep_usage)
-
-    q = (spark.readStream.schema("day string").text(f"{feed}/{COMPLETE}").writeStream.foreachBatch(each)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+        for row in batch.collect():  # one mark
+            synced = read_syncs(spark, feed, row.day)
+            B.sync_step(store, {t: _rows_of(synced, t) for t in SYNC_TABLES}, _batch_id(store, checkpoint, epoch))
+        if keep_usage:
+            refresh_usage(store)
+
+    marks = spark.readStream.schema("day string").option("maxFilesPerTrigger", 1).text(f"{feed}/{COMPLETE}")
+    q = marks.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
     if q.exception():
         raise q.exception()
     return store.read(B.FACT)
-

@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from chatcost import queries as Q
+from chatcost.operators.incremental import merge_recent, older_partitions
 from chatcost.plans import build as B
 from chatcost.sources.ingest import ingest_append_dedup, land_append_dedup, read_landed
 from chatcost.sources.raw import source_scan
@@ -63,8 +64,24 @@ def test_incremental_rejects_repeated_ids(spark, store, sf001):
     import pytest
     fact = Q.fct_messages_full_refresh(spark, sf001).limit(5)
     with pytest.raises(ValueError):
-        B.merge_fact(store, fact.unionByName(fact))
+        B.store_fact(store, fact.unionByName(fact))
     assert not store.exists(B.FACT)
+    B.store_fact(store, fact)
+    version, before = store.latest_version(B.FACT), store.read(B.FACT).collect()
+    for batch in (fact.unionByName(fact.limit(1)), fact.withColumn("message_id", F.lit(None).cast("string"))):
+        with pytest.raises(Exception, match="NULL or repeated message_id"):
+            merge_recent(store, B.FACT, batch, "message_id", B.FACT_PART, None, [], "created_at", lambda top: {})
+    assert store.latest_version(B.FACT) == version and rows_equal(store.read(B.FACT).collect(), before)[0]
+
+
+def test_a_message_that_moves_into_the_window_leaves_its_old_partition(spark, store, sf001):
+    fact = Q.fct_messages_full_refresh(spark, sf001)
+    B.store_fact(store, fact.filter("date_key < 20240110"))
+    moved = fact.filter("date_key = 20240101").limit(1).withColumn("created_at", F.lit(D(2024, 1, 9)).cast("timestamp_ntz")).withColumn("date_key", F.lit(20240109)).persist()
+    older = older_partitions(store, B.FACT, moved.select("message_id"), B.FACT_PART, 20240107)
+    merge_recent(store, B.FACT, moved, "message_id", B.FACT_PART, 20240107, older, "created_at", lambda top: {"top": str(top)})
+    assert older == [20240101] and store.read(B.FACT).count() == fact.filter("date_key < 20240110").count()
+    assert rows_equal(store.read(B.FACT).join(moved.select("message_id"), "message_id", "left_semi").collect(), moved.collect())[0]
 
 
 def test_schema_sync_restores_dropped_column(spark, sf001):
