@@ -91,20 +91,31 @@ def plan_periods(raw_user_subscriptions: DataFrame) -> DataFrame:
         F.col("end_time").alias("__p_end"))
 
 
-def usage_by_plan_in_force(fact: DataFrame, raw_user_subscriptions: DataFrame) -> DataFrame:
-    """Monthly usage by the plan each user held when the message was sent.
+def disjoint_plan_periods(raw_user_subscriptions: DataFrame) -> DataFrame:
+    """Each user's plan at any time: periods that don't overlap, each with the newest subscription in force.
 
-    An equi-join on the user key with a residual interval filter, then the
-    newest matching period per message (top-1, reduced map-side).
+    A user's subscriptions are cut at all their starts and ends, and the newest one that covers a piece names its plan.
     """
     periods = plan_periods(raw_user_subscriptions)
-    cond = ((F.col("user_sk") == F.col("__p_user_sk")) & (F.col("__p_start") <= F.col("created_at"))
-            & (F.col("__p_end").isNull() | (F.col("created_at") < F.col("__p_end"))))
-    x = fact.select("message_id", "user_sk", "created_at", "total_cost").join(periods, cond, "left")
-    x = latest_per_key(x, ["message_id"], [F.col("__p_start").desc_nulls_last(),
-                                           F.col("__p_plan_raw").desc_nulls_first(),
-                                           F.col("__p_id").desc_nulls_last()])
-    x = x.withColumn("plan_id", F.coalesce(F.col("__p_plan"), F.lit("no_plan")))
+    cuts = periods.select("__p_user_sk", F.explode(F.array("__p_start", "__p_end")).alias("plan_from")).where("plan_from is not null").distinct()
+    cuts = cuts.withColumn("plan_until", F.lead("plan_from").over(Window.partitionBy("__p_user_sk").orderBy("plan_from")))
+    covered = (F.col("__p_start") <= F.col("plan_from")) & (F.col("__p_end").isNull() | (F.col("plan_from") < F.col("__p_end")))
+    pieces = latest_per_key(cuts.join(periods, "__p_user_sk").where(covered), ["__p_user_sk", "plan_from"], [
+        F.col("__p_start").desc(), F.col("__p_plan_raw").desc_nulls_first(), F.col("__p_id").desc_nulls_last()])
+    return pieces.select("__p_user_sk", "plan_from", "plan_until", "__p_plan")
+
+
+def in_plan_periods(fact: DataFrame, raw_user_subscriptions: DataFrame) -> DataFrame:
+    """Fact rows with ``plan_id``, the plan that their user held when they were sent ('no_plan' if none)."""
+    inside = ((F.col("user_sk") == F.col("__p_user_sk")) & (F.col("plan_from") <= F.col("created_at"))
+              & (F.col("plan_until").isNull() | (F.col("created_at") < F.col("plan_until"))))
+    x = fact.join(disjoint_plan_periods(raw_user_subscriptions), inside, "left")
+    return x.select(*fact.columns, F.coalesce("__p_plan", F.lit("no_plan")).alias("plan_id"))
+
+
+def usage_by_plan_in_force(fact: DataFrame, raw_user_subscriptions: DataFrame) -> DataFrame:
+    """Monthly usage by the plan each user held when the message was sent."""
+    x = in_plan_periods(fact.select("user_sk", "created_at", "total_cost"), raw_user_subscriptions)
     return (x.groupBy(month_start("created_at").alias("month_start_date"), "plan_id")
             .agg(F.count(F.lit(1)).alias("messages"),
                  F.countDistinct("user_sk").alias("users"),

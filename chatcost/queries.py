@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatcost.plans import reports
+from chatcost.plans import learners, reports
 from chatcost.plans.warehouse import Warehouse
 from chatcost.sources.ingest import newest_sync
 
@@ -235,6 +235,57 @@ def retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     return reports.retention_cohorts(_wh(spark, folder).fact)
 
 
+def _learning(spark: SparkSession, folder: str, label: str):
+    """The stored fact, and the study sessions over it, for reports that read them several times."""
+    store = _store(spark, label)
+    fact = Warehouse(spark, folder, store=store).fact
+    store.overwrite("study_sessions", reports.study_sessions(fact))
+    return fact, store.read("study_sessions")
+
+
+def failed_answer_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    """What learners did after failed answers: gave up, asked again or switched to another model."""
+    from chatcost.sources.ingest import digest_texts, land_keyed
+    wh = _stored_wh(spark, folder, "failed_answers")
+    asked = wh.raw["raw_messages"].withColumn("question", learners.trimmed_question("user_prompt"))
+    asked = land_keyed(digest_texts(asked), digested=True).select(F.col("id").alias("message_id"), "question")
+    return learners.failed_answer_recovery(wh.fact, asked)
+
+
+def model_outage_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """When each model was down, and the study sessions open, hit or ended by it."""
+    return learners.model_outage_impact(*_learning(spark, folder, "model_outages"))
+
+
+def peak_concurrent_learners(spark: SparkSession, folder: str) -> DataFrame:
+    """The most learners studying at the same moment on each day."""
+    return learners.peak_concurrent_learners(_learning(spark, folder, "peak_learners")[1])
+
+
+def learner_lifetime_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """How long learners stay before they stop, recent learners counted as unfinished."""
+    return learners.learner_lifetime_curve(_wh(spark, folder).fact)
+
+
+def free_tier_cap_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """What monthly token caps on the free plan would have blocked."""
+    wh = _wh(spark, folder)
+    return learners.free_tier_cap_impact(wh.fact, wh.raw["raw_user_subscriptions"])
+
+
+def model_switch_costs(spark: SparkSession, folder: str) -> DataFrame:
+    """What each model's messages would have cost on the other models available at the time."""
+    wh = _wh(spark, folder)
+    return learners.model_switch_costs(wh.priced_messages, wh.dim_models)
+
+
+def approx_rolling_active_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated learners over the last 7 and 28 days for every day, from stored daily summaries."""
+    store = _store(spark, "rolling_learners")
+    learners.store_daily_learners(store, _wh(spark, folder).fact)
+    return learners.approx_rolling_active_users(store)
+
+
 def approx_daily_active_users(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated daily active users."""
     return reports.approx_daily_active_users(_wh(spark, folder).fact)

@@ -6,7 +6,7 @@ from collections import defaultdict
 from decimal import Decimal
 
 from chatcost import queries as Q
-from chatcost.plans import reports
+from chatcost.plans import learners, reports
 from chatcost.plans.marts import UNKNOWN_USER_SK
 
 T = dt.datetime
@@ -59,3 +59,46 @@ def test_incremental_run_over_a_stored_fact(spark, sf001):
     got = Q.fct_messages_incremental_since(spark, sf001).collect()
     assert fresh and len(got) == len(stored | fresh)
     assert {r.message_id: r for r in got} == stored | fresh
+
+
+def test_rolling_learners_from_stored_summaries(spark, sf001, store):
+    fact = Q.fct_messages_full_refresh(spark, sf001)
+    learners.store_daily_learners(store, fact)
+    rows = [(r.created_at.date(), r.user_sk) for r in fact.collect()]
+    users = lambda a, b: len({u for d, u in rows if a <= d <= b and u not in (None, UNKNOWN_USER_SK)})
+    got = learners.approx_rolling_active_users(store).collect()
+    first, last = min(d for d, _ in rows), max(d for d, _ in rows)
+    assert sorted(r.activity_date for r in got) == [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
+    for r in got:
+        week, month = r.activity_date - dt.timedelta(days=6), r.activity_date - dt.timedelta(days=27)
+        assert r.messages_28d == sum(month <= d <= r.activity_date for d, _ in rows)
+        assert abs(r.approx_users_7d - users(week, r.activity_date)) <= 0.05 * users(week, r.activity_date)
+        assert abs(r.approx_users_28d - users(month, r.activity_date)) <= 0.05 * users(month, r.activity_date)
+    spring = dt.date(2024, 3, 1), dt.date(2024, 5, 31)
+    assert abs(learners.learners_between(store, *spring) - users(*spring)) <= 0.05 * users(*spring)
+    assert learners.learners_between(store, dt.date(1999, 1, 1), dt.date(1999, 2, 1)) == 0
+    learners.store_daily_learners(store, fact.limit(0))
+    assert learners.approx_rolling_active_users(store).count() == 0
+
+
+def test_runs_of_failures_join_up_over_days(spark):
+    """Made-up calls of two models: a failure over three days, one within a day, and one at the end."""
+    flags = {"a": [(1, "ok"), (1, "xx"), (3, "x"), (4, "xxo"), (5, "oxo"), (6, "oox")], "b": [(1, "x"), (2, "o")]}
+    rows = [(m, 20240100 + day, f == "x", T(2024, 1, day, 1), f"{m}{day}{i}") for m, days in flags.items() for day, text in days for i, f in enumerate(text.replace("k", "o"))]
+    from pyspark.sql import functions as F
+    table = spark.createDataFrame(rows, "model string, date_key int, is_error boolean, created_at timestamp_ntz, message_id string")
+    table = table.select("model", "date_key", "is_error", F.struct("created_at", "message_id").alias("row"))
+    rows.sort(key=lambda r: (r[0], r[3], r[4]))
+    want, last = {}, (None, False)
+    for r in rows:
+        if r[2] and (last[0] != r[0] or not last[1]):
+            run = r[4]
+            want[run] = [0, None]
+        if r[2]:
+            want[run][0] += 1
+        elif last == (r[0], True):
+            want[run][1] = r[4]
+        last = (r[0], r[2])
+    runs, members = learners.failed_runs(table, "model")
+    assert {r.run_id: [r.failed, r.after and r.after.message_id] for r in runs.collect()} == want and len(want) > 3
+    assert sorted(r.row.message_id for r in members.collect()) == sorted(r[4] for r in rows if r[2])
