@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from chatcost.llm.common import fold, sum_by_text, text_bytes, with_text_columns
 
 ORDER = 3
+FLAT_BITS = 8  # what a byte costs without any model
 STEP = 1 << 19  # byte positions scored at a time
 
 
@@ -32,16 +33,16 @@ class ContextTrees:
 
 
 def train_context_trees(texts: list[str], languages: list[str], max_nodes: int = 12_000,
-                        max_symbols: int = 128) -> ContextTrees:
+                        max_symbols: int = 224, table_bytes: int = 256 << 20) -> ContextTrees:
     """Count bytes after contexts of up to three bytes, and turn the counts into code lengths.
 
     A byte seen after a context costs -log2(n / (N + D)), with N bytes and D distinct ones seen
     there; another byte pays the escape D / (N + D) and is coded in the next
     shorter context, down to equal shares for all classes. The ``max_nodes`` most
-    frequent contexts are kept.
+    frequent contexts are kept, or fewer where many languages would need more than ``table_bytes``.
     """
     names = sorted(set(languages))
-    raw = [t.encode("utf-8") for t in texts]
+    raw = [t.encode("utf-8", "replace") for t in texts]
     seen = np.bincount(np.frombuffer(b"".join(raw), np.uint8), minlength=256)
     common = [b for b in np.argsort(-seen, kind="stable")[:max_symbols - 1] if seen[b]]
     symbol = np.zeros(256, np.uint8)
@@ -62,31 +63,34 @@ def train_context_trees(texts: list[str], languages: list[str], max_nodes: int =
         total[order] = np.zeros(size ** order)
         for values, n in zip(grams, counts):
             total[order] += np.bincount(values // size % size ** order, n, minlength=size ** order)
-    least = np.sort(np.concatenate(list(total.values())))[::-1][:max_nodes][-1]
-    kept = {order: np.flatnonzero(total[order] >= max(least, 1)) for order in total}
+    room = max(1, min(max_nodes, table_bytes // (4 * size * max(len(names), 1))))
+    least = np.sort(np.concatenate(list(total.values())))[::-1][:room][-1]
     where = np.zeros(1, np.int64)  # node of each context of the order before
-    blocks = [np.full((1, size, len(names)), np.log2(size))]
-    blocks[0] = _code_lengths(_tally(grams, counts, np.zeros(1, np.int64), 0, size), blocks[0])
-    first = 1
-    for order, contexts in kept.items():
-        shorter = where[contexts % size ** (order - 1)]
+    levels, first = [(0, np.zeros(1, np.int64), None)], 1  # order, contexts, and their nodes in the order before
+    for order in total:
+        contexts = np.flatnonzero(total[order] >= max(least, 1))
+        levels.append((order, contexts, where[contexts % size ** (order - 1)]))
         here = np.tile(where, size)
         here[contexts] = first + np.arange(len(contexts))
-        before = np.concatenate(blocks)
-        blocks.append(_code_lengths(_tally(grams, counts, contexts, order, size), before[shorter]))
         where, first = here, first + len(contexts)
-    return ContextTrees(names, symbol, where.astype(np.int32), np.concatenate(blocks).astype(np.float32))
+    cost = np.empty((first, size, len(names)), np.float32)
+    for i, (values, n) in enumerate(zip(grams, counts)):
+        own = np.empty((first, size))
+        at = 0
+        for order, contexts, shorter in levels:
+            before = np.full((1, size), np.log2(size)) if shorter is None else own[shorter]
+            own[at:at + len(contexts)] = _code_lengths(_tally(values, n, contexts, order, size), before)
+            at += len(contexts)
+        cost[:, :, i] = own
+    return ContextTrees(names, symbol, where.astype(np.int32), cost)
 
 
-def _tally(grams, counts, contexts, order, size):
-    """How often each class follows each context, by language."""
-    out = np.zeros((len(contexts), size, len(grams)))
-    for i, (values, n) in enumerate(zip(grams, counts)):
-        context = values // size % size ** order
-        at = np.minimum(np.searchsorted(contexts, context), max(len(contexts) - 1, 0))
-        ok = contexts[at] == context if len(contexts) else np.zeros(len(values), bool)
-        out[:, :, i] = np.bincount(at[ok] * size + values[ok] % size, n[ok], minlength=len(contexts) * size).reshape(-1, size)
-    return out
+def _tally(values, n, contexts, order, size):
+    """How often each class follows each context in one language."""
+    context = values // size % size ** order
+    at = np.minimum(np.searchsorted(contexts, context), max(len(contexts) - 1, 0))
+    ok = contexts[at] == context if len(contexts) else np.zeros(len(values), bool)
+    return np.bincount(at[ok] * size + values[ok] % size, n[ok], minlength=len(contexts) * size).reshape(-1, size)
 
 
 def _code_lengths(seen, shorter):
@@ -120,18 +124,19 @@ def code_lengths(trees: ContextTrees, texts: pa.Array) -> np.ndarray:
     return total
 
 
-def training_sample(docs: DataFrame, per_language: int = 800, max_chars: int = 20_000, max_languages: int = 100) -> list:
-    """About ``per_language`` labelled documents of each of the most common languages, chosen by a hash of the id.
+def training_sample(docs: DataFrame, per_language: int = 800, max_chars: int = 20_000, max_texts: int = 16_000) -> list:
+    """About ``per_language`` labelled documents of each language, chosen by a hash of the id, and ``max_texts`` in all.
 
-    The bound on texts and on their length bounds what reaches the driver.
+    Of a longer text, an excerpt of ``max_chars`` is learned. Every language takes part: the bounds on texts and their length bound what reaches the driver.
     """
-    found = docs.where("lang is not null and text is not null").groupBy("lang").count().orderBy(
-        F.desc("count"), "lang").limit(max_languages).collect()
+    found = docs.where("lang is not null and text is not null").groupBy("lang").count().collect()
     if not found:
         return []
-    share = F.create_map(*[x for r in found for x in (F.lit(r["lang"]), F.lit(min(1.0, per_language / r["count"])))])
+    wanted = min(per_language, max(1, max_texts // len(found)))
+    share = F.create_map(*[x for r in found for x in (F.lit(r["lang"]), F.lit(min(1.0, wanted / r["count"])))])
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
-    return docs.where((draw < share[F.col("lang")]) & (F.length("text") <= max_chars)).select("text", "lang").collect()
+    drawn = docs.where((draw < share[F.col("lang")]) & F.col("text").isNotNull())
+    return drawn.select(F.substring("text", 1, max_chars).alias("text"), "lang").collect()
 
 
 def train_language_model(docs: DataFrame, **sample) -> ContextTrees:
@@ -143,6 +148,7 @@ def train_language_model(docs: DataFrame, **sample) -> ContextTrees:
 def identify_languages(docs: DataFrame, trees: ContextTrees, predicted: str = "lang_pred", score: str = "score") -> DataFrame:
     """Append the language whose tree codes the whole text shortest, and its posterior probability (equal priors).
 
+    Bytes without any model compete too, so a text in no learned language, or in none at all, has a score near 0.
     Null texts, texts without a letter, and all texts if no language was learned get ``und`` and score 0.
     """
     shared = docs.sparkSession.sparkContext.broadcast(trees)
@@ -153,7 +159,9 @@ def identify_languages(docs: DataFrame, trees: ContextTrees, predicted: str = "l
             return [pa.array(["und"] * len(texts)), pa.array(np.zeros(len(texts)))]
         bits = code_lengths(model, texts)
         best = bits.argmin(1)
-        certain = 1 / np.exp2(np.maximum(bits.min(1, keepdims=True) - bits, -1000)).sum(1)
+        flat = FLAT_BITS * np.diff(text_bytes(texts)[1])[:, None]
+        every = np.concatenate([bits, flat], axis=1)
+        certain = 1 / np.exp2(np.clip(bits.min(1, keepdims=True) - every, -1000, 1000)).sum(1)
         letters = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
         names = np.where(letters, np.array(model.languages, object)[best], "und")
         return [pa.array(names, pa.string()), pa.array(np.where(letters, certain, 0.0))]

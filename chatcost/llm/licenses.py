@@ -54,6 +54,11 @@ TEMPLATES = {
 }
 _CC_NAMES = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives", "BY-NC": "Attribution-NonCommercial",
              "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+# What texts call licences in headings and short notices.
+_SHORT_NAMES = {"MIT": ["MIT"], "Apache-2.0": ["Apache 2.0", "Apache-2.0"], "ISC": ["ISC"], "BSD": ["BSD"], "BSD-2-Clause": ["BSD 2-Clause"], "BSD-3-Clause": ["BSD 3-Clause"],
+                "MPL-2.0": ["MPL 2.0", "Mozilla Public 2.0"], "GPL-2.0": ["GPLv2", "GPL 2.0"], "GPL-3.0": ["GPLv3", "GPL 3.0"], "LGPL-3.0": ["LGPLv3", "LGPL 3.0"], "AGPL-3.0": ["AGPLv3", "AGPL 3.0"]}
+_SHORT_NOTICES = ("{} License", "The {} License", "{} licensed", "{}-licensed", "License: {}", "Licensed under {}", "Licensed under the {} license", "This project is {} licensed", "This software is {} licensed",
+                  "This project is licensed under the {} License - see the LICENSE file for details", "This project is licensed under the terms of the {} license")
 _GNU_NAMES = {"GPL": ("", ("1", "2", "3")), "LGPL": ("Lesser ", ("2.1", "3")), "AGPL": ("Affero ", ("1", "3"))}
 
 
@@ -75,6 +80,13 @@ def all_notices() -> dict[str, list[str]]:
                 [f"{s} CC {code} {v}." for s in starts] + [f"{s} {the} Creative Commons {n} {v} {where}License." for s in starts for the in ("a", "the") for n in sorted(names) for where in (place + " ", "")])
     for v in ("1.0", "2.0"):
         found[f"EPL-{v}"] += [f"{s} the Eclipse Public License{mark}{v}." for s in starts for mark in (", version ", " v", " ")]
+    for name, spoken in _SHORT_NAMES.items():
+        found.setdefault(name, []).extend(notice.format(n) for notice in _SHORT_NOTICES for n in spoken)
+    found["MIT"].append("The MIT License (MIT)")
+    found["Apache-2.0"] += ["Apache License, Version 2.0", "Apache License 2.0", "Apache License Version 2.0, January 2004"]
+    for name, texts in found.items():
+        ends = ("", "-only", "-or-later") if "GPL" in name else ("",)
+        texts += [f"SPDX-License-Identifier: {name}{end}" for end in ends]
     return found
 
 
@@ -101,7 +113,7 @@ def own_name(name: str, text: str) -> str:
 
 _WORD = re.compile(r"[^\W_]+")
 _SEGMENT = re.compile(r"[^\n]+")
-_SENTENCE = re.compile(r"\S.*?(?:[.!?:](?=\s)|$)", re.S)
+_SENTENCE = re.compile(r"\S.*?(?:[.!?:](?<!-Identifier:)(?=\s)|$)", re.S)
 _PARAGRAPH = re.compile(r"\S.*?(?=\n[ \t\r]*\n|$)", re.S)
 
 

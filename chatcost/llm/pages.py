@@ -28,14 +28,50 @@ BOILERPLATE_NAMES = set("""
     main-navigation main-nav site-nav site-navigation post-navigation newsletter newsletter-signup notice popup promo promoted share share-buttons share-links
     sharing sidebar side-bar signup social social-links social-share sponsor sponsored subscribe widget widget-area
     comment comments comment-list comments-area comment-respond replies related related-articles related-posts""".split())
+# Those names with what kind of box it is, as in comments-section, entry-comments or advert-box.
+_BOXES = "area|banner|bar|block|box|container|consent|form|links?|list|message|modal|notice|overlay|panel|popup|section|slot|thread|unit|wrap|wrapper"
+_COMPOUND = re.compile(rf"(?:(?:article|entry|page|post|reader|site|user)[-_]+)?(?:ads?|advert|advertisement|comments?|cookies?|newsletter|promo|related|share|sidebar|sponsored)(?:[-_]+(?:{_BOXES}))*")
+# Elements that readers don't see.
+_HIDDEN = re.compile(r"""(?<![\w-])(?:hidden(?=[\s/]|$|="")|style\s*=\s*(?:"[^"]*|'[^']*)display\s*:\s*none)""", re.I)
 # Articles in these are comments or teasers, which count only on pages without another article.
 SIDE_NAMES = {"comment", "comments", "comment-list", "comments-area", "replies", "related", "related-articles", "related-posts"}
 # The ids of these are targets of links and often made from their text.
 ANCHORS = {"a", "dt", "h1", "h2", "h3", "h4", "h5", "h6"}
-_TOKEN = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+_TAG_START = re.compile(r"<[!?/a-zA-Z]")
+_TOKEN = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*\"|'[^']*')*+)>", re.S)
+_LOOSE_TOKEN = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*+)([^>]*)>", re.S)
 _NAMES = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 
+class Tags:
+    """Finds the tags and comments of a page one after another, in time that grows with its length also where it is broken.
+
+    Once a tag's quotes never close, those of later tags count as plain text. After the last ">" there are no tags.
+    """
+
+    def __init__(self, source: str):
+        self.source, self.token, self.end = source, _TOKEN, source.rfind(">") + 1
+
+    def after(self, at: int) -> re.Match | None:
+        while start := _TAG_START.search(self.source, at):
+            at = start.start()
+            if at >= self.end and not self.source.startswith("<!--", at):
+                return None
+            found = self.token.match(self.source, at)
+            if found is None and self.token is _TOKEN and self.source[at + 1] not in "/!?":
+                self.token = _LOOSE_TOKEN
+                found = self.token.match(self.source, at)
+            if found:
+                return found
+            at += 1
+        return None
+
+    def raw_text_end(self, name: str, at: int) -> int:
+        """Where the text of a script or the like ends that starts at ``at``."""
+        end = re.compile(rf"</{name}\b[^>]*>", re.I).search(self.source, at, max(at, self.end))
+        return end.end() if end else len(self.source)
+
+
 @dataclass
 class Block:
     """A block of text; ``zone`` is "main" in an article, "free" outside, "form" in forms, "dropped" in menus, adverts and the like."""
@@ -49,20 +85,25 @@ def _names(tag: str, attributes: str) -> set[str]:
     return {w for m in _NAMES.finditer(attributes) if m[1].lower() != "id" or tag not in ANCHORS for w in (m[2] or m[3] or m[4] or "").lower().split()}
 
 
+def _is_boilerplate(tag: str, attributes: str) -> bool:
+    """Whether an element is hidden or named like a menu, notice, advert or comments."""
+    names = _names(tag, attributes)
+    return not BOILERPLATE_NAMES.isdisjoint(names) or any(_COMPOUND.fullmatch(n) for n in names) or bool(_HIDDEN.search(attributes))
+
+
 def _article_holders(source: str, sides: bool) -> set[int]:
     """Where the elements start that have an article inside; with ``sides``, articles in asides and comments count too."""
     found: set[int] = set()
     stack: list[tuple[str, int, bool]] = []  # open elements: name, start, whether in an aside
     opened: Counter = Counter()
-    at = 0
-    while token := _TOKEN.search(source, at):
+    tags, at = Tags(source), 0
+    while token := tags.after(at):
         at = token.end()
         name = (token[2] or "").lower()
         if not name or name in VOID or name == "p":
             continue
         if name in RAW_TEXT and not token[1]:
-            end = re.compile(rf"</{name}\b[^>]*>", re.I).search(source, at)
-            at = end.end() if end else len(source)
+            at = tags.raw_text_end(name, at)
             continue
         if token[1] or name == "li" and stack and stack[-1][0] == "li":
             while opened[name]:
@@ -112,9 +153,9 @@ def _read_blocks(source: str, kept: set[int] = frozenset(), forms: bool = False)
         if text:
             blocks.append(Block(text, "form" if dropped == "form" else "dropped" if dropped else "main" if mains else "free"))
 
-    at = 0
+    tags, at = Tags(source), 0
     while at < len(source):
-        token = _TOKEN.search(source, at)
+        token = tags.after(at)
         parts.append(source[at:token.start() if token else len(source)])
         if token is None:
             break
@@ -123,15 +164,14 @@ def _read_blocks(source: str, kept: set[int] = frozenset(), forms: bool = False)
             continue
         name, closing = token[2].lower(), bool(token[1])
         if name in RAW_TEXT and not closing:
-            end = re.compile(rf"</{name}\b[^>]*>", re.I).search(source, at)
-            at = end.end() if end else len(source)
+            at = tags.raw_text_end(name, at)
             continue
         if name == "br":
             parts.append(" ")
             continue
         is_main = name in ("article", "main")
         starts_drop = not (closing or is_main or name in VOID or name in ("html", "body") or token.start() in kept) and (
-            name in DROPPED and not (forms and name == "form") or name == "header" and not mains or bool(token[3]) and not BOILERPLATE_NAMES.isdisjoint(_names(name, token[3])))
+            name in DROPPED and not (forms and name == "form") or name == "header" and not mains or bool(token[3]) and _is_boilerplate(name, token[3]))
         if name in BLOCKS or starts_drop or (dropped == name and closing):
             end_block()
         if dropped:

@@ -90,3 +90,20 @@ def test_zip64_directories_are_read(tmp_path):
     files, inner = pyarrow.fs.FileSystem.from_uri(str(path))
     with files.open_input_file(inner) as file:
         assert {n: file.read_at(size, start) for n, (start, size) in archives.stored_members(file).items()} == {"one": b"a" * 50, "two": b"b" * 60}
+
+
+@pytest.mark.parametrize("name", ["comments-section", "entry-comments", "advert-box", "cookie-consent-banner", "newsletter_form"])
+def test_compound_names_of_boilerplate_go(name):
+    assert pages.main_text(pages.page_blocks(f"<p>Text</p><div class='{name}'>x</div><p hidden>y</p><div style='color:red; display: none'>z</div>"), set()) == "Text"
+    assert pages.main_text(pages.page_blocks("<div class='post comments-open has-sidebar hidden-xs'><p>Text</p></div>"), set()) == "Text"
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<a href='x", "<a title='>' ", "<script ", "</", "<!-", "<div class=\"a'>", "<p>x</", "</script "])
+def test_broken_markup_takes_linear_time(piece):
+    """Made-up pages of one broken piece, about a megabyte each."""
+    import time
+    source = "<p>Start</p>" + piece * (1_000_000 // len(piece))
+    for end in ("", ">"):
+        began = time.process_time()
+        assert pages.page_blocks(source + end)[0].text == "Start"
+        assert time.process_time() - began < 10

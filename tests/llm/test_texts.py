@@ -196,3 +196,61 @@ def test_whole_licences_get_the_right_name(matcher):
         found = matcher.match("A tool.\n\n" + text + "\n\n" + "The end of the file. " * 2000)
         assert [m[0] for m in found] == [name] and abs(found[0][2] - found[0][1] - len(text)) < 50
     assert all(pc.match_substring_regex(pa.array(list(texts.values())), matcher.filter).to_pylist())
+
+
+@pytest.mark.parametrize("text, name", [
+    ("MIT License", "MIT"), ("SPDX-License-Identifier: MIT", "MIT"), ("// SPDX-License-Identifier: GPL-2.0-only", "GPL-2.0"), ("This project is MIT licensed.", "MIT"),
+    ("Apache License, Version 2.0", "Apache-2.0"), ("This project is licensed under the MIT License - see the LICENSE file for details.", "MIT"), ("License: Apache 2.0", "Apache-2.0"),
+    ("The driving license office of the city opens at nine.", None), ("MIT is a university; its license office is closed.", None), ("SPDX-License-Identifier: Zlib", None)])
+def test_short_licence_notices(matcher, text, name):
+    import re
+    found = matcher.match(f"Some words before.\n\n{text}\n\nSome words after.")
+    assert [f[0] for f in found] == [name] * (name is not None)
+    assert name is None or re.search(matcher.filter.replace(r"\p{L}\p{N}", r"\w"), text)
+
+
+def test_texts_in_no_learned_language_score_low(spark):
+    """Made-up training texts in two languages, each with one long text that has to be cut."""
+    english, german = "the cat sat on the mat and then it went home with the other cats ", "der hund und die katze gehen nicht mit dem kind nach hause weil es regnet "
+    rows = [(i, (english if i % 2 else german) * (600 if i < 2 else 3), "en" if i % 2 else "de") for i in range(60)]
+    asked = [(100, "the other cat went home and sat on the mat", None), (101, "Кошка сидит на окне и смотрит на улицу", None), (102, "zxq jvk wqpf xzzq kjjq vwxq pqzj qqxv", None), (103, "die katze und der hund gehen nach hause", None)]
+    table = spark.createDataFrame(rows + asked, "doc_id long, text string, lang string")
+    trees = language.train_language_model(table)
+    got = {r.doc_id: r for r in language.identify_languages(table.where("doc_id >= 100"), trees).collect()}
+    assert (got[100].lang_pred, got[103].lang_pred) == ("en", "de") and min(got[100].score, got[103].score) > 0.99
+    assert max(got[101].score, got[102].score) < 0.01
+    only_long = language.train_language_model(table.where("doc_id < 2"))
+    assert only_long.languages == ["de", "en"]
+
+
+def test_code_lengths_equal_a_plain_walk_through_the_contexts():
+    texts, labels = ["abcabcabd", "abba", "xyxyx"], ["a", "a", "b"]
+    trees = language.train_context_trees(texts, labels)
+    from collections import Counter, defaultdict
+    seen = {lang: defaultdict(Counter) for lang in labels}
+    for text, lang in zip(texts, labels):
+        for i, c in enumerate(text):
+            for order in range(4):
+                seen[lang][("\0" * 3 + text)[i + 3 - order:i + 3]][c] += 1
+    size = len(set("".join(texts))) + 1
+
+    def bits(lang, context, c):
+        counts = seen[lang][context]
+        total, distinct = counts.total(), len(counts)
+        if counts[c]:
+            return -np.log2(counts[c] / (total + distinct))
+        escape = -np.log2(distinct / (total + distinct)) if total else 0
+        return escape + (bits(lang, context[1:], c) if context else np.log2(size))
+
+    text = "abcxab"
+    want = [sum(bits(lang, ("\0" * 3 + text)[i:i + 3], c) for i, c in enumerate(text)) for lang in trees.languages]
+    assert np.allclose(language.code_lengths(trees, pa.array([text]))[0], want, atol=1e-3)
+
+
+def test_two_hundred_languages_fit_in_a_bounded_table():
+    rng = np.random.default_rng(0)
+    words = [["".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), 5)) for _ in range(30)] for _ in range(200)]
+    labels = [f"l{i:03}" for i in range(200)]
+    trees = language.train_context_trees([" ".join(w) for w in words], labels, table_bytes=20 << 20)
+    assert trees.cost.nbytes <= 21 << 20
+    assert [trees.languages[i] for i in language.code_lengths(trees, pa.array([" ".join(w[::-1]) for w in words])).argmin(1)] == labels
