@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,10 @@ def sentinel_row(spark: SparkSession, schema: T.StructType, values: Mapping[str,
     return spark.range(1).select(*cols)
 
 
-def add_sentinel(df: DataFrame, schema: T.StructType, values: Mapping[str, object]) -> DataFrame:
-    """UNION ALL of the rows and one sentinel row; no duplicate check."""
+def add_sentinel(df: DataFrame, schema: T.StructType, values: Mapping[str, object], also: Sequence[str] = ()) -> DataFrame:
+    """UNION ALL of the rows and one sentinel row; no duplicate check.
+
+    Columns in ``also`` are kept besides the schema's; the sentinel has NULL there.
+    """
     row = sentinel_row(df.sparkSession, schema, values)
-    return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).unionByName(row)
+    return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields], *also).unionByName(row, allowMissingColumns=bool(also))

@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chatcost import constants as C
@@ -89,13 +89,16 @@ def _declared(models, spec, layer: str) -> list[Check]:
 
 
 # -- source checks ---------------------------------------------------------------
-def source_check_list(raw) -> list[Check]:
-    """Not-null and unique id checks on every raw table, plus allowed plan ids (17)."""
+def source_check_list(raw, newest=newest_sync) -> list[Check]:
+    """Not-null and unique id checks on every raw table, plus allowed plan ids (17).
+
+    Of the price list only the sync that ``newest`` picks counts.
+    """
     out = []
     for table, (warn, err) in C.SOURCE_THRESHOLDS.items():
         df = raw[table]
         if table == "raw_models":
-            df = newest_sync(df)
+            df = newest(df)
         for kind in ("not_null", "unique"):
             out.append(Check(f"{kind}:{table}.id", kind, table, df, column="id", warn_if=warn, error_if=err,
                              layer="source"))
@@ -173,33 +176,44 @@ def assert_user_time_fallback(stg_users: DataFrame, as_of: dt.datetime) -> DataF
     return _fallback(stg_users, "start_of_newest_plan", as_of, ["user_id", "start_of_newest_plan", "_extracted_at"])
 
 
+def bad_token_counts() -> Column:
+    return (F.col("prompt_tokens").isNotNull() & F.col("completion_tokens").isNotNull()
+            & ((F.col("prompt_tokens") <= 0) | (F.col("completion_tokens") < 0)))
+
+
+def price_out_of_range() -> Column:
+    return ~F.col("prompt_price_per_1k").between(0, 1) | ~F.col("completion_price_per_1k").between(0, 1)
+
+
+def altered_unknown_model() -> Column:
+    return (F.col("id") == F.lit(C.UNKNOWN_MODEL)) & (F.col("is_active") | (F.col("provider") != F.lit(C.UNKNOWN_PROVIDER)))
+
+
+def plan_ends_before_start() -> Column:
+    return F.col("start_of_newest_plan") > F.col("end_of_newest_plan")
+
+
 def assert_token_bounds(raw_messages: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Recently synced raw rows with prompt <= 0 or completion < 0 (both present)."""
     x = recent_rows(raw_messages, "_extracted_at", as_of, C.RECENT_DAYS)
-    x = x.filter(F.col("prompt_tokens").isNotNull() & F.col("completion_tokens").isNotNull()
-                 & ((F.col("prompt_tokens") <= 0) | (F.col("completion_tokens") < 0)))
-    return x.select("id", "prompt_tokens", "completion_tokens", "_extracted_at")
+    return x.filter(bad_token_counts()).select("id", "prompt_tokens", "completion_tokens", "_extracted_at")
 
 
 def assert_price_range(stg_models: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Recently synced models with a price below 0 or above 1 per 1,000 tokens."""
     x = recent_rows(stg_models, "_extracted_at", as_of, C.RECENT_DAYS)
-    bad = ~F.col("prompt_price_per_1k").between(0, 1) | ~F.col("completion_price_per_1k").between(0, 1)
-    return x.filter(bad).select("id", "prompt_price_per_1k", "completion_price_per_1k", "_extracted_at")
+    return x.filter(price_out_of_range()).select("id", "prompt_price_per_1k", "completion_price_per_1k", "_extracted_at")
 
 
 def assert_sentinel_integrity(stg_models: DataFrame) -> DataFrame:
     """Unknown-model rows that are active or name another provider."""
-    x = stg_models.filter((F.col("id") == F.lit(C.UNKNOWN_MODEL))
-                          & (F.col("is_active") | (F.col("provider") != F.lit(C.UNKNOWN_PROVIDER))))
-    return x.select("id", "_extracted_at")
+    return stg_models.filter(altered_unknown_model()).select("id", "_extracted_at")
 
 
 def assert_plan_interval(stg_users: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Recently synced users whose newest plan starts after it ends."""
     x = recent_rows(stg_users, "_extracted_at", as_of, C.RECENT_DAYS)
-    x = x.filter(F.col("start_of_newest_plan") > F.col("end_of_newest_plan"))
-    return x.select("user_id", "start_of_newest_plan", "end_of_newest_plan", "_extracted_at")
+    return x.filter(plan_ends_before_start()).select("user_id", "start_of_newest_plan", "end_of_newest_plan", "_extracted_at")
 
 
 def assertion_frames(models, raw, as_of: dt.datetime) -> dict[str, tuple[str, DataFrame]]:

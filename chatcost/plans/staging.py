@@ -1,7 +1,8 @@
 """Staging models: cleansed, keyed projections of the raw (or landed) tables.
 
 Each function takes DataFrames and returns a lazy DataFrame; nothing is
-computed until a caller writes or collects it.
+computed until a caller writes or collects it. Columns named in ``also`` are
+carried through, and ``latest`` picks the row of each key that counts.
 """
 
 from __future__ import annotations
@@ -34,10 +35,10 @@ def valid_subscriptions(raw_user_subscriptions: DataFrame) -> DataFrame:
     return keep_valid_interval(subs, "start_time", "end_time", "_extracted_at")
 
 
-def stg_users(raw_user_subscriptions: DataFrame) -> DataFrame:
+def stg_users(raw_user_subscriptions: DataFrame, latest=latest_per_key, also=()) -> DataFrame:
     """Each user's newest valid subscription, plus the unknown user."""
     subs = valid_subscriptions(raw_user_subscriptions).withColumn("_start", subscription_start())
-    newest = latest_per_key(subs, ["user_id"], [
+    newest = latest(subs, ["user_id"], [
         F.col("_start").desc(), F.col("plan_id").desc_nulls_first(), F.col("id").desc()])
     users = newest.select(
         F.col("user_id"),
@@ -45,23 +46,23 @@ def stg_users(raw_user_subscriptions: DataFrame) -> DataFrame:
         F.coalesce(F.col("plan_id"), F.lit(C.UNKNOWN_PLAN)).alias("newest_plan_id"),
         F.col("_start").alias("start_of_newest_plan"),
         F.col("end_time").alias("end_of_newest_plan"),
-        F.col("_extracted_at"))
+        F.col("_extracted_at"), *also)
     return add_sentinel(users, S.STG_USERS, {
         "user_id": C.UNKNOWN_USER,
         "user_sk": _md5(C.UNKNOWN_USER),
         "newest_plan_id": C.UNKNOWN_PLAN,
         "start_of_newest_plan": C.SENTINEL_TIME,
         "end_of_newest_plan": C.SENTINEL_PLAN_END,
-        "_extracted_at": C.SENTINEL_EXTRACTED})
+        "_extracted_at": C.SENTINEL_EXTRACTED}, also)
 
 
-def stg_plans(raw_plans: DataFrame) -> DataFrame:
+def stg_plans(raw_plans: DataFrame, also=()) -> DataFrame:
     """Plans with an allowed type, plus the unknown plan."""
-    plans = keep_allowed(raw_plans, "plan_type", C.PLAN_TYPES).select("id", "plan_type")
-    return add_sentinel(plans, S.STG_PLANS, {"id": C.UNKNOWN_PLAN, "plan_type": C.UNKNOWN_PLAN_TYPE})
+    plans = keep_allowed(raw_plans, "plan_type", C.PLAN_TYPES).select("id", "plan_type", *also)
+    return add_sentinel(plans, S.STG_PLANS, {"id": C.UNKNOWN_PLAN, "plan_type": C.UNKNOWN_PLAN_TYPE}, also)
 
 
-def stage_model_rows(raw_models: DataFrame) -> DataFrame:
+def stage_model_rows(raw_models: DataFrame, also=()) -> DataFrame:
     """Defaults and the version key of model price rows (any number of syncs)."""
     updated = normalize_timestamp("updated_at", "_extracted_at")
     return raw_models.select(
@@ -72,7 +73,7 @@ def stage_model_rows(raw_models: DataFrame) -> DataFrame:
         updated.alias("updated_at"),
         F.coalesce(F.col("prompt_price_per_1k"), _zero()).cast("decimal(10,5)").alias("prompt_price_per_1k"),
         F.coalesce(F.col("completion_price_per_1k"), _zero()).cast("decimal(10,5)").alias("completion_price_per_1k"),
-        F.col("_extracted_at"))
+        F.col("_extracted_at"), *also)
 
 
 MODEL_SENTINEL = {
@@ -91,29 +92,29 @@ def model_sentinel_values() -> dict:
     return dict(MODEL_SENTINEL, model_sk=_md5(C.UNKNOWN_MODEL))
 
 
-def stg_models(raw_models_sync: DataFrame) -> DataFrame:
+def stg_models(raw_models_sync: DataFrame, also=()) -> DataFrame:
     """Staged rows of one sync of the price list, plus the unknown model.
 
     The caller picks the sync (for the current list, the newest one); there is
     no filter and no dedup.
     """
-    return add_sentinel(stage_model_rows(raw_models_sync), S.STG_MODELS, model_sentinel_values())
+    return add_sentinel(stage_model_rows(raw_models_sync, also), S.STG_MODELS, model_sentinel_values(), also)
 
 
-def stg_conversations(landed_conversations: DataFrame) -> DataFrame:
+def stg_conversations(landed_conversations: DataFrame, also=()) -> DataFrame:
     """Conversations with keys and imputed times, plus the unknown conversation."""
     conv = require_not_null(landed_conversations, ["id"]).select(
         F.col("id"),
         surrogate_key("id").alias("conversation_sk"),
         foreign_key("user_id", C.UNKNOWN_USER).alias("user_sk"),
         normalize_timestamp("created_at", "_extracted_at").alias("created_at"),
-        F.col("_extracted_at"))
+        F.col("_extracted_at"), *also)
     return add_sentinel(conv, S.STG_CONVERSATIONS, {
         "id": C.UNKNOWN_CONVERSATION,
         "conversation_sk": _md5(C.UNKNOWN_CONVERSATION),
         "user_sk": _md5(C.UNKNOWN_USER),
         "created_at": C.SENTINEL_TIME,
-        "_extracted_at": C.SENTINEL_EXTRACTED})
+        "_extracted_at": C.SENTINEL_EXTRACTED}, also)
 
 
 def valid_messages(landed_messages: DataFrame) -> DataFrame:
@@ -123,7 +124,7 @@ def valid_messages(landed_messages: DataFrame) -> DataFrame:
     return keep_consistent_state(msgs, "is_error", ["model_answer_text", "model_answer_file_url"])
 
 
-def stg_messages(landed_messages: DataFrame) -> DataFrame:
+def stg_messages(landed_messages: DataFrame, also=()) -> DataFrame:
     """Valid messages with keys, modality flags and imputed times (no sentinel)."""
     return valid_messages(landed_messages).select(
         F.col("id"),
@@ -138,20 +139,20 @@ def stg_messages(landed_messages: DataFrame) -> DataFrame:
             "is_model_answer_file": "model_answer_file_url",
             "is_model_answer_text": "model_answer_text"}),
         normalize_timestamp("created_at", "_extracted_at").alias("created_at"),
-        F.col("_extracted_at"))
+        F.col("_extracted_at"), *also)
 
 
-def stg_app_reviews(raw_app_reviews: DataFrame) -> DataFrame:
+def stg_app_reviews(raw_app_reviews: DataFrame, latest=latest_per_key, also=()) -> DataFrame:
     """Each user's latest valid app rating; a missing rating counts as neutral.
 
     Reviews without a user form one group, keyed to the unknown user.
     """
     reviews = keep_allowed(raw_app_reviews, "rating", C.APP_RATINGS, allow_null=True)
-    latest = latest_per_key(reviews, ["user_id"], [
+    newest = latest(reviews, ["user_id"], [
         normalize_timestamp("created_at", "_extracted_at").desc(), F.col("id").desc()])
-    return latest.select(
+    return newest.select(
         foreign_key("user_id", C.UNKNOWN_USER).alias("user_sk"),
-        F.coalesce(F.col("rating"), F.lit(C.NEUTRAL_APP_RATING)).cast("int").alias("latest_rating"))
+        F.coalesce(F.col("rating"), F.lit(C.NEUTRAL_APP_RATING)).cast("int").alias("latest_rating"), *also)
 
 
 def valid_message_reviews(raw_message_reviews: DataFrame) -> DataFrame:
@@ -164,17 +165,17 @@ def review_time():
     return normalize_timestamp("created_at", "_extracted_at")
 
 
-def latest_message_reviews(raw_message_reviews: DataFrame) -> DataFrame:
+def latest_message_reviews(raw_message_reviews: DataFrame, latest=latest_per_key) -> DataFrame:
     """The latest allowed review row per message, with its review time."""
-    latest = latest_per_key(valid_message_reviews(raw_message_reviews), ["message_id"], [
+    newest = latest(valid_message_reviews(raw_message_reviews), ["message_id"], [
         review_time().desc(), F.col("id").desc()])
-    return latest.withColumn("review_time", review_time())
+    return newest.withColumn("review_time", review_time())
 
 
-def stg_message_reviews(raw_message_reviews: DataFrame) -> DataFrame:
+def stg_message_reviews(raw_message_reviews: DataFrame, latest=latest_per_key, also=()) -> DataFrame:
     """Each message's latest review with an allowed rating and category."""
-    return latest_message_reviews(raw_message_reviews).select(
-        "id", "message_id", "rating", F.col("category").alias("review_category"))
+    return latest_message_reviews(raw_message_reviews, latest).select(
+        "id", "message_id", "rating", F.col("category").alias("review_category"), *also)
 
 
 def _md5(text: str) -> str:

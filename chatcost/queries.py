@@ -561,3 +561,9 @@ def review_dislike_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Probability that each unreviewed message would be disliked, from a model trained on reviewed ones."""
     from chatcost.plans.classifier import score_unreviewed
     return score_unreviewed(_wh(spark, folder).fact)
+
+
+def published_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """For every night of the span and every mart: published or blocked, by which checks, and the version readers saw."""
+    from chatcost.plans import nightly
+    return nightly.published_version_history(spark, _store(spark, "published_versions"), folder, SPAN_FIRST, SPAN_LAST)

@@ -50,19 +50,19 @@ def digest_texts(rows: DataFrame) -> DataFrame:
 
 
 def land_keyed(rows: DataFrame, key: str = "id", created_at: str = "created_at",
-               digested: bool = False) -> DataFrame:
-    """The landed rows that have a key: the newest row per key.
+               digested: bool = False, latest=latest_per_key) -> DataFrame:
+    """The landed rows that have a key: the newest row per key, as ``latest`` picks it.
 
     Staging drops rows without a key, so it reads this part alone, which
     stays hash-partitioned by the key for the joins that follow.
     """
     order = tie_break_all(rows, newest_first(created_at), digested)
-    return latest_per_key(rows.filter(F.col(key).isNotNull()), [key], order)
+    return latest(rows.filter(F.col(key).isNotNull()), [key], order)
 
 
-def land_keyed_for_staging(rows: DataFrame, key: str = "id", created_at: str = "created_at") -> DataFrame:
+def land_keyed_for_staging(rows: DataFrame, key: str = "id", created_at: str = "created_at", latest=latest_per_key) -> DataFrame:
     """The keyed landing as staging reads it: same rows, long texts as digests."""
-    return land_keyed(digest_texts(rows), key, created_at, digested=True)
+    return land_keyed(digest_texts(rows), key, created_at, digested=True, latest=latest)
 
 
 def since_event(cutoff: dt.datetime, created_at: str = "created_at", extracted_at: str = "_extracted_at") -> Column:
