@@ -154,3 +154,31 @@ def scd2_apply(history: DataFrame | None, staged: DataFrame, key: str = "id",
     if n_syncs == 0:
         return history.select(*out_cols) if history is not None else spark.createDataFrame([], result.schema)
     return result
+
+
+def scd2_apply_one(history: DataFrame, staged: DataFrame, at, key: str = "id", updated_at: str = "updated_at",
+                   key_col: str = "model_sk") -> DataFrame:
+    """Apply one complete sync, taken at the time ``at``, to a stored history.
+
+    The rules and the result are those of :func:`scd2_apply`. With a single sync each key has one new row at most, so one
+    grouping by key replaces the windows over runs of syncs, and a daily run plans faster.
+    """
+    payload = [c for c in history.columns if c not in ("valid_from", "valid_to")]
+    old = F.struct(*history.columns)
+    rows = (history.select(F.col(key).alias("_key"), F.when(F.col("valid_to").isNull(), old).alias("open"),
+                           F.when(F.col("valid_to").isNotNull(), old).alias("closed"), F.lit(None).alias("new"))
+            .unionByName(staged.select(F.col(key).alias("_key"), F.lit(None).alias("open"), F.lit(None).alias("closed"),
+                                       F.struct(*payload).alias("new"))))
+    x = rows.groupBy("_key").agg(F.first("open", True).alias("open"), F.first("new", True).alias("new"),
+                                 F.max("closed.valid_to").alias("last_end"))
+    is_open, is_listed = F.col("open").isNotNull(), F.col("new").isNotNull()
+    newer = F.col(f"new.{updated_at}") > F.col(f"open.{updated_at}")
+    begins = F.greatest(f"new.{updated_at}", "open.valid_from", "last_end")
+    ends = F.when(~is_listed, F.greatest(F.lit(at).cast("timestamp_ntz"), "open.valid_from")).when(newer, begins)
+    reopens = ~is_open & F.col("last_end").isNotNull()
+    new_key = F.when(reopens, version_key("_key", begins)).otherwise(F.col(f"new.{key_col}"))
+    kept = F.struct(*[F.col(f"open.{c}") for c in payload], F.col("open.valid_from").alias("valid_from"), ends.alias("valid_to"))
+    added = F.struct(*[(new_key if c == key_col else F.col(f"new.{c}")).alias(c) for c in payload], begins.alias("valid_from"),
+                     F.lit(None).cast("timestamp_ntz").alias("valid_to"))
+    versions = F.array_compact(F.array(F.when(is_open, kept), F.when(is_listed & (~is_open | newer), added)))
+    return history.filter(F.col("valid_to").isNotNull()).unionByName(x.select(F.explode(versions).alias("v")).select("v.*"))

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from chatcost import constants as C
 from chatcost import schemas as S
-from chatcost.operators.history import SYNC_COL, scd2_apply, sync_times
+from chatcost.operators.history import SYNC_COL, scd2_apply, scd2_apply_one, sync_times
 from chatcost.operators.joins import BROADCAST_ROW_LIMIT
 from chatcost.plans.staging import model_sentinel_values, stage_model_rows
 from chatcost.sources.store import TableStore
@@ -34,14 +34,15 @@ def model_price_history(raw_models: DataFrame) -> DataFrame:
 
 
 def sync_digest(raw_models: DataFrame) -> dict:
-    """The first and last sync time of some rows of the price list, and a digest of their ids and update times.
+    """The first and last sync time of some rows of the price list, a digest of their ids and update times, and whether all ids are set and differ.
 
     A sync with the digest of the sync before it opens and closes no version, since only ids and update times decide that.
     """
     staged = stage_model_rows(raw_models)
     r = staged.agg(F.min("_extracted_at"), F.max("_extracted_at"), F.count(F.lit(1)),
-                   F.sum(F.xxhash64("id", "updated_at").cast("decimal(38,0)"))).first()
-    return {"first": r[0], "last": r[1], "digest": f"{r[2]} {r[3]}"}
+                   F.sum(F.xxhash64("id", "updated_at").cast("decimal(38,0)")),
+                   F.countDistinct(F.when(F.col("id") != C.UNKNOWN_MODEL, F.col("id")))).first()
+    return {"first": r[0], "last": r[1], "digest": f"{r[2]} {r[3]}", "distinct": r[4] == r[2]}
 
 
 def stored_history(store: TableStore, name: str) -> DataFrame:
@@ -59,7 +60,7 @@ def apply_model_syncs(store: TableStore, name: str, raw_models: DataFrame) -> Da
     """
     stored = store.exists(name)
     through = store.properties(name).get("applied_through") if stored else None
-    new = raw_models
+    new, digest, syncs = raw_models, None, None
     if through is not None:
         new = raw_models.filter(F.col("_extracted_at") > F.lit(through).cast("timestamp_ntz"))
         sync = sync_digest(new)
@@ -68,14 +69,20 @@ def apply_model_syncs(store: TableStore, name: str, raw_models: DataFrame) -> Da
         if sync["first"] == sync["last"] and sync["digest"] == store.properties(name).get("last_sync"):
             store.set_properties(name, {"applied_through": sync["last"].isoformat(sep=" ")})
             return stored_history(store, name)
+        if sync["first"] == sync["last"] and sync["distinct"]:  # the usual daily run: one new sync
+            digest, syncs = sync["digest"], [sync["last"]]
     staged = staged_syncs(new)
-    syncs = sync_times(staged)
+    syncs = syncs or sync_times(staged)
     if syncs:
-        result = scd2_apply(store.read(name) if stored else None, staged, syncs=syncs)
-        store.overwrite(name, result.select(*S.MODEL_HISTORY.fieldNames()))
-        last = new.filter(F.col("_extracted_at") == F.lit(syncs[-1]).cast("timestamp_ntz"))
-        store.set_properties(name, {"applied_through": syncs[-1].isoformat(sep=" "), "rows": store.read(name).count(),
-                                    "last_sync": sync_digest(last)["digest"]})
+        if digest is not None:
+            result = scd2_apply_one(store.read(name), staged, syncs[0])
+        else:
+            result = scd2_apply(store.read(name) if stored else None, staged, syncs=syncs)
+            last = new.filter(F.col("_extracted_at") == F.lit(syncs[-1]).cast("timestamp_ntz"))
+            digest = sync_digest(last)["digest"]
+        written = Observation()
+        store.overwrite(name, result.select(*S.MODEL_HISTORY.fieldNames()).observe(written, F.count(F.lit(1)).alias("rows")),
+                        properties=lambda: {"applied_through": syncs[-1].isoformat(sep=" "), "rows": written.get["rows"], "last_sync": digest})
     elif not stored:
         store.write_empty(name, S.MODEL_HISTORY, {"applied_through": None, "rows": 0})
     return stored_history(store, name)

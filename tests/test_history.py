@@ -84,3 +84,18 @@ def test_rejects_repeated_ids(spark, store):
     with pytest.raises(ValueError):
         apply_model_syncs(store, "h", df)
     assert not store.exists("h")
+
+
+def test_sync_by_sync_equals_all_at_once(spark, store):
+    """Made up: models that change, go, come back (also with an old or future update time) and never change."""
+    at = lambda day: dt.datetime(2024, 1, day)
+    listed = {"steady": {d: at(1) for d in range(1, 8)}, "changed": {1: at(1), 2: at(1), 3: at(3), 4: at(2), 5: at(5), 6: at(5), 7: None},
+              "back": {1: at(1), 3: at(1), 4: at(4), 6: at(2), 7: at(7)}, "future": {2: at(9), 3: at(9), 5: at(9), 6: at(12)}}
+    schema = RAW["raw_models"]
+    rows = [{"id": m, "updated_at": u, "_extracted_at": at(d)} for m, syncs in listed.items() for d, u in syncs.items()]
+    raw = _raw(spark, [tuple(r.get(c) for c in schema.fieldNames()) for r in rows])
+    for day in range(1, 8):
+        found = apply_model_syncs(store, "h", raw.filter(raw._extracted_at <= at(day)))
+    whole = model_price_history(raw)
+    assert sorted(map(str, found.select(*whole.columns).collect())) == sorted(map(str, whole.collect()))
+    assert store.properties("h")["rows"] == whole.count()
