@@ -67,6 +67,12 @@ def stg_message_reviews(spark: SparkSession, folder: str) -> DataFrame:
     return _wh(spark, folder).stg_message_reviews
 
 
+def staging_views(spark: SparkSession, folder: str) -> DataFrame:
+    """The staging models as views over the raw tables as they are now, with the number of rows each shows."""
+    from chatcost.plans import views
+    return views.staging_views(spark, folder)
+
+
 # -- history and marts ---------------------------------------------------------
 def model_price_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Type-2 price history from replaying every sync of the price list, stored between runs."""
