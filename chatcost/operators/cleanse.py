@@ -13,11 +13,6 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def project_rename(df: DataFrame, mapping: Mapping[str, object]) -> DataFrame:
-    """Select columns in the given order; values are source names or Columns."""
-    return df.select(*[_col(src).alias(dst) for dst, src in mapping.items()])
-
-
 def require_not_null(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Drop rows with a NULL in any of the columns."""
     cond = F.lit(True)
@@ -68,11 +63,6 @@ def presence_flags(mapping: Mapping[str, str]) -> list[Column]:
     return [F.col(src).isNotNull().alias(flag) for flag, src in mapping.items()]
 
 
-def fill_default(col, default) -> Column:
-    """Replace NULL with a constant or with another column."""
-    return F.coalesce(_col(col), default if isinstance(default, Column) else F.lit(default))
-
-
 def normalize_timestamp(col, fallback) -> Column:
     """A missing event time falls back to the extraction time, without a zone."""
     return F.coalesce(_col(col), _col(fallback)).cast("timestamp_ntz")

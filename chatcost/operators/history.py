@@ -54,11 +54,6 @@ def sync_times(staged: DataFrame, key: str = "id", sync_col: str = SYNC_COL) ->
     return sorted(r[sync_col] for r in stats)
 
 
-def validate_syncs(staged: DataFrame, key: str = "id", sync_col: str = SYNC_COL) -> None:
-    """Reject syncs with a NULL or repeated key."""
-    sync_times(staged, key, sync_col)
-
-
 def scd2_apply(history: DataFrame | None, staged: DataFrame, key: str = "id",
                updated_at: str = "updated_at", key_col: str = "model_sk",
                sync_col: str = SYNC_COL, syncs: list | None = None) -> DataFrame:

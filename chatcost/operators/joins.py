@@ -1,8 +1,8 @@
-"""Join operators: lookups, point-in-time (as-of interval) joins, sequence checks."""
+"""Join operators: size-checked broadcast, point-in-time (as-of interval) joins and the calendar."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,21 +22,6 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     return F.broadcast(df) if n <= max_rows else df
 
 
-def lookup_join(df: DataFrame, dim: DataFrame, on: Sequence[str] | Column,
-                cols: Mapping[str, str] | None = None, broadcast: bool = False) -> DataFrame:
-    """Many-to-one left join; a miss gives NULLs.
-
-    ``cols`` maps output names to dimension columns to carry over. The
-    dimension must hold at most one row per key, otherwise rows fan out.
-    """
-    right = broadcast_if_small(dim) if broadcast else dim
-    joined = df.join(right, on, "left")
-    if cols is None:
-        return joined
-    keep = [df[c] for c in df.columns]
-    return joined.select(*keep, *[right[src].alias(dst) for dst, src in cols.items()])
-
-
 def point_in_time_join(facts: DataFrame, history: DataFrame, fact_key: str, history_key: str,
                        ts: str, valid_from: str = "valid_from", valid_to: str = "valid_to",
                        broadcast: bool = True) -> DataFrame:
@@ -58,16 +43,6 @@ def resolve_unmatched(matched: Column, value: Column, fallback) -> Column:
     return F.when(matched, value).otherwise(fb)
 
 
-def sequence_join(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str,
-                  child_ts: str, parent_ts: str) -> DataFrame:
-    """Inner join on the key, keeping children dated strictly before their parent."""
-    p = parent.select(F.col(parent_key).alias("__pkey"), F.col(parent_ts).alias("__pts"),
-                      *[F.col(c).alias(f"__parent_{c}") for c in parent.columns
-                        if c not in (parent_key, parent_ts)])
-    joined = child.join(p, child[child_key] == p["__pkey"], "inner")
-    return joined.filter(F.col(child_ts) < F.col("__pts"))
-
-
 def calendar_join(df: DataFrame, dim_date: DataFrame, ts: str, cols: Sequence[str]) -> DataFrame:
     """Left join to the calendar on the date key of a timestamp column.
 
