@@ -187,13 +187,14 @@ def merge_recent(store: TableStore, name: str, batch: DataFrame, key: str, parti
     stored = store.read(name, only=touched)
     if change != "same":
         stored = sync_columns(stored, batch.schema)
-    both = batch.withColumn("__new", F.lit(1)).unionByName(stored.withColumn("__new", F.lit(0)))
-    both = both.withColumn("__copies", F.sum("__new").over(Window.partitionBy(key)))
+    columns = batch.columns
+    both = batch.select(*columns, F.lit(1).alias("__new")).union(stored.select(*columns, F.lit(0).alias("__new")))
+    both = both.select("*", F.sum("__new").over(Window.partitionBy(key)).alias("__copies"))
     wrong = F.raise_error(F.concat(F.lit(f"{name}: a NULL or repeated {key} in the batch: "), F.coalesce(F.col(key).cast("string"), F.lit("NULL")))).cast("boolean")
     content = both.filter(F.when((F.col("__new") == 1) & (F.col(key).isNull() | (F.col("__copies") > 1)), wrong)
                           .otherwise((F.col("__new") == 1) | (F.col("__copies") == 0)))
     seen = Observation()
-    content = content.select(*batch.columns).observe(seen, F.max(top).alias("top"))
+    content = content.select(*columns).observe(seen, F.max(top).alias("top"))
     return store.replace_partitions(name, content, touched, lambda: properties(seen.get["top"]))
 
 

@@ -27,6 +27,7 @@ from chatcost.operators.joins import BROADCAST_ROW_LIMIT
 from chatcost.operators.quality import failing_rows, grade_checks, source_freshness
 from chatcost.plans import checks as K
 from chatcost.plans import marts, staging
+from chatcost.plans.backlog import Backlog, BacklogDay
 from chatcost.plans.snapshot import apply_model_syncs
 from chatcost.sources.ingest import (already_applied, batch_property, digest_texts, land_keyed,
                                      land_keyed_for_staging, land_keyed_since, newest_sync, since_event)
@@ -184,6 +185,9 @@ def incremental_fact_run(store: TableStore, raw, history, name: str = FACT, days
     if cutoff is None:
         return merge_recent(store, name, FactInputs(raw, history()).fact, "message_id", FACT_PART, None, [], "created_at", noted)
     first = int(cutoff.strftime("%Y%m%d"))
+    if isinstance(raw, BacklogDay):
+        return merge_recent(store, name, raw.fact_since(cutoff, history()), "message_id", FACT_PART, first,
+                            raw.older_partitions(cutoff), "created_at", noted)
     with ThreadPoolExecutor(2) as beside:
         prices = beside.submit(history)
         with LateWindow(raw["raw_messages"], cutoff) as window:
@@ -203,25 +207,32 @@ def sync_step(store: TableStore, raw, batch_id: str) -> None:
     """
     if already_applied(store, FACT, batch_id):
         return
-    history, done = partial(apply_model_syncs, store, HISTORY, raw["raw_models"]), batch_property(batch_id)
+    staged, done = isinstance(raw, BacklogDay), batch_property(batch_id)
+    history = partial(raw.history, HISTORY) if staged else partial(apply_model_syncs, store, HISTORY, raw["raw_models"])
     if store.exists(FACT):
         incremental_fact_run(store, raw, history, extra=done)
     else:
-        full_refresh_fact(store, FactInputs(raw, history()), extra=done)
+        models = SimpleNamespace(fact=raw.fact_since(None, history())) if staged else FactInputs(raw, history())
+        full_refresh_fact(store, models, extra=done)
 
 
 def replay_daily(spark: SparkSession, store: TableStore, folder: str, first: dt.date, last: dt.date) -> DataFrame:
     """Run the daily job for each day from first to last, resuming after the last stored day.
 
-    Each day sees the rows synced until its end, and goes on from the stored history and fact.
+    Each day sees the rows synced until its end, and goes on from the stored history and fact. Messages of several days are
+    staged in one pass.
     """
+    synced_by = lambda day: RawTables(spark, folder, before=dt.datetime.combine(day + dt.timedelta(days=1), dt.time()))
     done = store.properties(FACT).get("last_batch") if store.exists(FACT) else None
     day = first if done is None else dt.date.fromisoformat(done) + dt.timedelta(days=1)
-    while day <= last:
-        following = day + dt.timedelta(days=1)
-        synced = RawTables(spark, folder, before=dt.datetime.combine(following, dt.time()))
-        sync_step(store, synced, day.isoformat())
-        day = following
+    backlog = Backlog(store, synced_by(last), F.to_date("_extracted_at"), last) if day < last else None
+    try:
+        while day <= last:
+            sync_step(store, BacklogDay(backlog, synced_by, day) if backlog else synced_by(day), day.isoformat())
+            day += dt.timedelta(days=1)
+    finally:
+        if backlog:
+            backlog.close()
     return store.read(FACT)
 
 

@@ -67,12 +67,12 @@ def fct_messages(stg_messages: DataFrame, stg_conversations: DataFrame, dim_mode
     return priced_messages(x, dim_models_df, sized).select(*S.FCT_MESSAGES.fieldNames())
 
 
-def priced_messages(x: DataFrame, dim_models_df: DataFrame, sized: bool = False) -> DataFrame:
-    """Staged messages with the price version in force and exact costs; other columns of the fact pass through if there.
+def priced_messages(x: DataFrame, dim_models_df: DataFrame, sized: bool = False, also=()) -> DataFrame:
+    """Staged messages with the price version in force and exact costs; other columns of the fact, and those in ``also``, pass through if there.
 
     Reports that read neither users nor reviews start here and save the fact's two large joins.
     """
-    also = [c for c in ("user_sk", "message_rating", "message_review_category") if c in x.columns]
+    also = [*also, *(c for c in ("user_sk", "message_rating", "message_review_category") if c in x.columns)]
     versions = dim_models_df.select(
         F.col("model_id").alias("__v_model_id"), F.col("model_sk").alias("__v_model_sk"),
         F.col("prompt_price_per_1k").alias("__v_prompt_price"),

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from chatcost import constants as C
 from chatcost import schemas as S
 from chatcost.operators.history import SYNC_COL, scd2_apply, scd2_apply_one, sync_times
+from chatcost.operators.incremental import high_water_mark
 from chatcost.operators.joins import BROADCAST_ROW_LIMIT
 from chatcost.plans.staging import model_sentinel_values, stage_model_rows
 from chatcost.sources.store import TableStore
@@ -33,39 +34,63 @@ def model_price_history(raw_models: DataFrame) -> DataFrame:
     return scd2_apply(None, staged, syncs=sync_times(staged))
 
 
+def _digest_parts() -> list[Column]:
+    return [F.min("_extracted_at"), F.max("_extracted_at"), F.count(F.lit(1)),
+            F.sum(F.xxhash64("id", "updated_at").cast("decimal(38,0)")),
+            F.countDistinct(F.when(F.col("id") != C.UNKNOWN_MODEL, F.col("id")))]
+
+
+def _digest(r) -> dict:
+    return {"first": r[0], "last": r[1], "digest": f"{r[2]} {r[3]}", "distinct": r[4] == r[2]}
+
+
 def sync_digest(raw_models: DataFrame) -> dict:
     """The first and last sync time of some rows of the price list, a digest of their ids and update times, and whether all ids are set and differ.
 
     A sync with the digest of the sync before it opens and closes no version, since only ids and update times decide that.
     """
-    staged = stage_model_rows(raw_models)
-    r = staged.agg(F.min("_extracted_at"), F.max("_extracted_at"), F.count(F.lit(1)),
-                   F.sum(F.xxhash64("id", "updated_at").cast("decimal(38,0)")),
-                   F.countDistinct(F.when(F.col("id") != C.UNKNOWN_MODEL, F.col("id")))).first()
-    return {"first": r[0], "last": r[1], "digest": f"{r[2]} {r[3]}", "distinct": r[4] == r[2]}
+    return _digest(stage_model_rows(raw_models).agg(*_digest_parts()).first())
 
 
-def stored_history(store: TableStore, name: str) -> DataFrame:
-    """The stored history, marked for broadcast if the row count noted with it is within the limit."""
-    history, rows = store.read(name), store.properties(name).get("rows")
+def sync_digests(raw_models: DataFrame) -> list[dict]:
+    """The digest of each sync (see :func:`sync_digest`) with its ``day``, from rows with their sync's day in ``_day``; one row for each sync."""
+    rows = stage_model_rows(raw_models, ["_day"]).filter(F.col("_extracted_at").isNotNull())
+    rows = rows.groupBy("_extracted_at").agg(*_digest_parts(), F.max("_day").alias("day")).collect()
+    return [_digest(r[1:]) | {"day": r["day"]} for r in rows]
+
+
+def stored_history(store: TableStore, name: str, through: str | None = None) -> DataFrame:
+    """The stored history, marked for broadcast if the row count noted with it is within the limit.
+
+    With ``through`` it is the newest version that holds no sync after that time, since prices may be applied ahead of the fact.
+    """
+    version = store.latest_version(name)
+    if through is not None:
+        applied = lambda v: store.manifest(name, v)["properties"].get("applied_through") or ""
+        version = next((v for v in reversed(store.versions(name)) if applied(v) <= through), version)
+    history, rows = store.read(name, version), store.manifest(name, version)["properties"].get("rows")
     return F.broadcast(history) if rows is not None and rows <= BROADCAST_ROW_LIMIT else history
 
 
-def apply_model_syncs(store: TableStore, name: str, raw_models: DataFrame) -> DataFrame:
+def apply_model_syncs(store: TableStore, name: str, raw_models: DataFrame, digests: list[dict] | None = None) -> DataFrame:
     """Apply the syncs newer than the stored history and store the result.
 
     The stored history is never rebuilt: syncs up to ``applied_through`` are
     skipped, so a rerun with the same input changes nothing. A sync with a
-    NULL or repeated id is rejected before anything is written.
+    NULL or repeated id is rejected before anything is written. ``digests`` are those of all syncs in the rows, if known.
     """
     stored = store.exists(name)
     through = store.properties(name).get("applied_through") if stored else None
     new, digest, syncs = raw_models, None, None
     if through is not None:
         new = raw_models.filter(F.col("_extracted_at") > F.lit(through).cast("timestamp_ntz"))
-        sync = sync_digest(new)
+        unseen = None if digests is None else [d for d in digests if d["last"].isoformat(sep=" ") > through]
+        if unseen == []:
+            return stored_history(store, name, max((d["last"].isoformat(sep=" ") for d in digests), default=None))
+        sync = unseen[0] if unseen and len(unseen) == 1 else sync_digest(new)
         if sync["last"] is None:
-            return stored_history(store, name)
+            newest = high_water_mark(raw_models, "_extracted_at")
+            return stored_history(store, name, newest and newest.isoformat(sep=" "))
         if sync["first"] == sync["last"] and sync["digest"] == store.properties(name).get("last_sync"):
             store.set_properties(name, {"applied_through": sync["last"].isoformat(sep=" ")})
             return stored_history(store, name)
