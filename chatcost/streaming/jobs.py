@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from chatcost.plans import build as B
 from chatcost.plans import reports
+from chatcost.plans.backlog import Backlog, BacklogDay
 from chatcost.schemas import RAW
 from chatcost.sources.ingest import ingest_append_dedup, read_landed
 from chatcost.sources.store import TableStore
@@ -106,9 +107,19 @@ def read_syncs(spark: SparkSession, feed: str, through: str) -> DataFrame:
     return spark.read.schema(feed_schema()).parquet(feed).filter(F.col(SYNC_DAY) <= F.lit(through).cast("date"))
 
 
-def _rows_of(batch: DataFrame, table: str) -> DataFrame:
-    return batch.filter(F.col("_table") == table).select(
-        *[F.col(f"{table}__{f.name}").alias(f.name) for f in RAW[table].fields])
+class FeedTables:
+    """Lazy access to the raw tables of a feed, as all sync days up to and including one delivered them.
+
+    With ``keep_day`` the rows keep their sync day.
+    """
+
+    def __init__(self, spark: SparkSession, feed: str, through: str, keep_day: bool = False):
+        self.spark, self.feed, self.through = spark, feed, through
+        self.also = [SYNC_DAY] if keep_day else []
+
+    def __getitem__(self, table: str) -> DataFrame:
+        rows = read_syncs(self.spark, self.feed, self.through).filter(F.col("_table") == table)
+        return rows.select(*[F.col(f"{table}__{f.name}").alias(f.name) for f in RAW[table].fields], *self.also)
 
 
 def refresh_usage(store: TableStore) -> None:
@@ -143,17 +154,30 @@ def fact_upsert_stream(spark: SparkSession, feed: str, store: TableStore, checkp
 
     With ``keep_usage`` the per-day, per-model usage table is kept current
     after each batch, recomputing only the days the merge touched. A step that runs again after a failure changes nothing twice.
+    Where several complete days wait, their messages are staged in one pass.
     """
+    synced_by = lambda day: FeedTables(spark, feed, day.isoformat())
+    waiting = max(store.file_names(f"{feed}/{COMPLETE}"), default="")[:10]
+    backlog = None
+
     def each(batch: DataFrame, epoch: int) -> None:
+        nonlocal backlog
         for row in batch.collect():  # one mark
-            synced = read_syncs(spark, feed, row.day)
-            B.sync_step(store, {t: _rows_of(synced, t) for t in SYNC_TABLES}, _batch_id(store, checkpoint, epoch))
+            day = dt.date.fromisoformat(row.day)
+            if backlog is None and row.day < waiting:
+                backlog = Backlog(store, FeedTables(spark, feed, waiting, keep_day=True), F.col(SYNC_DAY), dt.date.fromisoformat(waiting))
+            staged = backlog is not None and day <= backlog.last
+            B.sync_step(store, BacklogDay(backlog, synced_by, day) if staged else synced_by(day), _batch_id(store, checkpoint, epoch))
         if keep_usage:
             refresh_usage(store)
 
     marks = spark.readStream.schema("day string").option("maxFilesPerTrigger", 1).text(f"{feed}/{COMPLETE}")
     q = marks.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    q.awaitTermination()
+    try:
+        q.awaitTermination()
+    finally:
+        if backlog:
+            backlog.close()
     if q.exception():
         raise q.exception()
     return store.read(B.FACT)
