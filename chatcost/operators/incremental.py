@@ -173,13 +173,14 @@ def older_partitions(store: TableStore, name: str, keys: DataFrame, partition_by
 
 
 def merge_recent(store: TableStore, name: str, batch: DataFrame, key: str, partition_by: str, first: int | None,
-                 older: list, top: str, properties: Callable[[object], dict]) -> dict:
+                 older: list, top: str, properties: Callable[[object], dict], few_rows: bool = False) -> dict:
     """Merge a batch that lies in partition ``first`` (a number) or later into a stored table, in one pass.
 
     Stored rows of the batch's keys are replaced, new keys are inserted and nothing is deleted. Rows of the partitions from
     ``first`` on (None: all) and of the ``older`` ones that may hold a key of the batch are dealt by key together with the batch, where a new row drops
     the stored one. A NULL or repeated key in the batch fails the write, and the stored version stays. ``properties`` gets the
-    greatest ``top`` of the rows written and returns what to note in the table.
+    greatest ``top`` of the rows written and returns what to note in the table. ``few_rows`` tells that the batch and the
+    stored rows of these partitions fit one task, which then merges them without a shuffle.
     """
     values = store.partition_numbers(name)
     change = schema_change(store.schema(name), batch.schema)
@@ -189,13 +190,15 @@ def merge_recent(store: TableStore, name: str, batch: DataFrame, key: str, parti
         stored = sync_columns(stored, batch.schema)
     columns = batch.columns
     both = batch.select(*columns, F.lit(1).alias("__new")).union(stored.select(*columns, F.lit(0).alias("__new")))
+    if few_rows:
+        both = both.coalesce(1)
     both = both.select("*", F.sum("__new").over(Window.partitionBy(key)).alias("__copies"))
     wrong = F.raise_error(F.concat(F.lit(f"{name}: a NULL or repeated {key} in the batch: "), F.coalesce(F.col(key).cast("string"), F.lit("NULL")))).cast("boolean")
     content = both.filter(F.when((F.col("__new") == 1) & (F.col(key).isNull() | (F.col("__copies") > 1)), wrong)
                           .otherwise((F.col("__new") == 1) | (F.col("__copies") == 0)))
     seen = Observation()
     content = content.select(*columns).observe(seen, F.max(top).alias("top"))
-    return store.replace_partitions(name, content, touched, lambda: properties(seen.get["top"]))
+    return store.replace_partitions(name, content, touched, lambda: properties(seen.get["top"]), few_rows)
 
 
 def _combine(target: DataFrame, batch: DataFrame, keys: DataFrame, key: str,

@@ -27,6 +27,8 @@ from chatcost.sources.ingest import land_keyed, land_keyed_for_staging
 from chatcost.sources.store import TableStore
 
 STAGED = "backlog/staged_messages"
+# Most rows that one task merges in a day's run. A shuffle takes longer than the merge of so few.
+ONE_TASK_ROWS = 100_000
 PART, STAGED_PART = "date_key", "_staged_date_key"
 
 
@@ -62,9 +64,10 @@ class Backlog:
         self._ahead.shutdown(wait=True, cancel_futures=True)
 
     def _note_days(self, staged: DataFrame) -> None:
-        """Note when each partition has rows to see, and which older partitions a message may leave on a day; a few rows for each day."""
-        seen = staged.groupBy(PART).agg(F.min(FROM), F.max(TO)).collect()
+        """Note when each partition has rows to see and how many, and which older partitions a message may leave on a day; a few rows for each day."""
+        seen = staged.groupBy(PART).agg(F.min(FROM), F.max(TO), F.count(F.lit(1))).collect()
         self._seen = {r[0]: (r[1], r[2]) for r in seen}
+        self._rows = {r[0]: r[3] for r in seen}
         dates = staged.groupBy("id").agg(F.collect_set(F.struct(FROM, PART)).alias("new")).filter(F.size("new") > 1)
         moves = dates.select(F.explode("new").alias("new"), F.col("new").alias("old")).select("new", F.explode("old").alias("old"))
         moves = moves.filter((F.col(f"old.{PART}") < F.col(f"new.{PART}")) & (F.col(f"old.{FROM}") < F.col(f"new.{FROM}")))
@@ -97,6 +100,12 @@ class Backlog:
             self._prices = history, files
         return self._prices[0]
 
+    def few_rows(self, day: dt.date, cutoff: dt.datetime, older: list[int]) -> bool:
+        """Whether one task can merge a day's window and the stored rows of its partitions, which hold no more rows than were staged there."""
+        first = int(cutoff.strftime("%Y%m%d"))
+        rows = sum(n for k, n in self._rows.items() if (k >= first or k in older) and self._seen[k][0] <= day)
+        return 2 * rows <= ONE_TASK_ROWS
+
     def older_partitions(self, day: dt.date, cutoff: dt.datetime) -> list[int]:
         """Partitions before the window that may hold a stored message which is in the window now.
 
@@ -130,3 +139,6 @@ class BacklogDay:
 
     def older_partitions(self, cutoff: dt.datetime) -> list[int]:
         return self.backlog.older_partitions(self.day, cutoff)
+
+    def few_rows(self, cutoff: dt.datetime, older: list[int]) -> bool:
+        return self.backlog.few_rows(self.day, cutoff, older)

@@ -186,8 +186,9 @@ def incremental_fact_run(store: TableStore, raw, history, name: str = FACT, days
         return merge_recent(store, name, FactInputs(raw, history()).fact, "message_id", FACT_PART, None, [], "created_at", noted)
     first = int(cutoff.strftime("%Y%m%d"))
     if isinstance(raw, BacklogDay):
-        return merge_recent(store, name, raw.fact_since(cutoff, history()), "message_id", FACT_PART, first,
-                            raw.older_partitions(cutoff), "created_at", noted)
+        older = raw.older_partitions(cutoff)
+        return merge_recent(store, name, raw.fact_since(cutoff, history()), "message_id", FACT_PART, first, older,
+                            "created_at", noted, raw.few_rows(cutoff, older))
     with ThreadPoolExecutor(2) as beside:
         prices = beside.submit(history)
         with LateWindow(raw["raw_messages"], cutoff) as window:
