@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chatcost.operators.joins import BROADCAST_ROW_LIMIT, broadcast_if_small
+from chatcost.operators.joins import BROADCAST_ROW_LIMIT
 from chatcost.sources.store import TableStore
 
 
@@ -60,30 +60,6 @@ def schema_change(stored: T.StructType, new: T.StructType) -> str:
     return "rewrite"
 
 
-def batch_profile(batch: DataFrame, key: str, partition_by: str, top: str | None = None,
-                  target: DataFrame | None = None) -> dict:
-    """Row count, key problems, partition values (and the greatest ``top``) in one aggregate.
-
-    With a ``target`` (unique by key), ``parts`` also holds the partitions of stored rows with a key of the
-    batch; only the target's key and partition columns are read. The partition values come back to the driver;
-    there is one per day, not one per row.
-    """
-    latest = F.max(top if top else F.lit(None)).alias("top")
-    keys = batch.groupBy(key, partition_by).agg(F.count(F.lit(1)).alias("n"), latest)
-    parts = F.array(F.struct(F.col(partition_by).alias("part")))
-    if target is not None:
-        stored = target.select(F.col(key).alias("__stored_key"), F.col(partition_by).alias("__stored_part"))
-        keys = keys.join(stored, F.col(key) == F.col("__stored_key"), "left")
-        old = F.when(F.col("__stored_key").isNotNull(), F.array(F.struct(F.col("__stored_part").alias("part"))))
-        parts = F.concat(parts, F.coalesce(old, F.array()))
-    r = keys.agg(F.sum("n").alias("rows"), F.countDistinct(key).alias("distinct_keys"),
-                 F.sum(F.when(F.col(key).isNull(), F.col("n"))).alias("null_keys"),
-                 F.collect_set(parts).alias("parts"), F.max("top").alias("top")).first()
-    return {"rows": r["rows"] or 0, "distinct_keys": r["distinct_keys"], "null_keys": r["null_keys"] or 0,
-            "parts": list(dict.fromkeys(p["part"] for ps in r["parts"] for p in ps)), "top": r["top"],
-            "matched": target is not None}
-
-
 def in_partitions(partition_by: str, values: list) -> Column:
     """Whether a row lies in one of the partitions, NULL among them; literal values, so Spark reads no others."""
     known = [v for v in values if v is not None]
@@ -105,62 +81,48 @@ def erase_rows(store: TableStore, name: str, keys: DataFrame, column: str, parti
 
 
 def merge_upsert(store: TableStore, name: str, batch: DataFrame, key: str, partition_by: str,
-                 resolve: Callable[[DataFrame], DataFrame] | None = None,
-                 properties: dict | None = None, validate: bool = True,
-                 appended: DataFrame | None = None, profile: dict | None = None) -> dict:
-    """Merge a batch into a stored table partitioned by ``partition_by``.
-
-    Matched keys are replaced (or, with ``resolve``, the winner among the old
-    and new rows of a key is chosen), new keys are inserted and nothing is
-    deleted. Only partitions holding batch rows, or old rows of batch keys
-    (keys whose partition value changed), are rewritten. ``appended`` rows
-    (which have no key to match) are added as they are. ``profile`` (see
-    :func:`batch_profile`, taken over the batch and the appended rows) saves
-    the jobs that would otherwise size the batch and list its partitions.
-    Returns the manifest committed.
+                 resolve: Callable[[DataFrame], DataFrame], properties: dict | None = None) -> dict:
+    """Merge a batch into a stored table partitioned by ``partition_by``, with one row per key: the one that ``resolve`` keeps of its copies.
+
+    Rows without a key are added as they are, and no key is deleted. Only partitions that hold batch rows, or stored rows of
+    batch keys, are rewritten. The keys alone tell which have several copies, and only the rows of those are dealt by key. All
+    others are shuffled once, to the partition where they are written. Returns the manifest committed.
     """
-    if validate:
-        assert_unique_keys(batch, key)
-    incoming = batch if appended is None else batch.unionByName(appended)
     m = store.manifest(name)
-    if m is None:
-        return store.overwrite(name, incoming, partition_by=partition_by, properties=properties)
-
-    target = store.read(name)
-    change = schema_change(target.schema, batch.schema)
-    if change != "same":
-        target = sync_columns(target, batch.schema)
-    keys = batch.select(key).distinct()
-    if profile is not None and profile["rows"] <= BROADCAST_ROW_LIMIT:
-        keys = F.broadcast(keys)
-    elif profile is None:
-        keys = broadcast_if_small(keys)
-    # Partitions to rewrite: those the batch writes to, and those holding old
-    # copies of batch keys. Only the key and partition columns are scanned.
-    moved = target.select(key, partition_by).join(keys, key, "left_semi").select(partition_by)
-    if profile is not None and profile["matched"]:
-        touched = profile["parts"]
-    elif profile is not None:
-        found = [r[0] for r in moved.distinct().collect()]
-        touched = list(dict.fromkeys(list(profile["parts"]) + found))
-    else:
-        touched = [r[0] for r in incoming.select(partition_by).union(moved).distinct().collect()]
-
-    if change == "rewrite":
-        # Dropped or retyped columns: every stored file must be rewritten.
-        rest = target.join(keys, key, "left_anti")
-        content = _combine(target, batch, keys, key, resolve, rest)
-        if appended is not None:
-            content = content.unionByName(appended)
-        props = dict(m["properties"], **(properties or {}))
-        return store.overwrite(name, content, partition_by=partition_by, properties=props)
-
-    in_touched = target.filter(in_partitions(partition_by, touched))
-    rest = in_touched.join(keys, key, "left_anti")
-    content = _combine(in_touched, batch, keys, key, resolve, rest)
-    if appended is not None:
-        content = content.unionByName(appended)
-    return store.replace_partitions(name, content.select(*batch.columns), touched, properties)
+    keys = batch.groupBy(key, partition_by).agg(F.count(F.lit(1)).alias("n")).persist()
+    copies = keys.filter(F.col(key).isNotNull()).groupBy(key).agg(F.sum("n").alias("n")).filter(F.col("n") > 1).select(key)
+    try:
+        sizes = keys.agg(F.sum("n"), F.collect_set(F.struct(partition_by))).first()
+        rows, touched, change = batch, [p[0] for p in sizes[1]], "same"
+        if m is not None:
+            if not sizes[0]:
+                return store.set_properties(name, properties or {})
+            target = store.read(name)
+            change = schema_change(target.schema, batch.schema)
+            if change != "same":
+                target = sync_columns(target, batch.schema)
+            known = F.broadcast(keys.select(key)) if sizes[0] <= BROADCAST_ROW_LIMIT else keys.select(key)
+            old = target.select(key, partition_by).join(known, key, "left_semi")
+            touched = list(dict.fromkeys(touched + [r[0] for r in old.select(partition_by).distinct().collect()]))
+            copies = old.select(key).union(copies).distinct()
+            # Dropped or retyped columns: every stored file must be rewritten.
+            stored = target if change == "rewrite" else target.filter(in_partitions(partition_by, touched))
+            rows = stored.select(*batch.columns).union(batch)
+        copies = copies.persist()
+        try:
+            if copies.count() <= BROADCAST_ROW_LIMIT:
+                several = F.broadcast(copies)
+                content = rows.join(several, key, "left_anti").unionByName(resolve(rows.join(several, key, "left_semi")))
+            else:
+                content = rows.filter(F.col(key).isNull()).unionByName(resolve(rows.filter(F.col(key).isNotNull())))
+            content = content.select(*batch.columns)
+            if m is None or change == "rewrite":
+                return store.overwrite(name, content, partition_by=partition_by, properties=dict((m or {}).get("properties", {}), **(properties or {})))
+            return store.replace_partitions(name, content, touched, properties)
+        finally:
+            copies.unpersist()
+    finally:
+        keys.unpersist()
 
 
 def older_partitions(store: TableStore, name: str, keys: DataFrame, partition_by: str, first: int) -> list:
@@ -199,12 +161,3 @@ def merge_recent(store: TableStore, name: str, batch: DataFrame, key: str, parti
     seen = Observation()
     content = content.select(*columns).observe(seen, F.max(top).alias("top"))
     return store.replace_partitions(name, content, touched, lambda: properties(seen.get["top"]), few_rows)
-
-
-def _combine(target: DataFrame, batch: DataFrame, keys: DataFrame, key: str,
-             resolve, rest: DataFrame) -> DataFrame:
-    if resolve is None:
-        return rest.unionByName(batch)
-    old = target.join(keys, key, "left_semi")
-    return rest.unionByName(resolve(old.unionByName(batch)))
-

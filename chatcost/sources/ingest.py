@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from chatcost.functions.dates import date_key
 from chatcost.operators.dedup import latest_per_key
-from chatcost.operators.incremental import batch_profile, high_water_mark, merge_upsert
+from chatcost.operators.incremental import high_water_mark, merge_upsert
 from chatcost.sources.store import TableStore
 
 # Partition column of landed event tables: the day of the event (NULL events
@@ -145,26 +145,9 @@ def ingest_append_dedup(store: TableStore, name: str, batch: DataFrame, batch_id
     """
     if already_applied(store, name, batch_id):
         return None
-    done = batch_property(batch_id)
-    cols = batch.columns
     tagged = batch.withColumn(LAND_PART, date_key(F.col(created_at)))
-    keyed = land_append_dedup(tagged.filter(F.col(key).isNotNull()), key, created_at)
-    nulls = tagged.filter(F.col(key).isNull())
-
-    def resolve(both: DataFrame) -> DataFrame:
-        return latest_per_key(both, [key], tie_break_all(both.select(*cols), newest_first(created_at)))
-
-    if not store.exists(name):
-        return store.overwrite(name, keyed.unionByName(nulls), partition_by=LAND_PART, properties=done)
-    keyed = keyed.persist()  # one sync's rows, read to profile, to find old copies and to merge
-    try:
-        profile = batch_profile(keyed.unionByName(nulls), key, LAND_PART)
-        if profile["rows"] == 0:
-            return store.set_properties(name, done)
-        return merge_upsert(store, name, keyed, key, LAND_PART, resolve=resolve,
-                            properties=done, validate=False, appended=nulls, profile=profile)
-    finally:
-        keyed.unpersist()
+    order = tie_break_all(batch, newest_first(created_at))
+    return merge_upsert(store, name, tagged, key, LAND_PART, lambda copies: latest_per_key(copies, [key], order), batch_property(batch_id))
 
 
 def read_landed(store: TableStore, name: str) -> DataFrame:

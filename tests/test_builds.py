@@ -148,3 +148,25 @@ def test_full_refresh_keeps_one_sync(spark, sf001):
     got = Q.land_models_full_refresh(spark, sf001)
     assert got.select("_extracted_at").distinct().count() == 1
     assert got.count() == got.select("id").distinct().count()
+
+
+def test_landing_ranks_only_messages_with_several_copies(spark, store, monkeypatch):
+    """Rows made up for the test; a message that came once keeps its long texts out of the ranking."""
+    from chatcost.schemas import RAW
+    from chatcost.sources import ingest
+    schema, ranked, latest = RAW["raw_messages"], [], ingest.latest_per_key
+
+    def sync(day, *ids):
+        at = dt.datetime(2024, 1, day)
+        rows = [tuple({"id": i, "user_prompt": f"made up {day}", "created_at": at, "_extracted_at": at}.get(f) for f in schema.fieldNames()) for i in ids]
+        return spark.createDataFrame(rows, schema)
+
+    def noted(rows, *args):
+        ranked.append(sorted(r.id for r in rows.collect()))
+        return latest(rows, *args)
+    monkeypatch.setattr(ingest, "latest_per_key", noted)
+    ingest_append_dedup(store, "landed", sync(1, "a", "b", "c", None), "1")
+    ingest_append_dedup(store, "landed", sync(2, "b", "d", "e", "e", None), "2")
+    assert ranked == [[], ["b", "b", "e", "e"]]
+    landed = sorted((r.id or "", r.created_at.day) for r in read_landed(store, "landed").collect())
+    assert landed == [("", 1), ("", 2), ("a", 1), ("b", 2), ("c", 1), ("d", 2), ("e", 2)]
