@@ -141,7 +141,7 @@ def refresh_usage(store: TableStore) -> None:
     if not store.exists(USAGE):
         store.overwrite(USAGE, usage, partition_by=B.FACT_PART, properties=reflects)
     else:
-        store.replace_partitions(USAGE, usage.select(*store.read(USAGE).columns), keys, reflects)
+        store.replace_partitions(USAGE, usage.select(*store.schema(USAGE).fieldNames()), keys, reflects, few_rows=True)  # a row for each day and model
 
 
 def fact_upsert_stream(spark: SparkSession, feed: str, store: TableStore, checkpoint: str,
