@@ -27,10 +27,14 @@ from chatcost.plans import checks as K
 from chatcost.plans import marts, staging
 from chatcost.plans.build import PUBLISH_LINEAGE, lineage
 from chatcost.plans.snapshot import model_price_history
+from chatcost.session import shuffles_for
 from chatcost.sources.ingest import land_keyed, land_keyed_for_staging
 from chatcost.sources.raw import RAW_TABLES, RawTables
 from chatcost.sources.store import TableStore
 
+# Messages for each task that counts failures. A message has about ten values to count.
+MESSAGES_PER_TASK = 20_000
+
 
 class NightlyModels:
     """The models that the checks read, over all nights from ``first`` to ``last``, each written to the store once.
@@ -250,5 +254,6 @@ def published_version_history(spark: SparkSession, store: TableStore, folder: st
     out = builds.join(errors, ["build_date", "table_name"], "left").select(
         "build_date", "table_name", F.when(published, "published").otherwise("blocked").alias("status"),
         F.last(F.when(published, F.col("build_date")), ignorenulls=True).over(so_far).alias("visible_build_date"), "blocking_checks")
-    store.overwrite("checks/published_versions", out)
+    with shuffles_for(spark, models.stg_messages.count(), MESSAGES_PER_TASK):
+        store.overwrite("checks/published_versions", out)
     return store.read("checks/published_versions")

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -65,6 +67,23 @@ def configure(spark: SparkSession) -> None:
             pass
 
 
+@contextmanager
+def shuffles_for(spark: SparkSession, rows: int, rows_per_task: int) -> Iterator[None]:
+    """Queries that run in this block shuffle into a partition for each so many rows, or into the session's number if that is more.
+
+    So a task's share stays the same as tables grow. Adaptive execution still joins small partitions, up to 16 MB.
+    """
+    name, size = "spark.sql.shuffle.partitions", "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = {k: spark.conf.get(k) for k in (name, size)}
+    spark.conf.set(name, str(max(int(before[name]), -(-rows // rows_per_task))))
+    spark.conf.set(size, "16MB")
+    try:
+        yield
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

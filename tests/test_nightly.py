@@ -72,3 +72,13 @@ def test_negative_price_counts_while_it_is_in_force(spark, tmp_path):
     checks = [c for c in nightly_checks(m) if c.name == "expression:fct_messages.total_cost>=0"]
     found = {r["build_date"].day: r["failures"] for r in nightly_failures(checks, m.end).collect()}
     assert found == {1: 1, 2: 2, 3: 1, 4: 1, 5: 1}
+
+
+def test_counting_tasks_stay_small_as_tables_grow(spark):
+    from chatcost.session import shuffles_for
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    ids = spark.range(400_000).selectExpr("sha2(string(id), 256) AS id").groupBy("id").count()
+    with shuffles_for(spark, 400_000, 10_000):
+        tasks = ids.rdd.getNumPartitions()
+        assert int(spark.conf.get("spark.sql.shuffle.partitions")) == 40
+    assert tasks >= 4 and spark.conf.get("spark.sql.shuffle.partitions") == before
